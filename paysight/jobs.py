@@ -9,11 +9,14 @@ return the table read back, so what a caller sees is what was stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysight.plans import analyses, staging, tiers
+from paysight.functions import exprs as X
+from paysight.operators import governance, quality
+from paysight.plans import analyses, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
-from paysight.sources.tables import read_table
+from paysight.sources.tables import SOURCE_TABLES, read_table
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -141,3 +144,272 @@ def auth_lookup(spark: SparkSession, tables_dir: str, keys: list[str] | None = N
     out = run_folder(spark, "auth_lookup")
     serving = files.write_clustered(tiers.auth_lookup(_enriched_auths(spark, tables_dir)), out, "auth_id")
     return tiers.auth_lookup(serving, keys)
+
+
+# ---------------------------------------------------------------------------
+# Marts and their tests
+# ---------------------------------------------------------------------------
+
+def _daily_table(spark: SparkSession, d: str, keep_copies: bool = False, folder: str | None = None) -> DataFrame:
+    sa = staging.stg_authorisations(_t(spark, d, "authorisations"), keep_copies=keep_copies)
+    sm = staging.stg_merchants(_t(spark, d, "merchants"))
+    out = folder or run_folder(spark, "merchant_daily")
+    return files.save_table(marts.merchant_daily(sa, sm), out)
+
+
+def merchant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _daily_table(spark, tables_dir)
+
+
+def merchant_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = _daily_table(spark, tables_dir)
+    return files.save_table(marts.merchant_monthly(daily), run_folder(spark, "merchant_monthly"))
+
+
+def fee_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sf = staging.stg_fee_lines(_t(spark, tables_dir, "fee_lines"))
+    sa = staging.stg_authorisations(_t(spark, tables_dir, "authorisations"))
+    return files.save_table(marts.fee_economics(sf, sa), run_folder(spark, "fee_economics"))
+
+
+def merchant_lifetime(spark: SparkSession, tables_dir: str, as_of: str = "2025-09-30") -> DataFrame:
+    daily = _daily_table(spark, tables_dir)
+    sm = staging.stg_merchants(_t(spark, tables_dir, "merchants"), as_of)
+    return files.save_table(marts.merchant_lifetime(sm, daily), run_folder(spark, "merchant_lifetime"))
+
+
+def build_and_test_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build staging and the four marts (staging keeps re-delivered rows), then run the 25 tests."""
+    root = run_folder(spark, "marts")
+    auths = _t(spark, tables_dir, "authorisations")
+    sa = staging.stg_authorisations(auths, keep_copies=True)
+    sm = staging.stg_merchants(_t(spark, tables_dir, "merchants"))
+    sf = staging.stg_fee_lines(_t(spark, tables_dir, "fee_lines"))
+    sp = staging.stg_payment_products(_t(spark, tables_dir, "payment_products"))
+    daily = files.save_table(marts.merchant_daily(sa, sm), f"{root}/merchant_daily")
+    monthly = files.save_table(marts.merchant_monthly(daily), f"{root}/merchant_monthly")
+    fees = files.save_table(marts.fee_economics(sf, sa), f"{root}/fee_economics")
+    lifetime = files.save_table(marts.merchant_lifetime(sm, daily), f"{root}/merchant_lifetime")
+    return quality.test_report(mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime))
+
+
+def mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime) -> dict[str, DataFrame]:
+    """The generic and singular tests of the staging models and marts, by name."""
+    Q = quality
+    segments = ["Enterprise", "Mid-Market", "SMB"]
+    results = ["Approved", "Declined", "Referred"]
+    tests = {
+        "unique_stg_merchants_merchant_id": Q.unique(sm, ["merchant_id"]),
+        "not_null_stg_merchants_merchant_id": Q.not_null(sm, "merchant_id"),
+        "unique_stg_authorisations_auth_id": Q.unique(sa, ["auth_id"]),
+        "not_null_stg_authorisations_auth_id": Q.not_null(sa, "auth_id"),
+        "unique_stg_fee_lines_fee_line_id": Q.unique(sf, ["fee_line_id"]),
+        "not_null_stg_fee_lines_fee_line_id": Q.not_null(sf, "fee_line_id"),
+        "unique_stg_payment_products_product_id": Q.unique(sp, ["product_id"]),
+        "not_null_stg_payment_products_product_id": Q.not_null(sp, "product_id"),
+        "unique_merchant_lifetime_merchant_id": Q.unique(lifetime, ["merchant_id"]),
+        "not_null_merchant_lifetime_merchant_id": Q.not_null(lifetime, "merchant_id"),
+        "not_null_stg_authorisations_merchant_id": Q.not_null(sa, "merchant_id"),
+        "not_null_merchant_daily_merchant_id": Q.not_null(daily, "merchant_id"),
+        "not_null_merchant_daily_auth_date": Q.not_null(daily, "auth_date"),
+        "not_null_merchant_monthly_merchant_id": Q.not_null(monthly, "merchant_id"),
+        "not_null_merchant_monthly_processed_volume_eur": Q.not_null(monthly, "processed_volume_eur"),
+        "not_null_fee_economics_fee_type": Q.not_null(fees, "fee_type"),
+        "not_null_fee_economics_net_fee_revenue_eur": Q.not_null(fees, "net_fee_revenue_eur"),
+        "not_null_merchant_lifetime_has_transacted": Q.not_null(lifetime, "has_transacted"),
+        "accepted_values_stg_merchants_merchant_segment": Q.accepted_values(sm, "merchant_segment", segments),
+        "accepted_values_merchant_lifetime_merchant_segment": Q.accepted_values(lifetime, "merchant_segment", segments),
+        "accepted_values_stg_authorisations_auth_result": Q.accepted_values(sa, "auth_result", results),
+        "relationships_stg_authorisations_merchant_id": Q.relationships(sa, "merchant_id", sm, "merchant_id"),
+        "assert_approval_rate_in_range": Q.in_range(monthly, "approval_rate_pct", 0, 100),
+        "assert_monthly_volume_reconciles": Q.reconcile(
+            monthly.agg(F.sum("processed_volume_eur").alias("v")), sa.agg(F.sum("approved_amount").alias("v"))
+        ),
+        "assert_revenue_not_above_total_fees": Q.group_invariant(fees, ["fee_type"], "net_fee_revenue_eur", "total_fees_eur"),
+    }
+    return tests
+
+
+# ---------------------------------------------------------------------------
+# Quality
+# ---------------------------------------------------------------------------
+
+DEFAULT_MEASURED_AT = "2025-10-01 00:00:00"
+
+
+def _source_tables(spark: SparkSession, d: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
+    return {n: _t(spark, d, n) for n in names}
+
+
+def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in _source_tables(spark, tables_dir).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy(F.col("row_count").desc(), "table_name")
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profiles(_source_tables(spark, tables_dir))
+
+
+def null_monitor(spark: SparkSession, tables_dir: str, measured_at: str = DEFAULT_MEASURED_AT,
+                 results_path: str | None = None) -> DataFrame:
+    """Measure the NULL_COUNT rules and append them, stamped, to a results table."""
+    tables = _source_tables(spark, tables_dir, ["authorisations", "fee_lines"])
+    measured = quality.measure_null_counts(tables, quality.DEFAULT_NULL_RULES, measured_at)
+    path = results_path or run_folder(spark, "monitor_results")
+    measured.write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("measured_at") == F.lit(measured_at).cast("timestamp_ntz")).select(*measured.columns)
+
+
+def column_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_MEASURED_AT) -> DataFrame:
+    specs = [
+        ("authorisations", ["auth_id"], ["loaded_at"]),
+        ("fee_lines", ["fee_line_id"], ["loaded_at"]),
+        ("merchant_changes", ["change_id"], []),
+        ("terminal_reports", ["report_id"], ["received_at"]),
+    ]
+    out = None
+    for name, keys, fresh in specs:
+        p = quality.column_metrics(_t(spark, tables_dir, name), name, keys, fresh, as_of)
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def monitor_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profile = quality.null_profiles(_source_tables(spark, tables_dir, ["authorisations", "fee_lines", "merchants"]))
+    return quality.coverage_gaps(profile, quality.DEFAULT_NULL_RULES)
+
+
+def fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    approved = analyses.attempts_once(_t(spark, tables_dir, "authorisations"), ["auth_amount"], approved_only=True)
+    fees = _t(spark, tables_dir, "fee_lines").select("fee_line_id", "auth_id").dropDuplicates(["fee_line_id"])
+    return quality.fanout_audit(approved, fees, "auth_id", "auth_amount")
+
+
+def trace_null_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sa = staging.stg_authorisations(_t(spark, tables_dir, "authorisations"), keep_copies=True)
+    m = _t(spark, tables_dir, "merchants").select("merchant_id")
+    rows = sa.join(m, "merchant_id").select(
+        "merchant_id", F.trunc("auth_date", "month").alias("auth_month"), "auth_id", "auth_result", "auth_amount",
+        "approved_amount",
+    )
+    return quality.trace_null_groups(rows, ["merchant_id", "auth_month"], "approved_amount").drop("approved_amount")
+
+
+def repair_null_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    approved = analyses.attempts_once(_t(spark, tables_dir, "authorisations"), ["auth_amount"], approved_only=True)
+    return quality.repair_nulls(approved, "auth_amount")
+
+
+def setup_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts, planted signals, NULL counts and the volume reconciliation."""
+    m = _t(spark, tables_dir, "merchants")
+    p = _t(spark, tables_dir, "payment_products")
+    a = _t(spark, tables_dir, "authorisations")
+    f = _t(spark, tables_dir, "fee_lines")
+    monthly_rates = analyses.monthly_approval(a).select(X.pct("approved", "attempts").alias("r"))
+    sa = staging.stg_authorisations(a)
+    daily = marts.merchant_daily(sa, staging.stg_merchants(m))
+    monthly = marts.merchant_monthly(daily)
+    values = [
+        m.agg(F.count(F.lit(1)).cast("decimal(38,6)").alias("v")).select(F.lit("rows_merchants").alias("k"), "v"),
+        p.agg(F.count(F.lit(1)).cast("decimal(38,6)").alias("v")).select(F.lit("rows_payment_products").alias("k"), "v"),
+        a.agg(F.count(F.lit(1)).cast("decimal(38,6)").alias("v")).select(F.lit("rows_authorisations").alias("k"), "v"),
+        f.agg(F.count(F.lit(1)).cast("decimal(38,6)").alias("v")).select(F.lit("rows_fee_lines").alias("k"), "v"),
+        monthly_rates.agg(F.round(F.min("r"), 0).cast("decimal(38,6)").alias("v")).select(F.lit("min_monthly_approval_rate").alias("k"), "v"),
+        monthly_rates.agg(F.round(F.max("r"), 0).cast("decimal(38,6)").alias("v")).select(F.lit("max_monthly_approval_rate").alias("k"), "v"),
+        a.agg(F.count_if(F.col("auth_amount").isNull()).cast("decimal(38,6)").alias("v")).select(F.lit("null_auth_amount").alias("k"), "v"),
+        f.agg(F.count_if(F.col("fee_amount_eur").isNull()).cast("decimal(38,6)").alias("v")).select(F.lit("null_fee_amount_eur").alias("k"), "v"),
+        f.agg(F.count_if(F.col("fee_type").isNull()).cast("decimal(38,6)").alias("v")).select(F.lit("null_fee_type").alias("k"), "v"),
+        f.agg(F.count_if(F.col("fee_category").isNull()).cast("decimal(38,6)").alias("v")).select(F.lit("null_fee_category").alias("k"), "v"),
+    ]
+    stacked = values[0]
+    for v in values[1:]:
+        stacked = stacked.unionByName(v)
+    mv = monthly.agg(F.sum("processed_volume_eur").cast("decimal(38,6)").alias("v")).select(F.lit("_monthly").alias("k"), "v")
+    sv = sa.agg(F.sum("approved_amount").cast("decimal(38,6)").alias("v")).select(F.lit("_staging").alias("k"), "v")
+    stacked = stacked.unionByName(mv).unionByName(sv)
+    keys = [r for r in [
+        "rows_merchants", "rows_payment_products", "rows_authorisations", "rows_fee_lines", "min_monthly_approval_rate",
+        "max_monthly_approval_rate", "null_auth_amount", "null_fee_amount_eur", "null_fee_type", "null_fee_category",
+        "_monthly", "_staging",
+    ]]
+    wide = stacked.groupBy().pivot("k", keys).agg(F.first("v"))
+    wide = wide.withColumn("volume_reconciles", F.abs(F.col("_monthly") - F.col("_staging")))
+    checks = [
+        ("rows_merchants", "rows_merchants", "> 0"),
+        ("rows_authorisations", "rows_authorisations", "> 0"),
+        ("rows_fee_lines", "rows_fee_lines", "> 0"),
+        ("rows_payment_products", "rows_payment_products", "10"),
+        ("min_monthly_approval_rate", "min_monthly_approval_rate", "88"),
+        ("max_monthly_approval_rate", "max_monthly_approval_rate", "94"),
+        ("null_auth_amount", "null_auth_amount", "> 0"),
+        ("null_fee_amount_eur", "null_fee_amount_eur", "> 0"),
+        ("null_fee_type", "null_fee_type", "> 0"),
+        ("null_fee_category", "null_fee_category", "0"),
+        ("volume_reconciles", "volume_reconciles", "<= 0.01"),
+    ]
+    return quality.check_report(wide, checks)
+
+
+# ---------------------------------------------------------------------------
+# Governance and metrics
+# ---------------------------------------------------------------------------
+
+def regional_row_filter(spark: SparkSession, tables_dir: str, role: str = "SOUTHERN_EUROPE_MANAGER") -> DataFrame:
+    return governance.row_filter(_t(spark, tables_dir, "merchants"), role)
+
+
+def masked_feedback(spark: SparkSession, tables_dir: str, role: str = "ANALYST") -> DataFrame:
+    return governance.mask(_t(spark, tables_dir, "merchant_feedback"), "contact_email", role)
+
+
+def visibility_report(spark: SparkSession, tables_dir: str, roles: tuple[str, ...] = governance.DEFAULT_ROLES) -> DataFrame:
+    return governance.visibility_report(_t(spark, tables_dir, "merchants"), roles)
+
+
+def _model(spark: SparkSession, d: str) -> metrics.PaymentsModel:
+    return metrics.PaymentsModel(
+        _t(spark, d, "authorisations"), _t(spark, d, "merchants"), _t(spark, d, "payment_products"), _t(spark, d, "fee_lines")
+    )
+
+
+def volume_by_region_for_role(spark: SparkSession, tables_dir: str, role: str = "SOUTHERN_EUROPE_MANAGER") -> DataFrame:
+    return metrics.volume_by_region_for_role(_model(spark, tables_dir), role)
+
+
+def volume_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.volume_by_segment(_model(spark, tables_dir))
+
+
+def net_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.net_revenue_by_month(_model(spark, tables_dir))
+
+
+def approval_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approval_rate_by_month(_model(spark, tables_dir))
+
+
+def decline_reasons_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.decline_reasons_by_month(_model(spark, tables_dir))
+
+
+def volume_approval_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.volume_approval_grid(_model(spark, tables_dir))
+
+
+def volume_and_fees_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.volume_and_fees_by_month(_model(spark, tables_dir))
+
+
+def metric_query(spark: SparkSession, tables_dir: str, names=None, dims=None, where=None, months=None,
+                 role: str | None = None) -> DataFrame:
+    req = metrics.DEFAULT_REQUEST
+    return metrics.metric_query(
+        _model(spark, tables_dir), names or req["names"], dims if dims is not None else req["dims"],
+        where if where is not None else req["where"], months, role,
+    )
