@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
-from paysight.operators import governance, quality
+from paysight.operators import changes, documents, governance, quality, relational
 from paysight.plans import analyses, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
-from paysight.sources.tables import SOURCE_TABLES, read_table
+from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -413,3 +413,145 @@ def metric_query(spark: SparkSession, tables_dir: str, names=None, dims=None, wh
         _model(spark, tables_dir), names or req["names"], dims if dims is not None else req["dims"],
         where if where is not None else req["where"], months, role,
     )
+
+
+# ---------------------------------------------------------------------------
+# Terminal telemetry documents
+# ---------------------------------------------------------------------------
+
+def _reports(spark: SparkSession, d: str):
+    return documents.parse_reports(_t(spark, d, "terminal_reports"))
+
+
+def load_terminal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse reports, write the quarantine and the typed reports, return the reports."""
+    root = run_folder(spark, "terminal_reports")
+    kept, quarantine = _reports(spark, tables_dir)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return files.save_table(documents.report_rows(kept), f"{root}/reports")
+
+
+def flatten_terminal_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = _reports(spark, tables_dir)
+    return documents.flatten_events(kept)
+
+
+def terminal_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, _ = _reports(spark, tables_dir)
+    return documents.event_summary(documents.flatten_events(kept))
+
+
+def firmware_error_rate(spark: SparkSession, tables_dir: str, min_events: int = 50) -> DataFrame:
+    kept, _ = _reports(spark, tables_dir)
+    return documents.error_rate(documents.flatten_events(kept), "firmware_version", min_events)
+
+
+def latest_terminal_reports(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    kept, _ = _reports(spark, tables_dir)
+    return documents.latest_reports(kept, k)
+
+
+def report_file_inventory(spark: SparkSession, tables_dir: str, pattern: str = r"\.json$") -> DataFrame:
+    return documents.landed_file_inventory(_t(spark, tables_dir, "terminal_reports"), pattern)
+
+
+def terminal_json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write kept documents as JSON lines, read them back, return report_id and document."""
+    path = run_folder(spark, "terminal_documents")
+    kept, _ = _reports(spark, tables_dir)
+    files.export_json_lines(documents.document_envelope(kept), path, "line")
+    return documents.read_envelopes(files.read_documents(spark, path))
+
+
+def feedback_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export feedback as ordered, quoted CSV with a header, then load it under the declared schema."""
+    path = run_folder(spark, "feedback_csv")
+    files.export_csv(_t(spark, tables_dir, "merchant_feedback"), path, order_by=["feedback_id"])
+    return files.load_csv(spark, path, SCHEMAS["merchant_feedback"])
+
+
+# ---------------------------------------------------------------------------
+# Merchant change feed
+# ---------------------------------------------------------------------------
+
+def apply_merchant_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored dimension; a rerun on the same store applies nothing twice."""
+    dim = changes.MerchantDimension(spark, store or run_folder(spark, "merchant_dimension"))
+    return dim.merge(_t(spark, tables_dir, "merchants"), _t(spark, tables_dir, "merchant_changes"))
+
+
+def merchants_as_of(spark: SparkSession, tables_dir: str, version: int = 1000) -> DataFrame:
+    return changes.as_of(_t(spark, tables_dir, "merchants"), _t(spark, tables_dir, "merchant_changes"), version)
+
+
+def delete_and_restore_region(spark: SparkSession, tables_dir: str, region: str = "DACH") -> DataFrame:
+    """Save a copy, delete one region's merchants, restore them, and measure each stage."""
+    root = run_folder(spark, "delete_and_restore")
+    merchants = _t(spark, tables_dir, "merchants")
+    approved = analyses.attempts_once(_t(spark, tables_dir, "authorisations"), ["merchant_id"], approved_only=True)
+    active = approved.select("merchant_id").distinct()
+    in_region = F.col("acquiring_region") == F.lit(region)
+    before = files.save_table(merchants, f"{root}/before")
+    backup = files.save_table(before, f"{root}/backup")
+    after_delete = files.save_table(changes.delete_where(before, in_region), f"{root}/after_delete")
+    after_restore = files.save_table(changes.restore(after_delete, backup, in_region), f"{root}/after_restore")
+
+    def measure(stage: str, table: DataFrame) -> DataFrame:
+        rows = table.agg(F.count(F.lit(1)).alias("merchant_rows"))
+        groups = table.join(active, "merchant_id", "left_semi").agg(
+            F.count_distinct(F.struct("acquiring_region", "mcc_description")).alias("category_groups")
+        )
+        return rows.unionByName(groups, allowMissingColumns=True).agg(
+            F.max("merchant_rows").cast("bigint").alias("merchant_rows"),
+            F.max("category_groups").cast("bigint").alias("category_groups"),
+        ).select(F.lit(stage).alias("stage"), "merchant_rows", "category_groups")
+
+    return measure("before", before).unionByName(measure("after_delete", after_delete)).unionByName(
+        measure("after_restore", after_restore)
+    )
+
+
+# ---------------------------------------------------------------------------
+# Samples, quotas and numbering
+# ---------------------------------------------------------------------------
+
+FEEDBACK_QUOTAS = {
+    "settlement_delay": 180, "terminal_reliability": 200, "fees_transparency": 180, "onboarding": 150,
+    "support_responsiveness": 150, "reporting": 120, "general_positive": 220,
+}
+CASE_QUOTAS = {
+    "terminal_fault": 260, "settlement_query": 220, "interchange_fee_query": 200,
+    "chargeback_representment": 180, "declined_transaction": 200, "account_admin": 140,
+}
+
+
+def sample_feedback(spark: SparkSession, tables_dir: str, n: int = 300, seed: int = 42) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback")
+    return relational.first_n_by_hash(fb, "feedback_id", f"sample-{seed}", n)
+
+
+def stratified_feedback_sample(spark: SparkSession, tables_dir: str, per_group: int = 6) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"])
+    out = relational.stratified_first(fb, ["feedback_theme"], [F.col("feedback_id").asc_nulls_last()], per_group)
+    return out.select("feedback_theme", "rank", "feedback_id", "merchant_id", "rating", "feedback_text")
+
+
+def feedback_quota_trim(spark: SparkSession, tables_dir: str, quotas: dict[str, int] | None = None) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"])
+    return relational.quota_per_group(fb, "feedback_theme", [F.col("feedback_id")], quotas or FEEDBACK_QUOTAS).select(
+        *fb.columns
+    )
+
+
+def renumber_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cases = _t(spark, tables_dir, "support_cases").select("case_id", "opened_date")
+    order = [F.col("opened_date").asc_nulls_last(), F.col("case_id").asc_nulls_last()]
+    return relational.sequence_ids(cases, order, "CS-", 6, "new_case_id").select("case_id", "opened_date", "new_case_id")
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str, n: int = 215, column: str = "fee_amount_eur",
+                 fee_type: str = "Acquirer Margin", seed: int = 7) -> DataFrame:
+    """Plant exactly n NULLs in ``column`` among fee lines of ``fee_type`` with a value."""
+    fees = _t(spark, tables_dir, "fee_lines")
+    return quality.inject_nulls(fees, column, (F.col("fee_type") == F.lit(fee_type)) & F.col(column).isNotNull(),
+                                n, "fee_line_id", f"nulls-{seed}")

@@ -264,3 +264,22 @@ def check_report(one_row: DataFrame, checks: Sequence[tuple[str, str, str]]) ->
     """
     rows = F.array(*[check_row(n, F.col(c), e) for n, c, e in checks])
     return one_row.select(F.inline(rows)).orderBy(F.col("status").asc(), "check_name")
+
+
+def inject_nulls(df: DataFrame, column: str, condition: Column, n: int, key: str, salt: str) -> DataFrame:
+    """Set ``column`` to NULL in exactly ``min(n, matching rows)`` rows, repeatably.
+
+    The rows are those matching ``condition`` with the smallest
+    ``hash(salt:key)``; every other row and column is unchanged.
+    """
+    from paysight.operators.relational import first_n_by_hash
+
+    chosen = first_n_by_hash(df.filter(F.coalesce(condition, F.lit(False))).select(key), key, salt, n).select(
+        F.col(key).alias("_chosen")
+    ).distinct()
+    marked = df.join(chosen, F.col(key) == F.col("_chosen"), "left")
+    dtype = df.schema[column].dataType
+    return marked.select(*[
+        (F.when(F.col("_chosen").isNotNull(), F.lit(None).cast(dtype)).otherwise(F.col(c)).alias(c) if c == column else F.col(c))
+        for c in df.columns
+    ])
