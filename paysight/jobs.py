@@ -16,7 +16,10 @@ from paysight.operators import changes, documents, governance, quality, relation
 from paysight.plans import analyses, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
-from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table
+from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, schema_columns, table_path
+from paysight.streaming import ingest, telemetry
+from paysight.streaming import tiers as stream_tiers
+from paysight.streaming.store import BatchStore
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -555,3 +558,68 @@ def inject_nulls(spark: SparkSession, tables_dir: str, n: int = 215, column: str
     fees = _t(spark, tables_dir, "fee_lines")
     return quality.inject_nulls(fees, column, (F.col("fee_type") == F.lit(fee_type)) & F.col(column).isNotNull(),
                                 n, "fee_line_id", f"nulls-{seed}")
+
+
+# ---------------------------------------------------------------------------
+# Streaming and incremental refresh
+# ---------------------------------------------------------------------------
+
+def ingest_authorisations(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Land delivered attempts: quarantine, one row per auth_id, partitioned by auth_date, restartable."""
+    root = root or run_folder(spark, "ingest_authorisations")
+    stream = ingest.read_delivered(spark, table_path(tables_dir, "authorisations"), "authorisations", files_per_batch)
+    landed = ingest.run_ingest(spark, stream, ingest.authorisation_lander(BatchStore(spark, root)), f"{root}/_checkpoint")
+    return landed.select(*schema_columns("authorisations"), "auth_date")
+
+
+def ingest_fee_lines(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Land delivered fee lines, keeping lines whose attempt has not arrived yet."""
+    root = root or run_folder(spark, "ingest_fee_lines")
+    stream = ingest.read_delivered(spark, table_path(tables_dir, "fee_lines"), "fee_lines", files_per_batch)
+    landed = ingest.run_ingest(spark, stream, ingest.fee_line_lander(BatchStore(spark, root)), f"{root}/_checkpoint")
+    return landed.select(*schema_columns("fee_lines"))
+
+
+def _tier_pipeline(spark: SparkSession, tables_dir: str, root: str | None, files_per_batch: int | None):
+    root = root or run_folder(spark, "tiers")
+    pipeline = stream_tiers.TierPipeline(spark, root, _t(spark, tables_dir, "merchants"), _t(spark, tables_dir, "payment_products"))
+    auths = ingest.read_delivered(spark, table_path(tables_dir, "authorisations"), "authorisations", files_per_batch)
+    fees = ingest.read_delivered(spark, table_path(tables_dir, "fee_lines"), "fee_lines", files_per_batch)
+    return stream_tiers.run_tiers(spark, pipeline, auths, fees, f"{root}/_checkpoint")
+
+
+def refresh_tiers(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return _tier_pipeline(spark, tables_dir, root, files_per_batch).daily_metrics()
+
+
+def incremental_enrich(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return _tier_pipeline(spark, tables_dir, root, files_per_batch).enriched_authorisations()
+
+
+def incremental_fee_join(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return _tier_pipeline(spark, tables_dir, root, files_per_batch).fact_transactions()
+
+
+def incremental_daily_metrics(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return _tier_pipeline(spark, tables_dir, root, files_per_batch).daily_metrics()
+
+
+def incremental_merchant_summary(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    return _tier_pipeline(spark, tables_dir, root, files_per_batch).merchant_summary()
+
+
+def refresh_report(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Refresh history per tier table and batch, with staleness of the data behind each refresh."""
+    log = _tier_pipeline(spark, tables_dir, root, files_per_batch).refresh_log()
+    return log.withColumn(
+        "refresh_seconds", F.timestamp_diff("MILLISECOND", "refresh_start_time", "refresh_end_time") / 1000.0
+    ).orderBy("table_name", "batch")
+
+
+def incremental_event_summary(spark: SparkSession, tables_dir: str, root: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    root = root or run_folder(spark, "event_summary")
+    stream = ingest.read_delivered(spark, table_path(tables_dir, "terminal_reports"), "terminal_reports", files_per_batch)
+    return telemetry.run_event_summary(spark, stream, telemetry.EventSummaryPipeline(spark, root), f"{root}/_checkpoint")

@@ -205,6 +205,10 @@ def product_performance(ea: DataFrame) -> DataFrame:
     state = ea.groupBy("payment_product_name", "payment_channel").agg(
         *attempt_state_aggs(), F.count_distinct("merchant_id").alias("active_merchants")
     )
+    return product_performance_from_state(state)
+
+
+def product_performance_from_state(state: DataFrame) -> DataFrame:
     volume = _nullable_sum("volume_sum", "volume_n", "decimal(28,2)")
     return state.select(
         "payment_product_name",
@@ -216,7 +220,7 @@ def product_performance(ea: DataFrame) -> DataFrame:
         X.round_decimal_ratio(volume, "approved_count", 2, 20).alias("average_ticket_eur"),
         F.col("chargeback_count").cast("bigint").alias("chargeback_count"),
         X.round_ratio("chargeback_count", "approved_count", 4, 10, 100).alias("chargeback_rate_pct"),
-        F.col("active_merchants").cast("bigint").alias("active_merchants"),
+        F.coalesce(F.col("active_merchants"), F.lit(0)).cast("bigint").alias("active_merchants"),
     )
 
 

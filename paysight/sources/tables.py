@@ -7,6 +7,7 @@ Parquet scan prunes columns and pushes filters. A tables folder holds one
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,11 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+def schema_columns(name: str) -> list[str]:
+    """Column names of a table's declared schema, in order."""
+    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", SCHEMAS[name])]
+
+
 # The source tables in the order the inventory and profile jobs list them.
 SOURCE_TABLES: tuple[str, ...] = (
     "merchants",
