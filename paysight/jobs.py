@@ -8,12 +8,12 @@ return the table read back, so what a caller sees is what was stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
-from paysight.operators import changes, documents, governance, quality, relational
-from paysight.plans import analyses, marts, metrics, staging, tiers
+from paysight.operators import changes, classify, documents, evaluation, governance, quality, relational, search, text
+from paysight.plans import analyses, generate, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
 from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, schema_columns, table_path
@@ -623,3 +623,181 @@ def incremental_event_summary(spark: SparkSession, tables_dir: str, root: str |
     root = root or run_folder(spark, "event_summary")
     stream = ingest.read_delivered(spark, table_path(tables_dir, "terminal_reports"), "terminal_reports", files_per_batch)
     return telemetry.run_event_summary(spark, stream, telemetry.EventSummaryPipeline(spark, root), f"{root}/_checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# Evaluation, traces and load tests
+# ---------------------------------------------------------------------------
+
+def ground_truth_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions"))
+
+
+def _tool_scores(spark: SparkSession, d: str) -> DataFrame:
+    truth = evaluation.ground_truth(_t(spark, d, "evaluation_questions"))
+    return evaluation.tool_selection(_t(spark, d, "agent_spans"), truth)
+
+
+def tool_selection_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tool_scores(spark, tables_dir)
+
+
+def score_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    truth = evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions"))
+    return evaluation.score_answers(_t(spark, tables_dir, "agent_spans"), truth)
+
+
+def compare_runs(spark: SparkSession, tables_dir: str, run_a: str | None = None, run_b: str | None = None) -> DataFrame:
+    """Tool-selection scores of two runs side by side (default: the first two run ids)."""
+    scores = _tool_scores(spark, tables_dir)
+    if run_a is None or run_b is None:
+        first = scores.select("run_id").distinct().orderBy("run_id").limit(2).collect()
+        ids = [r["run_id"] for r in first] + [None, None]
+        run_a, run_b = run_a or ids[0], run_b or ids[1]
+    return evaluation.compare_runs(scores, run_a, run_b)
+
+
+def trace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.trace_summary(_t(spark, tables_dir, "agent_spans"))
+
+
+def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.latency_summary(_t(spark, tables_dir, "query_log"))
+
+
+# ---------------------------------------------------------------------------
+# Search
+# ---------------------------------------------------------------------------
+
+def _docs(spark: SparkSession, d: str) -> DataFrame:
+    return search.corpus_documents(_t(spark, d, "merchant_feedback"), _t(spark, d, "support_cases"))
+
+
+def build_search_index(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write postings and document attributes; a refresh indexes only documents not yet indexed."""
+    root = root or run_folder(spark, "search_index")
+    docs = _docs(spark, tables_dir)
+    try:
+        known = spark.read.parquet(f"{root}/attributes").select("corpus", "doc_id")
+        docs = docs.join(known, ["corpus", "doc_id"], "left_anti")
+    except Exception:
+        pass
+    search.postings(docs).write.mode("append").parquet(f"{root}/postings")
+    search.attributes(docs, _t(spark, tables_dir, "merchants")).write.mode("append").parquet(f"{root}/attributes")
+    return spark.read.parquet(f"{root}/postings").select("corpus", "doc_id", "term", "tf", "doc_length")
+
+
+def keyword_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    post = search.postings(_docs(spark, tables_dir))
+    return search.keyword_search(post, _t(spark, tables_dir, "evaluation_questions"), k)
+
+
+def filtered_feedback_search(spark: SparkSession, tables_dir: str, query: str = "settlement payout late delay",
+                             flt: tuple[str, str, object] = ("rating", "<", 3), k: int = 15) -> DataFrame:
+    docs = _docs(spark, tables_dir).filter(F.col("corpus") == "feedback")
+    attrs = search.attributes(docs, _t(spark, tables_dir, "merchants"))
+    return search.filtered_search(search.postings(docs), attrs, query, flt, k)
+
+
+def search_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = _docs(spark, tables_dir)
+    hits = search.keyword_search(search.postings(docs), _t(spark, tables_dir, "evaluation_questions"))
+    return search.facets(hits, search.attributes(docs, _t(spark, tables_dir, "merchants")))
+
+
+def vector_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    return search.vector_search(_docs(spark, tables_dir), _t(spark, tables_dir, "evaluation_questions"), k)
+
+
+def hybrid_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    docs = _docs(spark, tables_dir)
+    return search.hybrid_search(search.postings(docs), docs, _t(spark, tables_dir, "evaluation_questions"), k)
+
+
+ANOMALY_QUERY = "declined decline refused issuer unavailable do not honour approval card payment"
+
+
+def corroborate_anomaly(spark: SparkSession, tables_dir: str, query: str = ANOMALY_QUERY) -> DataFrame:
+    """Per corpus and theme: texts matching the anomaly query in the worst approval month against other months."""
+    worst = analyses.worst_approval_month(_t(spark, tables_dir, "authorisations")).collect()
+    if not worst:
+        raise ValueError("no attempts to find an approval-rate anomaly in")
+    # One aggregated row: the anomaly month and its rate gap.
+    month, rate, gap = worst[0]["auth_month"], worst[0]["approval_rate_pct"], worst[0]["gap_points"]
+    docs = _docs(spark, tables_dir)
+    q = spark.createDataFrame([("anomaly", query)], "question_id STRING, question STRING")
+    scored = search.bm25(search.postings(docs), search.query_terms(q)).filter(F.col("score") > 0)
+    hits = scored.join(docs.select("corpus", "doc_id", "doc_date", "theme"), ["corpus", "doc_id"])
+    in_period = F.coalesce(F.trunc("doc_date", "month") == F.lit(month), F.lit(False))
+    per_theme = hits.groupBy("corpus", "theme").agg(
+        F.count_if(in_period).alias("period_hits"), F.count_if(~in_period).alias("other_hits")
+    )
+    by_corpus = Window.partitionBy("corpus")
+    return per_theme.select(
+        "corpus", "theme", "period_hits", "other_hits",
+        X.pct("period_hits", F.sum("period_hits").over(by_corpus)).alias("period_share_pct"),
+        X.pct("other_hits", F.sum("other_hits").over(by_corpus)).alias("other_share_pct"),
+        F.lit(month).alias("anomaly_month"), F.lit(rate).alias("approval_rate_pct"), F.lit(gap).alias("gap_points"),
+    ).orderBy("corpus", F.col("period_hits").desc(), "theme")
+
+
+# ---------------------------------------------------------------------------
+# Text
+# ---------------------------------------------------------------------------
+
+def normalise_text(spark: SparkSession, tables_dir: str, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"])
+    return fb.select("feedback_id", text.normalise(F.col("feedback_text"), rules or []).alias("normalised_text"))
+
+
+def _targets(spark: SparkSession, feedback_quotas=None, case_quotas=None) -> DataFrame:
+    rows = [("FEEDBACK", t, n) for t, n in (feedback_quotas or FEEDBACK_QUOTAS).items()]
+    rows += [("CASES", t, n) for t, n in (case_quotas or CASE_QUOTAS).items()]
+    return spark.createDataFrame(rows, "corpus STRING, theme STRING, target_count INT")
+
+
+def _themes(spark: SparkSession, d: str) -> DataFrame:
+    fb = _t(spark, d, "merchant_feedback").select(F.lit("FEEDBACK").alias("corpus"), F.col("feedback_theme").alias("theme"))
+    cs = _t(spark, d, "support_cases").select(F.lit("CASES").alias("corpus"), F.col("case_theme").alias("theme"))
+    return fb.unionByName(cs).distinct()
+
+
+def prompt_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.prompt_batches(_themes(spark, tables_dir), _targets(spark))
+
+
+def text_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"]).select(
+        F.lit("FEEDBACK").alias("corpus"), F.col("feedback_theme").alias("theme"), F.col("feedback_text").alias("text"))
+    cs = _t(spark, tables_dir, "support_cases").select(
+        F.lit("CASES").alias("corpus"), F.col("case_theme").alias("theme"), F.col("case_text").alias("text"))
+    return text.yield_report(fb.unionByName(cs), _targets(spark))
+
+
+def rating_by_theme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.rating_by_theme(_t(spark, tables_dir, "merchant_feedback"))
+
+
+def feedback_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"])
+    labels = text.sentiment(fb, "feedback_id", "feedback_text")
+    return fb.select("feedback_id", "feedback_theme", "rating").join(labels, "feedback_id")
+
+
+def summarise_feedback_by_theme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback").dropDuplicates(["feedback_id"])
+    return text.summarise_by_group(fb, "feedback_theme", "feedback_id", "feedback_text")
+
+
+def theme_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    fb = _t(spark, tables_dir, "merchant_feedback")
+    model = classify.train_theme_model(fb, model_path or run_folder(spark, "theme_model"))
+    return classify.predict_themes(model, fb)
+
+
+def theme_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.confusion(theme_classifier(spark, tables_dir))
+
+
+def price_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return generate.price_fees(_t(spark, tables_dir, "authorisations"))
