@@ -695,7 +695,7 @@ def keyword_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFra
 def filtered_feedback_search(spark: SparkSession, tables_dir: str, query: str = "settlement payout late delay",
                              flt: tuple[str, str, object] = ("rating", "<", 3), k: int = 15) -> DataFrame:
     docs = _docs(spark, tables_dir).filter(F.col("corpus") == "feedback")
-    attrs = search.attributes(docs, _t(spark, tables_dir, "merchants"))
+    attrs = search.attributes(docs, _t(spark, tables_dir, "merchants"), corpus="feedback")
     return search.filtered_search(search.postings(docs), attrs, query, flt, k)
 
 

@@ -53,10 +53,23 @@ def postings(docs: DataFrame) -> DataFrame:
     )
 
 
-def attributes(docs: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Per-document filter attributes, with the merchant's segment and region."""
+# Filterable attributes of each corpus: feedback has ratings, cases have priorities.
+CORPUS_ATTRIBUTES = {
+    "feedback": ("merchant_id", "doc_date", "rating", "theme", "merchant_segment", "acquiring_region"),
+    "cases": ("merchant_id", "doc_date", "priority", "theme", "merchant_segment", "acquiring_region"),
+}
+
+
+def attributes(docs: DataFrame, merchants: DataFrame, corpus: str | None = None) -> DataFrame:
+    """Per-document filter attributes, with the merchant's segment and region.
+
+    With ``corpus`` given, only that corpus's documents and attributes are kept.
+    """
     m = merchants.select("merchant_id", "merchant_segment", "acquiring_region")
-    return docs.drop("text").join(m, "merchant_id", "left")
+    out = docs.drop("text").join(m, "merchant_id", "left")
+    if corpus is None:
+        return out
+    return out.filter(F.col("corpus") == F.lit(corpus)).select("corpus", "doc_id", *CORPUS_ATTRIBUTES[corpus])
 
 
 def corpus_stats(post: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,7 +117,7 @@ _OPS = {"<": lambda c, v: c < v, "<=": lambda c, v: c <= v, ">": lambda c, v: c
 
 def attribute_filter(attrs: DataFrame, column: str, op: str, value) -> Column:
     """A filter on a document attribute; an attribute the corpus lacks is an error."""
-    if column not in attrs.columns:
+    if column not in attrs.columns or column in ("corpus", "doc_id"):
         raise ValueError(f"unknown search attribute {column!r}; available: {sorted(attrs.columns)}")
     if op not in _OPS:
         raise ValueError(f"unsupported filter operator {op!r}")
