@@ -145,25 +145,48 @@ def trace_summary(spans: DataFrame) -> DataFrame:
     )
 
 
+def _value_at_rank(counts: DataFrame, keys: list[str], value: str, rank_col: str, out: str) -> DataFrame:
+    """The value at a 1-based rank per group, from per-value counts.
+
+    ``counts`` holds one row per (group, distinct value) with its count ``_c``
+    and the wanted rank; a running count over the distinct values finds the
+    first value whose running count reaches the rank. Groups are never
+    sorted row by row, only by distinct value.
+    """
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("_cum", F.sum("_c").over(w))
+    return cum.filter(F.col("_cum") >= F.col(rank_col)).groupBy(*keys).agg(F.min(value).alias(out))
+
+
 def latency_summary(log: DataFrame) -> DataFrame:
     """Per (test_run, variant): count, median and p95 execution, queueing and the median ratio.
 
-    p95 is the value at 1-based rank ``max(1, floor(0.95 n))``; the rank
-    window is partitioned by run and variant.
+    The median averages the two middle values when the count is even; p95 is
+    the value at 1-based rank ``max(1, floor(0.95 n))``. Both come from
+    per-value counts, so no group is ever sorted whole in one task.
     """
-    w = Window.partitionBy("test_run", "warehouse_variant")
-    ranked = log.select("test_run", "warehouse_variant", "execution_time", "queued_overload_time").withColumn(
-        "_rank", F.row_number().over(w.orderBy("execution_time"))
-    ).withColumn("_n", F.count(F.lit(1)).over(w))
-    p95_rank = F.greatest(F.lit(1), F.floor(F.col("_n") * 0.95))
-    g = ranked.groupBy("test_run", "warehouse_variant").agg(
+    keys = ["test_run", "warehouse_variant"]
+    stats = log.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("queries"),
-        F.median("execution_time").cast("double").alias("p50_execution_ms"),
-        F.max(F.when(F.col("_rank") == p95_rank, F.col("execution_time"))).cast("bigint").alias("p95_execution_ms"),
         F.max("execution_time").cast("bigint").alias("max_execution_ms"),
         F.sum("queued_overload_time").cast("bigint").alias("total_queued_ms"),
         F.max("queued_overload_time").cast("bigint").alias("max_queued_ms"),
     )
+    counts = log.groupBy(*keys, "execution_time").agg(F.count(F.lit(1)).alias("_c")).join(
+        stats.select(*keys, "queries"), keys
+    ).withColumn("_lo", F.floor((F.col("queries") + 1) / 2)).withColumn(
+        "_hi", F.ceil((F.col("queries") + 1) / 2)
+    ).withColumn("_p95", F.greatest(F.lit(1), F.floor(F.col("queries") * 0.95)))
+    lo = _value_at_rank(counts, keys, "execution_time", "_lo", "_lo_v")
+    hi = _value_at_rank(counts, keys, "execution_time", "_hi", "_hi_v")
+    p95 = _value_at_rank(counts, keys, "execution_time", "_p95", "p95_execution_ms")
+    g = (
+        stats.join(lo, keys).join(hi, keys).join(p95, keys)
+        .withColumn("p50_execution_ms", (F.col("_lo_v") + F.col("_hi_v")) / 2.0)
+        .select("test_run", "warehouse_variant", "queries", "p50_execution_ms",
+                F.col("p95_execution_ms").cast("bigint").alias("p95_execution_ms"),
+                "max_execution_ms", "total_queued_ms", "max_queued_ms")
+    )
     run = Window.partitionBy("test_run")
     other = F.when(F.count(F.lit(1)).over(run) == 2, F.sum("p50_execution_ms").over(run) - F.col("p50_execution_ms"))
     return g.withColumn("p50_ratio", F.try_divide(F.col("p50_execution_ms"), F.when(other != 0, other)))

@@ -56,13 +56,19 @@ def stratified_first(df: DataFrame, by: Sequence[str], order: Sequence, n: int,
 
 
 def quota_per_group(df: DataFrame, by: str, order: Sequence, quotas: dict[str, int]) -> DataFrame:
-    """Keep a different number of rows per group; groups without a quota keep nothing."""
+    """Keep a different number of rows per group; groups without a quota keep nothing.
+
+    The largest quota is also applied as a literal bound on the row number,
+    which lets Spark cut each group to that many rows before the shuffle, so
+    a very large group never reaches one task whole.
+    """
     spark = df.sparkSession
     q = spark.createDataFrame(list(quotas.items()), f"{by} STRING, _quota INT")
     w = Window.partitionBy(by).orderBy(*order)
+    bound = max(quotas.values()) if quotas else 0
+    ranked = df.join(F.broadcast(q), by).withColumn("_pos", F.row_number().over(w))
     return (
-        df.join(F.broadcast(q), by)
-        .withColumn("_pos", F.row_number().over(w))
+        ranked.filter(F.col("_pos") <= F.lit(bound))
         .filter(F.col("_pos") <= F.col("_quota"))
         .drop("_pos", "_quota")
     )
