@@ -44,30 +44,32 @@ def _reason(required: Sequence[str]) -> Column:
 class Lander:
     """Lands one keyed table: quarantine, de-duplication and date partitioning."""
 
-    def __init__(self, store: BatchStore, key: str, required: Sequence[str], part_name: str, part_expr: Column):
+    def __init__(self, store: BatchStore, table: str, key: str, required: Sequence[str], part_name: str, part_expr: Column):
         self.store = store
         self.key = key
         self.required = list(required)
         self.part_name = part_name
         self.part_expr = part_expr
+        self.schema = store.spark.createDataFrame([], SCHEMAS[table]).withColumn(part_name, part_expr).schema
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch and return its newly landed rows (not yet committed)."""
+        self.store.refresh()
         reason = _reason(self.required)
         bad = batch.withColumn("reason", reason).filter(F.col("reason").isNotNull())
         self.store.write("quarantine", bad, batch_id)
         good = batch.filter(reason.isNull()).dropDuplicates([self.key]).withColumn(self.part_name, self.part_expr)
-        earlier = self.store.read("landed", before=batch_id)
-        if earlier is not None:
-            # Copies of a key share its date, so only the batch's dates are read.
-            days = [r[0] for r in good.select(self.part_name).distinct().collect()]
+        earlier = self.store.read("landed", self.schema, before=batch_id)
+        # Copies of a key share its date, so only the batch's dates are read.
+        days = [r[0] for r in good.select(self.part_name).distinct().collect()]
+        if days:
             seen = earlier.filter(F.col(self.part_name).isin(days)).select(self.key)
             good = good.join(seen, self.key, "left_anti")
-        self.store.write("landed", good, batch_id, [self.part_name])
-        return self.store.spark.read.parquet(f"{self.store.root}/landed/batch={batch_id}")
+        self.store.write("landed", good.select(*self.schema.fieldNames()), batch_id, [self.part_name])
+        return self.store.written("landed", batch_id, self.schema)
 
     def table(self) -> DataFrame:
-        return self.store.read("landed")
+        return self.store.read("landed", self.schema)
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, lander: Lander, checkpoint: str) -> DataFrame:
@@ -83,8 +85,10 @@ def run_ingest(spark: SparkSession, stream: DataFrame, lander: Lander, checkpoin
 
 
 def authorisation_lander(store: BatchStore) -> Lander:
-    return Lander(store, "auth_id", ["auth_id", "merchant_id", "auth_timestamp"], "auth_date", F.to_date("auth_timestamp"))
+    return Lander(store, "authorisations", "auth_id", ["auth_id", "merchant_id", "auth_timestamp"], "auth_date",
+                  F.to_date("auth_timestamp"))
 
 
 def fee_line_lander(store: BatchStore) -> Lander:
-    return Lander(store, "fee_line_id", ["fee_line_id", "auth_id", "merchant_id"], "load_date", F.to_date("loaded_at"))
+    return Lander(store, "fee_lines", "fee_line_id", ["fee_line_id", "auth_id", "merchant_id"], "load_date",
+                  F.to_date("loaded_at"))

@@ -17,45 +17,81 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: list[int] | None = None
 
     # -- commit log --------------------------------------------------------
-    def committed(self) -> list[int]:
-        """Committed batch ids (a short list, one per micro-batch)."""
+    def refresh(self) -> list[int]:
+        """Re-read the commit log (one small listing) and remember it."""
         try:
             rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch").distinct().collect()
+            self._committed = sorted(r["batch"] for r in rows)
         except AnalysisException:
-            return []
-        return sorted(r["batch"] for r in rows)
+            self._committed = []
+        return self._committed
+
+    def committed(self) -> list[int]:
+        """Committed batch ids (a short list, one per micro-batch)."""
+        return list(self._committed) if self._committed is not None else self.refresh()
 
     def commit(self, batch_id: int) -> None:
         self.spark.createDataFrame([(batch_id,)], "batch BIGINT").write.mode("overwrite").parquet(
             f"{self.root}/_commits/b={batch_id}"
         )
+        self._committed = sorted(set(self.committed()) | {batch_id})
 
     # -- append-only tables ----------------------------------------------
-    def write(self, name: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
+    def write(self, name: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None,
+              cluster_by: list[str] | None = None) -> None:
+        """Write one batch's rows.
+
+        ``partition_by`` makes one folder per value (one file per value per
+        batch); ``cluster_by`` instead sorts rows within each file so Parquet
+        row-group statistics prune reads on those columns without creating a
+        folder per value in every batch.
+        """
+        path = f"{self.root}/{name}/batch={batch_id}"
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{self.root}/{name}/batch={batch_id}")
+            df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        elif cluster_by:
+            df.sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+
+    def read(self, name: str, schema: str | T.StructType | None = None, before: int | None = None,
+             since: int | None = None) -> DataFrame | None:
+        """Committed rows of a table, optionally only from batches in ``[since, before)``.
 
-    def read(self, name: str, schema: str | None = None, before: int | None = None, since: int | None = None) -> DataFrame | None:
-        """Committed rows of a table, optionally only from batches in ``[since, before)``."""
+        With ``schema`` the files are read under it (and an empty table comes
+        back empty rather than as None).
+        """
         ids = [b for b in self.committed() if (before is None or b < before) and (since is None or b >= since)]
+        struct = self.spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+
+        def empty() -> DataFrame | None:
+            return None if struct is None else self.spark.createDataFrame([], struct)
+
         if not ids:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            return empty()
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
+        if struct is not None:
+            reader = reader.schema(T.StructType(list(struct.fields) + [T.StructField("batch", T.LongType())]))
         try:
-            df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
+            df = reader.parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            return empty()
         return df.filter(F.col("batch").isin(ids)).drop("batch")
 
+    def written(self, name: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """What one batch wrote to a table, read back under its schema."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch_id}")
+
     # -- versioned state ---------------------------------------------------
     def state(self, name: str, before: int | None = None) -> DataFrame | None:
         """The latest committed version of a state table (before batch ``before``)."""

@@ -22,7 +22,7 @@ class EventSummaryPipeline:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         s = self.store
-        if batch_id in s.committed():
+        if batch_id in s.refresh():
             return
         kept, quarantine = documents.parse_reports(batch)
         s.write("quarantine", quarantine, batch_id)
@@ -30,7 +30,7 @@ class EventSummaryPipeline:
         seen = s.read("seen", "digest STRING", before=batch_id)
         fresh = digests.join(seen, "digest", "left_anti")
         s.write("seen", fresh.select("digest"), batch_id)
-        fresh = self.spark.read.parquet(f"{s.root}/seen/batch={batch_id}").join(digests, "digest")
+        fresh = s.written("seen", batch_id, fresh.select("digest").schema).join(digests, "digest")
         state = documents.event_state(documents.flatten_events(fresh))
         old = s.state("event_state", before=batch_id)
         both = state if old is None else old.select(*state.columns).unionByName(state)

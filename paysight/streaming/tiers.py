@@ -25,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as ST
 
 from paysight.plans import tiers as T
 from paysight.sources.tables import SCHEMAS
@@ -79,6 +80,21 @@ class TierPipeline:
         self.merchants = merchants
         self.products = products
         self.trigger = trigger
+        self._fingerprint: str | None = None
+        # Schemas of the stored tables, derived by planning the transforms over empty inputs.
+        empty_a = spark.createDataFrame([], SCHEMAS["authorisations"]).withColumn("auth_date", F.to_date("auth_timestamp"))
+        empty_f = spark.createDataFrame([], SCHEMAS["fee_lines"]).withColumn("load_date", F.to_date("loaded_at"))
+        ea = T.enrich_attempts(empty_a, merchants, products)
+        ef = T.enrich_fee_lines(empty_f, empty_a, merchants)
+        self.schemas = {
+            "raw_auths": empty_a.schema, "raw_fees": empty_f.schema, "ea": ea.schema, "ef": ef.schema,
+            "ft": T.fact_transactions(ef, ea).schema,
+            "day_pairs": ST.StructType([ST.StructField("auth_date", ST.DateType()), ST.StructField("merchant_id", ST.LongType()),
+                                       ST.StructField("pair", ST.StringType())]),
+            "product_pairs": ST.StructType([ST.StructField("payment_product_name", ST.StringType()),
+                                           ST.StructField("payment_channel", ST.StringType()),
+                                           ST.StructField("merchant_id", ST.LongType()), ST.StructField("pair", ST.StringType())]),
+        }
 
     # -- readers of the committed tier tables -------------------------------
     def enriched_authorisations(self) -> DataFrame:
@@ -92,28 +108,22 @@ class TierPipeline:
 
     def epoch(self, before: int | None = None) -> int:
         """The batch id of the last full rebuild (0 before any)."""
-        e = self.store.state("epoch", before=before)
-        return 0 if e is None else int(e.collect()[0]["epoch"])
+        meta = self.store.state("meta", before=before)
+        return 0 if meta is None else int(meta.collect()[0]["epoch"])
 
     def _full(self, name: str, cols: list[str]) -> DataFrame:
-        df = self.store.read(name, since=self.epoch())
+        df = self.store.read(name, self.schemas[name], since=self.epoch())
         if df is None:
             raise RuntimeError(f"no committed batch has written {name}")
         return df.select(*cols)
 
     def daily_metrics(self) -> DataFrame:
         day = self.store.state("day_state")
-        fee = self.store.state("fee_day_state")
-        active = self.store.state("day_active")
-        fee = fee if fee is not None else self.spark.createDataFrame(
-            [], "auth_date DATE, fees_sum DECIMAL(38,4), fees_n BIGINT, revenue_sum DECIMAL(38,4), revenue_n BIGINT")
-        return T.finish_daily(day, active, fee)
+        return T.finish_daily(day.select("auth_date", *_SUM_COLS), day.select("auth_date", "active_merchants"),
+                              day.select("auth_date", *_FEE_COLS))
 
     def product_performance(self) -> DataFrame:
-        state = self.store.state("product_state")
-        active = self.store.state("product_active")
-        joined = state.join(active, ["payment_product_name", "payment_channel"], "left")
-        return T.product_performance_from_state(joined)
+        return T.product_performance_from_state(self.store.state("product_state"))
 
     def merchant_summary(self) -> DataFrame:
         return T.finish_merchant_summary(self.store.state("merchant_state"))
@@ -122,103 +132,119 @@ class TierPipeline:
         return self.store.read("log", LOG_SCHEMA)
 
     # -- one micro-batch ----------------------------------------------------
+    def _new_rows(self, rows: DataFrame, name: str, key: str, part: str, batch_id: int, since: int) -> DataFrame:
+        """Rows whose key was not landed by an earlier batch; copies share ``part``, so only those partitions are read."""
+        s = self.store
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        seen = s.read(name, self.schemas[name], before=batch_id, since=since)
+        if parts:
+            rows = rows.join(seen.filter(F.col(part).isin(parts)).select(key), key, "left_anti")
+        s.write(name, rows.select(*self.schemas[name].fieldNames()), batch_id, cluster_by=[part])
+        return s.written(name, batch_id, self.schemas[name])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started = dt.datetime.now()
         s = self.store
-        # Replays of this batch id see only earlier committed batches.
-        prior_ids = [b for b in s.committed() if b < batch_id]
+        s.refresh()
         if batch_id in s.committed():
             return
+        prior_ids = [b for b in s.committed() if b < batch_id]
         batch = batch.persist()
-        auths = batch.filter(F.col("a").isNotNull()).select("a.*").dropDuplicates(["auth_id"])
-        fees = batch.filter(F.col("f").isNotNull()).select("f.*").dropDuplicates(["fee_line_id"])
-        old_auths = s.read("raw_auths", SCHEMAS["authorisations"], before=batch_id)
-        old_fees = s.read("raw_fees", SCHEMAS["fee_lines"], before=batch_id)
-        new_auths = auths.join(old_auths.select("auth_id"), "auth_id", "left_anti")
-        new_fees = fees.join(old_fees.select("fee_line_id"), "fee_line_id", "left_anti")
-        s.write("raw_auths", new_auths, batch_id)
-        s.write("raw_fees", new_fees, batch_id)
-        new_auths = self.spark.read.parquet(f"{s.root}/raw_auths/batch={batch_id}")
-        new_fees = self.spark.read.parquet(f"{s.root}/raw_fees/batch={batch_id}")
         data_ts = batch.select(F.greatest(F.col("a.loaded_at"), F.col("f.loaded_at")).alias("t")).agg(F.max("t")).collect()[0][0]
 
-        fp = _fingerprint(self.merchants) + "/" + _fingerprint(self.products)
-        prev_fp = s.state("reference", before=batch_id)
-        prev_fp_value = None if prev_fp is None else prev_fp.collect()[0]["fingerprint"]
-        full = bool(prior_ids) and prev_fp_value is not None and prev_fp_value != fp
-        s.write_state("reference", self.spark.createDataFrame([(fp,)], "fingerprint STRING"), batch_id)
-
+        # Reference data is fixed for the life of one run; a restart with changed data re-digests it.
+        if self._fingerprint is None:
+            self._fingerprint = _fingerprint(self.merchants) + "/" + _fingerprint(self.products)
+        meta = s.state("meta", before=batch_id)
+        meta_row = None if meta is None else meta.collect()[0]
+        full = bool(prior_ids) and meta_row is not None and meta_row["fingerprint"] != self._fingerprint
+        epoch = batch_id if full else (0 if meta_row is None else int(meta_row["epoch"]))
+        s.write_state("meta", self.spark.createDataFrame([(epoch, self._fingerprint)], "epoch BIGINT, fingerprint STRING"), batch_id)
+
+        # 1. Raw rows not landed before (raw stores span all epochs).
+        auths = batch.filter(F.col("a").isNotNull()).select("a.*").dropDuplicates(["auth_id"]).withColumn(
+            "auth_date", F.to_date("auth_timestamp"))
+        fees = batch.filter(F.col("f").isNotNull()).select("f.*").dropDuplicates(["fee_line_id"]).withColumn(
+            "load_date", F.to_date("loaded_at"))
+        new_auths = self._new_rows(auths, "raw_auths", "auth_id", "auth_date", batch_id, 0)
+        new_fees = self._new_rows(fees, "raw_fees", "fee_line_id", "load_date", batch_id, 0)
+        all_auths = s.read("raw_auths", self.schemas["raw_auths"], before=batch_id).unionByName(new_auths)
+
+        # 2. Tier 1. Fee lines enrich once both the line and its attempt are present;
+        # lines still waiting for their attempt are kept as small pending state.
         if full:
-            all_auths = old_auths.unionByName(new_auths)
-            all_fees = old_fees.unionByName(new_fees)
             ea_new = T.enrich_attempts(all_auths, self.merchants, self.products)
-            ef_new = T.enrich_fee_lines(all_fees, all_auths, self.merchants)
-            ea_base = ef_base = None
+            candidates = s.read("raw_fees", self.schemas["raw_fees"], before=batch_id).unionByName(new_fees)
             action = "FULL"
         else:
             ea_new = T.enrich_attempts(new_auths, self.merchants, self.products)
-            # Fee lines whose attempt is new, plus new fee lines whose attempt landed earlier.
-            ef_new = T.enrich_fee_lines(new_fees, old_auths.unionByName(new_auths), self.merchants).unionByName(
-                T.enrich_fee_lines(old_fees.join(new_auths.select("auth_id"), "auth_id", "left_semi"), new_auths, self.merchants)
-            )
-            since = self.epoch(before=batch_id)
-            ea_base = s.read("ea", before=batch_id, since=since)
-            ef_base = s.read("ef", before=batch_id, since=since)
+            pending = s.state("pending_fees", before=batch_id)
+            candidates = new_fees if pending is None else pending.select(*new_fees.columns).unionByName(new_fees)
             action = "INCREMENTAL"
-
-        rows = {}
-        # Tier 1
-        epoch = batch_id if full else self.epoch(before=batch_id)
-        s.write_state("epoch", self.spark.createDataFrame([(epoch,)], "epoch BIGINT"), batch_id)
+        ef_new = T.enrich_fee_lines(candidates, all_auths, self.merchants)
+        waiting = candidates.join(all_auths.select("auth_id"), "auth_id", "left_anti")
+        s.write_state("pending_fees", waiting, batch_id)
         s.write("ea", ea_new, batch_id)
-        ea_new = self.spark.read.parquet(f"{s.root}/ea/batch={batch_id}")
+        ea_new = s.written("ea", batch_id, self.schemas["ea"])
         s.write("ef", ef_new, batch_id)
-        ef_new = self.spark.read.parquet(f"{s.root}/ef/batch={batch_id}")
-        rows["enriched_authorisations"] = ea_new.count()
-        rows["enriched_fee_lines"] = ef_new.count()
-        # Tier 2: new fee lines against all enriched attempts, and old fee lines against new attempts.
-        ea_all = ea_new if ea_base is None else ea_base.select(*ea_new.columns).unionByName(ea_new)
+        ef_new = s.written("ef", batch_id, self.schemas["ef"])
+
+        # 3. Tier 2. A fee line becomes enriched only once its attempt has landed, and the
+        # attempt is enriched in the batch it lands, so new fee facts need only join
+        # this batch's enriched fee lines to the enriched attempts of the current epoch.
+        ea_base = None if full else s.read("ea", self.schemas["ea"], before=batch_id, since=epoch)
+        ea_all = ea_new if ea_base is None else ea_base.unionByName(ea_new)
         ft_new = T.fact_transactions(ef_new, ea_all)
-        if ef_base is not None:
-            ft_new = ft_new.unionByName(
-                T.fact_transactions(ef_base.join(ea_new.select("auth_id"), "auth_id", "left_semi"), ea_new)
-            )
         s.write("ft", ft_new, batch_id)
-        rows["fact_transactions"] = self.spark.read.parquet(f"{s.root}/ft/batch={batch_id}").count()
 
-        # Tier 3: merge per-key state (a full rebuild starts from empty state).
+        # 4. Tier 3: merge per-key state; distinct merchants grow by pairs never seen before.
         def prev(name: str) -> DataFrame | None:
             return None if full else s.state(name, before=batch_id)
 
-        day_new = T.attempt_day_state(ea_new)
-        s.write_state("day_state", _merge_sum_state(prev("day_state"), day_new, ["auth_date"], _SUM_COLS), batch_id)
-        fee_new = T.fee_day_state(ef_new)
-        s.write_state("fee_day_state", _merge_sum_state(prev("fee_day_state"), fee_new, ["auth_date"], _FEE_COLS), batch_id)
-        pairs = ea_new.select("auth_date", "merchant_id").distinct()
-        prev_pairs = prev("day_pairs")
-        s.write_state("day_pairs", pairs if prev_pairs is None else prev_pairs.unionByName(pairs).distinct(), batch_id)
-        s.write_state("day_active", T.active_merchants_by_day(s.spark.read.parquet(f"{s.root}/day_pairs/v={batch_id}")), batch_id)
-        rows["daily_metrics"] = day_new.count()
-
-        prod_new = ea_new.groupBy("payment_product_name", "payment_channel").agg(*T.attempt_state_aggs())
+        pairs = self._new_rows(ea_new.select("auth_date", "merchant_id").distinct().withColumn(
+            "pair", F.concat_ws(":", F.col("auth_date").cast("string"), F.col("merchant_id").cast("string"))),
+            "day_pairs", "pair", "auth_date", batch_id, epoch)
+        day_new = (
+            T.attempt_day_state(ea_new)
+            .join(T.fee_day_state(ef_new), "auth_date", "full")
+            .join(pairs.groupBy("auth_date").agg(F.count(F.lit(1)).alias("active_merchants")), "auth_date", "left")
+        )
+        day_new = day_new.select("auth_date", *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c.endswith("_n") or c in
+                                              ("auth_attempts", "approved_count", "declined_count", "referred_count",
+                                               "chargeback_count", "active_merchants") else F.col(c)
+                                              for c in _SUM_COLS + _FEE_COLS + ["active_merchants"]])
+        s.write_state("day_state", _merge_sum_state(prev("day_state"), day_new, ["auth_date"],
+                                                    _SUM_COLS + _FEE_COLS + ["active_merchants"]), batch_id)
+
+        ppairs = self._new_rows(ea_new.select("payment_product_name", "payment_channel", "merchant_id").distinct().withColumn(
+            "pair", F.concat_ws(":", "payment_product_name", "payment_channel", F.col("merchant_id").cast("string"))),
+            "product_pairs", "pair", "payment_product_name", batch_id, epoch)
+        prod_new = ea_new.groupBy("payment_product_name", "payment_channel").agg(*T.attempt_state_aggs()).join(
+            ppairs.groupBy("payment_product_name", "payment_channel").agg(F.count(F.lit(1)).alias("active_merchants")),
+            ["payment_product_name", "payment_channel"], "left",
+        ).withColumn("active_merchants", F.coalesce(F.col("active_merchants"), F.lit(0)))
         s.write_state("product_state", _merge_sum_state(prev("product_state"), prod_new,
-                                                        ["payment_product_name", "payment_channel"], _SUM_COLS), batch_id)
-        ppairs = ea_new.select("payment_product_name", "payment_channel", "merchant_id").distinct()
-        prev_pp = prev("product_pairs")
-        s.write_state("product_pairs", ppairs if prev_pp is None else prev_pp.unionByName(ppairs).distinct(), batch_id)
-        s.write_state("product_active", s.spark.read.parquet(f"{s.root}/product_pairs/v={batch_id}").groupBy(
-            "payment_product_name", "payment_channel").agg(F.count(F.lit(1)).alias("active_merchants")), batch_id)
-        rows["product_performance"] = prod_new.count()
+                                                        ["payment_product_name", "payment_channel"],
+                                                        _SUM_COLS + ["active_merchants"]), batch_id)
 
         m_new = T.merchant_state(ea_new)
         s.write_state("merchant_state", _merge_sum_state(
             prev("merchant_state"), m_new, ["merchant_id"], _SUM_COLS,
             mins=("first_auth_date",), maxs=("last_auth_date",), anys=tuple(T.MERCHANT_ATTRS)), batch_id)
-        rows["merchant_summary"] = m_new.count()
 
+        # 5. Refresh log, then commit.
+        ea_rows = ea_new.count()
+        rows = {
+            "enriched_authorisations": ea_rows,
+            "enriched_fee_lines": ef_new.count(),
+            "fact_transactions": s.written("ft", batch_id, self.schemas["ft"]).count(),
+            "daily_metrics": day_new.count(),
+            "product_performance": prod_new.count(),
+            "merchant_summary": m_new.count() if ea_rows else 0,
+        }
         finished = dt.datetime.now()
         log = self.spark.createDataFrame(
-            [(t, batch_id, action if rows[t] else ("NO_DATA" if action == "INCREMENTAL" else action), self.trigger,
+            [(t, batch_id, action if rows[t] or action == "FULL" else "NO_DATA", self.trigger,
               int(rows[t]), data_ts, started, finished) for t in TIER_TABLES],
             LOG_SCHEMA,
         )
