@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
 from paysight.operators import changes, classify, documents, evaluation, governance, quality, relational, search, text
-from paysight.plans import analyses, generate, marts, metrics, staging, tiers
+from paysight.plans import analyses, corpus, generate, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
 from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, schema_columns, table_path
@@ -801,3 +801,56 @@ def theme_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate.price_fees(_t(spark, tables_dir, "authorisations"))
+
+
+def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float = 1.0, seed: int = 201,
+                             out: str | None = None, defects: generate.Defects = generate.Defects()) -> DataFrame:
+    """Generate stand-in attempts, fee lines and terminal telemetry into a new tables folder.
+
+    The row counts follow the delivered attempts times ``scale``; merchants
+    and products are copied so the folder is a complete input for every job.
+    Returns, per generated table, its rows and the planted signals measured
+    back from what was written.
+    """
+    out = out or run_folder(spark, "generate_payments_tables")
+    merchants = _t(spark, tables_dir, "merchants")
+    products = _t(spark, tables_dir, "payment_products")
+    delivered = _t(spark, tables_dir, "authorisations").select("auth_id").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+    n_attempts = max(1, int(round(delivered * scale)))
+    ranked = generate.ranked_merchants(merchants).persist()
+    n_merchants = ranked.count()
+    if n_merchants == 0:
+        raise ValueError("no merchants to generate attempts for")
+    merchants.write.mode("overwrite").parquet(table_path(out, "merchants"))
+    products.write.mode("overwrite").parquet(table_path(out, "payment_products"))
+    base = generate.attempts(spark, ranked, n_merchants, n_attempts, seed, defects)
+    generate.with_copies(base, seed, defects).write.mode("overwrite").parquet(table_path(out, "authorisations"))
+    # Fee lines are priced from the written attempts, one row per auth_id.
+    written = _t(spark, out, "authorisations").dropDuplicates(["auth_id"])
+    generate.fee_lines(written, defects, seed).write.mode("overwrite").parquet(table_path(out, "fee_lines"))
+    n_reports = max(1, n_attempts // 13)
+    generate.terminal_reports(spark, ranked, n_merchants, n_reports, seed, defects).write.mode("overwrite").parquet(
+        table_path(out, "terminal_reports"))
+    ranked.unpersist()
+    return generate.generated_summary(spark, out)
+
+
+def generate_text_corpus(spark: SparkSession, tables_dir: str, scale: float = 1.0, seed: int = 43,
+                         out: str | None = None) -> DataFrame:
+    """Generate the feedback and support case corpora into a new tables folder.
+
+    Per-theme quotas are the standard corpus quotas times ``scale``. The two
+    corpora are written as ``merchant_feedback`` and ``support_cases``; the
+    result is the yield report of what was written against the quotas.
+    """
+    out = out or run_folder(spark, "generate_text_corpus")
+    quotas = {("FEEDBACK", t): max(1, int(round(n * scale))) for t, n in FEEDBACK_QUOTAS.items()}
+    quotas.update({("CASES", t): max(1, int(round(n * scale))) for t, n in CASE_QUOTAS.items()})
+    fb, cs, targets = corpus.corpora(spark, _t(spark, tables_dir, "merchants"), quotas, seed=seed)
+    fb.write.mode("overwrite").parquet(table_path(out, "merchant_feedback"))
+    cs.write.mode("overwrite").parquet(table_path(out, "support_cases"))
+    written_fb = _t(spark, out, "merchant_feedback").select(
+        F.lit("FEEDBACK").alias("corpus"), F.col("feedback_theme").alias("theme"), F.col("feedback_text").alias("text"))
+    written_cs = _t(spark, out, "support_cases").select(
+        F.lit("CASES").alias("corpus"), F.col("case_theme").alias("theme"), F.col("case_text").alias("text"))
+    return text.yield_report(written_fb.unionByName(written_cs), targets)

@@ -74,12 +74,12 @@ def quota_per_group(df: DataFrame, by: str, order: Sequence, quotas: dict[str, i
     )
 
 
-def sequence_ids(df: DataFrame, order: Sequence[Column], prefix: str, width: int, out: str) -> DataFrame:
-    """Gap-free ordered ids such as ``CS-000001``, numbered 1..rows in ``order``.
+def positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Gap-free row positions 1..rows in ``order`` as a BIGINT column ``out``.
 
     A global sort range-partitions the rows; each partition numbers its rows
     locally and adds the row count of all earlier partitions, so no single
-    task sees the whole table. Numbers wider than ``width`` are not cut.
+    task sees the whole table.
     """
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     local = sorted_df.withColumn(
@@ -90,8 +90,18 @@ def sequence_ids(df: DataFrame, order: Sequence[Column], prefix: str, width: int
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_part", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_part").withColumn("_seq", F.col("_local") + F.col("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_part", "_local", "_offset")
+
+
+def sequence_ids(df: DataFrame, order: Sequence[Column], prefix: str, width: int, out: str) -> DataFrame:
+    """Gap-free ordered ids such as ``CS-000001``, numbered 1..rows in ``order``.
+
+    Numbers wider than ``width`` are not cut.
+    """
+    numbered = positions(df, order, "_seq")
     padded = F.when(F.length(F.col("_seq").cast("string")) >= width, F.col("_seq").cast("string")).otherwise(
         F.lpad(F.col("_seq").cast("string"), width, "0")
     )
-    return numbered.withColumn(out, F.concat(F.lit(prefix), padded)).drop("_part", "_local", "_offset", "_seq")
+    return numbered.withColumn(out, F.concat(F.lit(prefix), padded)).drop("_seq")

@@ -1,18 +1,32 @@
-"""Fee derivation under the acquirer's fee schedule.
+"""Stand-in payments tables and fee derivation under the acquirer's fee schedule.
 
-Each approved attempt with a known amount becomes three or four fee lines in
-one pass: an array of candidate lines is built per attempt and inlined, and
-the gateway line is kept only for online products. Every draw (card funding,
-basis points, gateway fee) is a repeatable hash of the auth_id, so results do
-not depend on partitioning.
+Fee pricing: each approved attempt with a known amount becomes three or four
+fee lines in one pass: an array of candidate lines is built per attempt and
+inlined, and the gateway line is kept only for online products. Every draw
+(card funding, basis points, gateway fee) is a repeatable hash of the auth_id,
+so results do not depend on partitioning.
+
+Table generation: attempts, fee lines and terminal telemetry are drawn from a
+merchant and product base at any row count. Rows come from ``spark.range``
+and every random draw is a hash of the row number and a salt, so a run is
+repeatable and each task makes its own rows; nothing is built on the driver.
+Merchants are picked with a power-law skew toward the first merchants in
+Enterprise-first order, one month carries a planted approval dip driven by
+issuer-side declines, and defects are planted on purpose: re-delivered copies,
+NULL amounts, NULL fee types and amounts, and truncated telemetry payloads.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
+from paysight.operators import quality, relational
 
 GATEWAY_PRODUCTS = (5, 6, 7, 8, 10)
 DEBIT_SHARE = 0.6
@@ -31,6 +45,11 @@ def price_fees(auths: DataFrame) -> DataFrame:
         .select("auth_id", "merchant_id", "auth_amount", "payment_product_id")
         .dropDuplicates(["auth_id"])
     )
+    return _fee_lines(a)
+
+
+def _fee_lines(a: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fee lines for attempts already filtered to approved with an amount, one row per auth_id."""
     debit = X.hash_uniform("auth_id", "funding") < F.lit(DEBIT_SHARE)
     interchange_bps = F.when(debit, F.lit(20)).otherwise(F.lit(30))
     scheme_bps = F.lit(2) + X.hash_bucket("auth_id", "scheme", 4)
@@ -50,7 +69,7 @@ def price_fees(auths: DataFrame) -> DataFrame:
         bps_line("Acquirer Margin", X.ACQUIRER_REVENUE, margin_bps),
     )
     with_gateway = F.when(F.col("payment_product_id").isin(*GATEWAY_PRODUCTS), F.concat(lines, F.array(gateway))).otherwise(lines)
-    out = a.select("auth_id", "merchant_id", "auth_amount", F.inline(with_gateway))
+    out = a.select("auth_id", "merchant_id", "auth_amount", *keep, F.inline(with_gateway))
     return out.select(
         _uuid_from(F.concat(F.col("auth_id"), F.lit(":"), F.col("fee_type"))).alias("fee_line_id"),
         "auth_id",
@@ -60,4 +79,301 @@ def price_fees(auths: DataFrame) -> DataFrame:
         "fee_basis_points",
         "fee_amount_eur",
         F.col("auth_amount").alias("calculated_on_amount"),
+        *keep,
+    )
+
+
+# ---------------------------------------------------------------------------
+# Stand-in table generation
+# ---------------------------------------------------------------------------
+
+# Attempt months of 2025 with their share of attempts in thousandths
+# (June 220, July 240, August 240, September 300: September is the peak).
+SEASON = ((dt.date(2025, 6, 1), 30, 220), (dt.date(2025, 7, 1), 31, 240),
+          (dt.date(2025, 8, 1), 31, 240), (dt.date(2025, 9, 1), 30, 300))
+DIP_MONTH = 8
+
+# Outcome thresholds in thousandths: approved below the first, declined below
+# the second, referred above. The dip month approves about 88%, others 94%.
+DIP_OUTCOME = (880, 985)
+NORMAL_OUTCOME = (940, 990)
+
+# Decline reasons with cumulative thresholds in thousandths. In the dip month
+# issuer-side reasons dominate.
+DIP_DECLINES = (("Issuer Unavailable", 380), ("Do Not Honour", 680), ("Insufficient Funds", 790),
+                ("Suspected Fraud", 870), ("Expired Card", 940), ("Invalid CVV", 1000))
+NORMAL_DECLINES = (("Insufficient Funds", 420), ("Do Not Honour", 620), ("Suspected Fraud", 760),
+                   ("Expired Card", 870), ("Invalid CVV", 950), ("Issuer Unavailable", 1000))
+
+# Product choice by merchant category, cumulative thresholds in thousandths:
+# service, fitness and general retail lean online, fuel leans card present.
+ONLINE_LEANING_MCCS = ("8999", "7997", "5999")
+ONLINE_LEANING_PRODUCTS = ((5, 300), (6, 520), (7, 700), (8, 820), (10, 920), (3, 1000))
+FUEL_MCC = "5541"
+FUEL_PRODUCTS = ((9, 700), (1, 1000))
+DEFAULT_PRODUCTS = ((1, 380), (2, 660), (3, 850), (4, 950), (5, 1000))
+
+# Entry mode per product id; products not listed are e-commerce.
+ENTRY_MODES = {1: "Chip & PIN", 2: "Contactless", 3: "Contactless", 4: "Tap to Phone", 8: "MOTO", 9: "Chip & PIN"}
+ONLINE_PRODUCTS = (5, 6, 7, 10)
+
+# Card schemes with cumulative thresholds in thousandths.
+SCHEMES = (("Visa", 480), ("Mastercard", 850), ("Amex", 930), ("Domestic", 1000))
+
+# Ticket size per merchant category: (base euros, spread in cents).
+TICKETS = {"5812": (15, 7500), "5814": (5, 2000), "5411": (10, 11000), "7230": (20, 6000), "8999": (50, 45000),
+           "5999": (15, 18500), "5813": (8, 5200), "5541": (30, 7000), "5912": (5, 5500)}
+DEFAULT_TICKET = (20, 7000)
+
+# Chargeback chance per ten thousand approvals: online and elevated-risk
+# merchants carry more; the reason cycles over four kinds.
+RISKY_TIERS = ("Elevated", "High")
+CHARGEBACK_REASONS = ("Fraud", "Product Not Received", "Duplicate Processing", "Unrecognised Transaction")
+
+# Terminal telemetry value sets.
+DEVICE_MODELS = ("Orbit Mini", "Vela T2", "Kestrel Duo")
+FIRMWARE_VERSIONS = ("4.2.1", "4.3.0", "4.3.1", "5.0.0")
+CONNECTIVITY = ("ethernet", "wifi", "cellular")
+FAULT_EVENTS = ("card_read_failed", "reboot", "signature_timeout", "printer_jam", "network_drop")
+FAULT_SEVERITIES = ("warning", "error", "warning")
+
+# Merchant bases up to this many rows are broadcast to the attempt draws;
+# larger ones are joined by shuffle, where adaptive execution splits the hot
+# first ranks that the power-law pick produces.
+BROADCAST_MERCHANT_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Defects:
+    """Defects planted on purpose so the quality jobs have something to find."""
+
+    copy_per_million: int = 5000            # attempts delivered twice
+    null_amount_per_million: int = 20       # attempts with a NULL amount
+    null_fee_types: int = 152               # Scheme Fee lines with a NULL type, exactly
+    null_fee_amounts: int = 215             # Acquirer Margin lines with a NULL amount, exactly
+    truncated_report_per_million: int = 2000  # telemetry payloads cut short
+
+
+def _draw(row: Column, seed: int, salt: str, n: int) -> Column:
+    """A repeatable integer in [0, n) from a row number, a seed and a salt."""
+    return F.pmod(F.xxhash64(F.lit(f"{seed}:{salt}"), row), F.lit(n))
+
+
+def _unit(row: Column, seed: int, salt: str) -> Column:
+    """A repeatable draw in [0, 1)."""
+    return _draw(row, seed, salt, 1 << 30).cast("double") / F.lit(float(1 << 30))
+
+
+def _pick(draw: Column, table: Sequence[tuple[object, int]]) -> Column:
+    """The first value whose cumulative threshold exceeds the draw."""
+    out = None
+    for value, upper in table:
+        out = (F.when(draw < upper, F.lit(value)) if out is None else out.when(draw < upper, F.lit(value)))
+    return out
+
+
+def _cycle(draw: Column, values: Sequence[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(draw, F.lit(len(values))) + 1).cast("int"))
+
+
+def ranked_merchants(merchants: DataFrame) -> DataFrame:
+    """Merchants numbered 1..n, Enterprise first, then by merchant_id."""
+    base = merchants.select("merchant_id", "mcc", "risk_tier", "merchant_segment")
+    order = [F.when(F.col("merchant_segment") == "Enterprise", 0).otherwise(1), F.col("merchant_id")]
+    return relational.positions(base, order, "merchant_rank").drop("merchant_segment")
+
+
+def _attach_merchants(rows: DataFrame, ranked: DataFrame, n_merchants: int) -> DataFrame:
+    side = F.broadcast(ranked) if n_merchants <= BROADCAST_MERCHANT_ROWS else ranked
+    return rows.join(side, "merchant_rank")
+
+
+def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int = 201,
+             defects: Defects = Defects(), partitions: int | None = None) -> DataFrame:
+    """``n_rows`` distinct attempts plus re-delivered copies, in the authorisations layout."""
+    rid = F.col("id")
+    g = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
+    u = _unit(rid, seed, "merchant")
+    rank = F.least(F.lit(n_merchants), F.floor(F.pow(u, 3) * F.lit(n_merchants)) + 1).cast("bigint")
+    month_draw = _draw(rid, seed, "month", 1000)
+    season = [(i, upper) for i, upper in zip(range(len(SEASON)), _cumulative([w for _, _, w in SEASON]))]
+    month_ix = _pick(month_draw, season)
+    starts = F.array(*[F.lit(m) for m, _, _ in SEASON])
+    lengths = F.array(*[F.lit(d) for _, d, _ in SEASON])
+    g = g.select(
+        rid,
+        rank.alias("merchant_rank"),
+        F.element_at(starts, month_ix + 1).alias("_month_start"),
+        F.element_at(lengths, month_ix + 1).alias("_days"),
     )
+    day = F.pmod(_draw(rid, seed, "day", 100000), F.col("_days"))
+    second = _draw(rid, seed, "second", 86400)
+    ts = F.date_add(F.col("_month_start"), day.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), second.cast("decimal(18,6)"))
+    g = _attach_merchants(g, ranked, n_merchants).withColumn("auth_timestamp", ts)
+
+    dip = F.month("_month_start") == F.lit(DIP_MONTH)
+    r = _draw(rid, seed, "result", 1000)
+    result = F.when(dip, _pick(r, ((X.APPROVED, DIP_OUTCOME[0]), (X.DECLINED, DIP_OUTCOME[1]), (X.REFERRED, 1000)))) \
+        .otherwise(_pick(r, ((X.APPROVED, NORMAL_OUTCOME[0]), (X.DECLINED, NORMAL_OUTCOME[1]), (X.REFERRED, 1000))))
+    rp = _draw(rid, seed, "product", 1000)
+    product = (F.when(F.col("mcc").isin(*ONLINE_LEANING_MCCS), _pick(rp, ONLINE_LEANING_PRODUCTS))
+               .when(F.col("mcc") == FUEL_MCC, _pick(rp, FUEL_PRODUCTS))
+               .otherwise(_pick(rp, DEFAULT_PRODUCTS))).cast("int")
+    g = g.withColumn("auth_result", result).withColumn("payment_product_id", product)
+
+    ra = _draw(rid, seed, "amount", 10000)
+    ticket = None
+    for mcc, (base, spread) in TICKETS.items():
+        expr = F.lit(base) + F.pmod(ra, F.lit(spread)) / F.lit(100.0)
+        ticket = F.when(F.col("mcc") == mcc, expr) if ticket is None else ticket.when(F.col("mcc") == mcc, expr)
+    ticket = ticket.otherwise(F.lit(DEFAULT_TICKET[0]) + F.pmod(ra, F.lit(DEFAULT_TICKET[1])) / F.lit(100.0))
+    amount = F.when(_draw(rid, seed, "null-amount", 1_000_000) < defects.null_amount_per_million,
+                    F.lit(None)).otherwise(F.round(ticket, 2)).cast("decimal(18,2)")
+    entry = None
+    for pid, mode in ENTRY_MODES.items():
+        c = F.col("payment_product_id") == pid
+        entry = F.when(c, F.lit(mode)) if entry is None else entry.when(c, F.lit(mode))
+    entry = entry.otherwise(F.lit("E-commerce"))
+    rd = _draw(rid, seed, "decline", 1000)
+    decline = (F.when(F.col("auth_result") == X.APPROVED, F.lit(None).cast("string"))
+               .when(dip, _pick(rd, DIP_DECLINES)).otherwise(_pick(rd, NORMAL_DECLINES)))
+    rc = _draw(rid, seed, "chargeback", 10000)
+    online = F.col("payment_product_id").isin(*ONLINE_PRODUCTS)
+    risky = F.col("risk_tier").isin(*RISKY_TIERS)
+    cb_limit = F.when(online & risky, 180).when(online, 70).when(risky, 55).otherwise(18)
+    chargeback = (F.col("auth_result") == X.APPROVED) & (rc < cb_limit)
+    lag = (F.lit(5) + _draw(rid, seed, "load-lag", 115_000_000) / F.lit(1_000_000.0)).cast("decimal(18,6)")
+    out = g.select(
+        "id",
+        _uuid_from(F.concat(F.lit(f"auth:{seed}:"), rid.cast("string"))).alias("auth_id"),
+        "merchant_id",
+        "auth_timestamp",
+        amount.alias("auth_amount"),
+        F.lit("EUR").alias("currency_code"),
+        entry.alias("entry_mode"),
+        "auth_result",
+        decline.alias("decline_reason"),
+        (F.lit(100000) + _draw(rid, seed, "bin", 900000)).cast("string").alias("card_bin"),
+        _pick(_draw(rid, seed, "scheme", 1000), SCHEMES).alias("card_scheme"),
+        "payment_product_id",
+        chargeback.alias("chargeback_flag"),
+        F.when(chargeback, _cycle(rc, CHARGEBACK_REASONS)).alias("chargeback_reason"),
+        (F.col("auth_timestamp") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), lag)).alias("loaded_at"),
+    )
+    return out
+
+
+def _cumulative(weights: Sequence[int]) -> list[int]:
+    total, out = 0, []
+    for w in weights:
+        total += w
+        out.append(total)
+    return out
+
+
+def with_copies(attempts_df: DataFrame, seed: int, defects: Defects) -> DataFrame:
+    """Deliver a share of attempts twice, as exact copies of one row."""
+    copies = attempts_df.filter(_draw(F.col("id"), seed, "copy", 1_000_000) < defects.copy_per_million)
+    return attempts_df.unionByName(copies).drop("id")
+
+
+def fee_lines(attempts_df: DataFrame, defects: Defects = Defects(), seed: int = 201) -> DataFrame:
+    """Priced fee lines of distinct attempts, with exact counts of planted NULLs."""
+    a = attempts_df.filter((F.col("auth_result") == F.lit(X.APPROVED)) & F.col("auth_amount").isNotNull()).select(
+        "auth_id", "merchant_id", "auth_amount", "payment_product_id", F.col("loaded_at").alias("_auth_loaded"))
+    lines = _fee_lines(a, keep=["_auth_loaded"])
+    lag = (F.lit(1) + F.pmod(F.xxhash64(F.lit(f"{seed}:fee-lag"), F.col("fee_line_id")), F.lit(30_000_000))
+           / F.lit(1_000_000.0)).cast("decimal(18,6)")
+    lines = lines.withColumn("loaded_at", F.col("_auth_loaded") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), lag)).drop("_auth_loaded")
+    lines = quality.inject_nulls(lines, "fee_type", F.col("fee_type") == "Scheme Fee",
+                                 defects.null_fee_types, "fee_line_id", f"fee-type-{seed}")
+    return quality.inject_nulls(lines, "fee_amount_eur", F.col("fee_type") == "Acquirer Margin",
+                                defects.null_fee_amounts, "fee_line_id", f"fee-amount-{seed}")
+
+
+def terminal_reports(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int = 31,
+                     defects: Defects = Defects(), partitions: int | None = None) -> DataFrame:
+    """Landed telemetry reports: one JSON payload per report, some cut short."""
+    rid = F.col("id")
+    g = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
+    g = g.select(rid, (F.lit(1) + _draw(rid, seed, "merchant", n_merchants)).alias("merchant_rank"))
+    g = _attach_merchants(g, ranked, n_merchants)
+    r1, r2 = _draw(rid, seed, "r1", 1_000_000), _draw(rid, seed, "r2", 1_000_000)
+    first_day = SEASON[0][0]
+    span = sum(d for _, d, _ in SEASON)
+    reported = F.date_add(F.lit(first_day), _draw(rid, seed, "day", span).cast("int")).cast("timestamp_ntz") \
+        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _draw(rid, seed, "second", 86400).cast("decimal(18,6)"))
+    g = g.withColumn("_reported", reported)
+    n_events = _pick(_draw(rid, seed, "events", 1000), ((0, 10), (1, 27), (2, 877), (3, 960), (4, 1000)))
+    heartbeat = F.struct(F.lit("heartbeat").alias("type"), F.lit("info").alias("severity"),
+                         (F.lit(30) + F.pmod(r1, F.lit(400))).cast("int").alias("latency_ms"))
+
+    def fault(k: int) -> Column:
+        d = _draw(rid, seed, f"fault-{k}", 1_000_000)
+        return F.struct(_cycle(d, FAULT_EVENTS).alias("type"), _cycle(F.floor(d / 7), FAULT_SEVERITIES).alias("severity"),
+                        (F.lit(100) + F.pmod(d, F.lit(2000))).cast("int").alias("latency_ms"))
+
+    events = F.slice(F.array(heartbeat, fault(1), fault(2), fault(3)), 1, F.greatest(n_events, F.lit(1)))
+    events = F.when(n_events == 0, F.array().cast("array<struct<type:string,severity:string,latency_ms:int>>")) \
+        .otherwise(events)
+    conn = _cycle(r1, CONNECTIVITY)
+    doc = F.struct(
+        F.concat(F.lit("TRM"), F.lpad((F.lit(1000) + F.pmod(rid, F.lit(9000))).cast("string"), 6, "0")).alias("terminal_id"),
+        F.col("merchant_id"),
+        F.date_format("_reported", "yyyy-MM-dd'T'HH:mm:ss").alias("reported_at"),
+        F.struct(
+            _cycle(r1, DEVICE_MODELS).alias("model"),
+            _cycle(r2, FIRMWARE_VERSIONS).alias("firmware_version"),
+            conn.alias("connectivity"),
+            F.when(conn != "cellular", (F.lit(20) + F.pmod(r2, F.lit(80))).cast("int")).alias("battery_percent"),
+        ).alias("device"),
+        events.alias("events"),
+    )
+    payload = F.to_json(doc)
+    truncated = _draw(rid, seed, "truncate", 1_000_000) < defects.truncated_report_per_million
+    payload = F.when(truncated, F.substring(payload, 1, 150)).otherwise(payload)
+    received = F.col("_reported") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (F.lit(1) + _draw(rid, seed, "received", 300_000_000) / F.lit(1_000_000.0))
+        .cast("decimal(18,6)"))
+    file_no = F.lpad((F.lit(1) + F.pmod(rid, F.lit(24))).cast("string"), 2, "0")
+    return g.select(
+        (rid + 1).alias("report_id"),
+        F.concat(F.lit("landing/terminal_events/"), F.date_format("_reported", "yyyy/MM/dd"),
+                 F.lit("/part-000-"), file_no, F.lit(".json")).alias("file_name"),
+        received.alias("received_at"),
+        payload.alias("payload"),
+    )
+
+
+def generated_summary(spark, tables_dir: str) -> DataFrame:
+    """Rows and planted signals of a generated tables folder, one row per measure."""
+    from paysight.sources.tables import read_table
+
+    a = read_table(spark, tables_dir, "authorisations")
+    dip = F.month("auth_timestamp") == F.lit(DIP_MONTH)
+    approved = X.is_approved()
+    am = a.agg(
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.count_distinct("auth_id").cast("double").alias("distinct_auth_ids"),
+        F.count_if(F.col("auth_amount").isNull()).cast("double").alias("null_amounts"),
+        X.pct(X.count_where(dip & approved), X.count_where(dip)).alias("dip_month_approval_pct"),
+        X.pct(X.count_where(~dip & approved), X.count_where(~dip)).alias("other_months_approval_pct"),
+    )
+    f = read_table(spark, tables_dir, "fee_lines").agg(
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.count_if(F.col("fee_type").isNull()).cast("double").alias("null_fee_types"),
+        F.count_if(F.col("fee_amount_eur").isNull()).cast("double").alias("null_fee_amounts"),
+    )
+    t = read_table(spark, tables_dir, "terminal_reports").agg(
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.count_if(F.try_parse_json("payload").isNull()).cast("double").alias("unparseable_payloads"),
+    )
+
+    def melt(df: DataFrame, table: str) -> DataFrame:
+        cols = [c for c in df.columns]
+        return df.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in cols])))
+
+    return melt(am, "authorisations").unionByName(melt(f, "fee_lines")).unionByName(melt(t, "terminal_reports"))
