@@ -823,11 +823,13 @@ def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float
         raise ValueError("no merchants to generate attempts for")
     merchants.write.mode("overwrite").parquet(table_path(out, "merchants"))
     products.write.mode("overwrite").parquet(table_path(out, "payment_products"))
-    base = generate.attempts(spark, ranked, n_merchants, n_attempts, seed, defects)
-    generate.with_copies(base, seed, defects).write.mode("overwrite").parquet(table_path(out, "authorisations"))
-    # Fee lines are priced from the written attempts, one row per auth_id.
-    written = _t(spark, out, "authorisations").dropDuplicates(["auth_id"])
-    generate.fee_lines(written, defects, seed).write.mode("overwrite").parquet(table_path(out, "fee_lines"))
+    attempts_path = table_path(out, "authorisations")
+    generate.attempts(spark, ranked, n_merchants, n_attempts, seed, defects).write.mode("overwrite").parquet(attempts_path)
+    # Fee lines are priced from the unique attempts just written; re-delivered
+    # copies are appended after, so no step needs to de-duplicate.
+    unique = _t(spark, out, "authorisations")
+    generate.fee_lines(unique, defects, seed).write.mode("overwrite").parquet(table_path(out, "fee_lines"))
+    generate.copies_of(unique, seed, defects).write.mode("append").parquet(attempts_path)
     n_reports = max(1, n_attempts // 13)
     generate.terminal_reports(spark, ranked, n_merchants, n_reports, seed, defects).write.mode("overwrite").parquet(
         table_path(out, "terminal_reports"))

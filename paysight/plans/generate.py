@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
-from paysight.operators import quality, relational
+from paysight.operators import relational
 
 GATEWAY_PRODUCTS = (5, 6, 7, 8, 10)
 DEBIT_SHARE = 0.6
@@ -245,7 +245,6 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
     chargeback = (F.col("auth_result") == X.APPROVED) & (rc < cb_limit)
     lag = (F.lit(5) + _draw(rid, seed, "load-lag", 115_000_000) / F.lit(1_000_000.0)).cast("decimal(18,6)")
     out = g.select(
-        "id",
         _uuid_from(F.concat(F.lit(f"auth:{seed}:"), rid.cast("string"))).alias("auth_id"),
         "merchant_id",
         "auth_timestamp",
@@ -272,25 +271,48 @@ def _cumulative(weights: Sequence[int]) -> list[int]:
     return out
 
 
-def with_copies(attempts_df: DataFrame, seed: int, defects: Defects) -> DataFrame:
-    """Deliver a share of attempts twice, as exact copies of one row."""
-    copies = attempts_df.filter(_draw(F.col("id"), seed, "copy", 1_000_000) < defects.copy_per_million)
-    return attempts_df.unionByName(copies).drop("id")
+def copies_of(unique_attempts: DataFrame, seed: int, defects: Defects) -> DataFrame:
+    """The share of attempts delivered a second time, as exact copies of their rows."""
+    return unique_attempts.filter(
+        F.pmod(F.xxhash64(F.lit(f"{seed}:copy"), F.col("auth_id")), F.lit(1_000_000)) < defects.copy_per_million)
 
 
-def fee_lines(attempts_df: DataFrame, defects: Defects = Defects(), seed: int = 201) -> DataFrame:
-    """Priced fee lines of distinct attempts, with exact counts of planted NULLs."""
-    a = attempts_df.filter((F.col("auth_result") == F.lit(X.APPROVED)) & F.col("auth_amount").isNotNull()).select(
+def _exactly(priced: DataFrame, n: int, salt: str) -> DataFrame:
+    """Exactly ``min(n, rows)`` auth_ids of priced attempts, as a small side for a join."""
+    chosen = relational.first_n_by_hash(priced.select("auth_id"), "auth_id", salt, n).select(
+        F.col("auth_id").alias(f"_{salt}"))
+    # The side holds at most n rows, so it is broadcast only while n is small.
+    return F.broadcast(chosen) if n <= BROADCAST_MERCHANT_ROWS else chosen
+
+
+def fee_lines(unique_attempts: DataFrame, defects: Defects = Defects(), seed: int = 201) -> DataFrame:
+    """Priced fee lines of attempts with one row per auth_id, with exact counts of planted NULLs.
+
+    Every priced attempt has one Scheme Fee and one Acquirer Margin line, so
+    planting n NULLs in those lines is choosing n priced attempts; the choice
+    is made on the narrow auth_id column and joined back.
+    """
+    priced = unique_attempts.filter((F.col("auth_result") == F.lit(X.APPROVED)) & F.col("auth_amount").isNotNull()).select(
         "auth_id", "merchant_id", "auth_amount", "payment_product_id", F.col("loaded_at").alias("_auth_loaded"))
-    lines = _fee_lines(a, keep=["_auth_loaded"])
+    no_type = _exactly(priced, defects.null_fee_types, f"fee_type_{seed}")
+    no_amount = _exactly(priced, defects.null_fee_amounts, f"fee_amount_{seed}")
+    marked = (priced.join(no_type, F.col("auth_id") == F.col(f"_fee_type_{seed}"), "left")
+              .join(no_amount, F.col("auth_id") == F.col(f"_fee_amount_{seed}"), "left")
+              .withColumn("_no_type", F.col(f"_fee_type_{seed}").isNotNull())
+              .withColumn("_no_amount", F.col(f"_fee_amount_{seed}").isNotNull()))
+    lines = _fee_lines(marked, keep=["_auth_loaded", "_no_type", "_no_amount"])
     lag = (F.lit(1) + F.pmod(F.xxhash64(F.lit(f"{seed}:fee-lag"), F.col("fee_line_id")), F.lit(30_000_000))
            / F.lit(1_000_000.0)).cast("decimal(18,6)")
-    lines = lines.withColumn("loaded_at", F.col("_auth_loaded") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), lag)).drop("_auth_loaded")
-    lines = quality.inject_nulls(lines, "fee_type", F.col("fee_type") == "Scheme Fee",
-                                 defects.null_fee_types, "fee_line_id", f"fee-type-{seed}")
-    return quality.inject_nulls(lines, "fee_amount_eur", F.col("fee_type") == "Acquirer Margin",
-                                defects.null_fee_amounts, "fee_line_id", f"fee-amount-{seed}")
+    return lines.select(
+        "fee_line_id", "auth_id", "merchant_id",
+        F.when(F.col("_no_type") & (F.col("fee_type") == "Scheme Fee"), F.lit(None).cast("string"))
+        .otherwise(F.col("fee_type")).alias("fee_type"),
+        "fee_category",
+        F.when(F.col("_no_amount") & (F.col("fee_type") == "Acquirer Margin"), F.lit(None).cast("decimal(18,4)"))
+        .otherwise(F.col("fee_amount_eur")).alias("fee_amount_eur"),
+        "fee_basis_points", "calculated_on_amount",
+        (F.col("_auth_loaded") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), lag)).alias("loaded_at"),
+    )
 
 
 def terminal_reports(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int = 31,
