@@ -74,6 +74,15 @@ def decline_mix_shift(spark: SparkSession, tables_dir: str, month: str = "2025-0
     return analyses.decline_mix_shift(_t(spark, tables_dir, "authorisations"), month)
 
 
+def fee_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyses.fee_line_audit(_t(spark, tables_dir, "fee_lines"))
+
+
+def daily_approval_anomalies(spark: SparkSession, tables_dir: str, window_days: int = 28,
+                             threshold: float = 3.0) -> DataFrame:
+    return analyses.daily_approval_anomalies(_t(spark, tables_dir, "authorisations"), window_days, threshold)
+
+
 def weekly_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.weekly_drift(_t(spark, tables_dir, "authorisations"), _t(spark, tables_dir, "fee_lines"))
 

@@ -317,3 +317,58 @@ def merchant_mix(merchants: DataFrame, dimensions: tuple[str, ...] = ("merchant_
         .agg(F.count(F.lit(1)).alias("merchants"))
     )
     return share_of_total(counts, "merchants", "share_pct", by=["dimension"])
+
+
+def fee_line_audit(fees: DataFrame) -> DataFrame:
+    """Fee lines per type and category re-checked against their basis points.
+
+    A line priced in basis points should carry ``round(amount * bps / 10000, 4)``
+    (half up). The check is done in exact decimal arithmetic; flat-priced lines
+    and lines missing an input are counted but not rated.
+    """
+    rated = (F.col("fee_basis_points").isNotNull() & F.col("calculated_on_amount").isNotNull()
+             & F.col("fee_amount_eur").isNotNull())
+    expected = F.round(F.col("calculated_on_amount").cast("decimal(20,2)") * F.col("fee_basis_points").cast("decimal(10,0)")
+                       / F.lit(10000).cast("decimal(10,0)"), 4)
+    diff = F.abs(F.col("fee_amount_eur") - expected)
+    mismatch = rated & (diff != 0)
+    return (
+        fees.groupBy("fee_type", "fee_category")
+        .agg(
+            F.count(F.lit(1)).alias("fee_lines"),
+            X.count_where(rated).alias("rated_lines"),
+            X.count_where(mismatch).alias("mismatched_lines"),
+            X.count_where(F.col("fee_amount_eur").isNull()).alias("null_fee_amounts"),
+            F.coalesce(F.sum(F.when(mismatch, diff)), F.lit(0)).cast("decimal(28,4)").alias("abs_difference_eur"),
+        )
+        .orderBy(F.col("mismatched_lines").desc(), F.col("fee_type").asc_nulls_last(), F.col("fee_category").asc_nulls_last())
+    )
+
+
+def daily_approval_anomalies(auths: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Each day's approval rate against the mean and spread of the preceding days.
+
+    A day is an anomaly when its rate lies more than ``threshold`` standard
+    deviations below the mean of the daily rates in the ``window_days`` calendar
+    days before it. The window runs over the per-day aggregate, one row per
+    day, so its single ordered partition stays small however large the
+    attempts table grows.
+    """
+    a = attempts_once(auths, ["auth_timestamp", "auth_result"])
+    days = a.groupBy(F.to_date("auth_timestamp").alias("auth_date")).agg(
+        F.count(F.lit(1)).alias("auth_attempts"),
+        X.count_where(X.is_approved()).alias("approved_count"),
+    ).withColumn("approval_rate_pct", X.pct("approved_count", "auth_attempts")).withColumn(
+        "_day", F.datediff(F.col("auth_date"), F.lit("1970-01-01").cast("date")))
+    before = Window.orderBy("_day").rangeBetween(-window_days, -1)
+    scored = (
+        days.withColumn("trailing_mean_pct", F.avg("approval_rate_pct").over(before))
+        .withColumn("trailing_stddev_pct", F.stddev_samp("approval_rate_pct").over(before))
+        .withColumn("z_score", F.try_divide(F.col("approval_rate_pct") - F.col("trailing_mean_pct"),
+                                            F.when(F.col("trailing_stddev_pct") > 0, F.col("trailing_stddev_pct"))))
+    )
+    return scored.select(
+        "auth_date", "auth_attempts", "approved_count", "approval_rate_pct", "trailing_mean_pct",
+        "trailing_stddev_pct", "z_score",
+        F.coalesce(F.col("z_score") < F.lit(-threshold), F.lit(False)).alias("is_anomaly"),
+    ).orderBy("auth_date")

@@ -416,3 +416,47 @@ SELECT coalesce(a.auth_month, f.auth_month) AS auth_month, coalesce(a.acquiring_
 FROM a FULL JOIN f ON a.auth_month IS NOT DISTINCT FROM f.auth_month
                   AND a.acquiring_region IS NOT DISTINCT FROM f.acquiring_region
 """
+
+# Integer arithmetic in units of 0.0001 euro, so the half-up rounding is exact.
+FEE_LINE_AUDIT = """
+WITH f AS (
+  SELECT fee_type, fee_category, fee_amount_eur,
+         fee_basis_points IS NOT NULL AND calculated_on_amount IS NOT NULL AND fee_amount_eur IS NOT NULL AS rated,
+         CAST(round(calculated_on_amount * 100) AS BIGINT) * fee_basis_points AS x,
+         CAST(round(fee_amount_eur * 10000) AS BIGINT) AS recorded
+  FROM fee_lines
+), e AS (
+  SELECT *, CASE WHEN x >= 0 THEN (x + 50) // 100 ELSE -((-x + 50) // 100) END AS expected FROM f
+)
+SELECT fee_type, fee_category,
+       count(*) AS fee_lines,
+       count_if(rated) AS rated_lines,
+       count_if(rated AND recorded <> expected) AS mismatched_lines,
+       count_if(fee_amount_eur IS NULL) AS null_fee_amounts,
+       coalesce(sum(CASE WHEN rated AND recorded <> expected THEN abs(recorded - expected) END), 0) / 10000.0
+         AS abs_difference_eur
+FROM e
+GROUP BY fee_type, fee_category
+"""
+
+DAILY_APPROVAL_ANOMALIES = f"""
+WITH d AS (
+  SELECT CAST(auth_timestamp AS DATE) AS auth_date,
+         count(*) AS auth_attempts,
+         count_if(auth_result = 'Approved') AS approved_count,
+         100.0 * count_if(auth_result = 'Approved') / count(*) AS approval_rate_pct
+  FROM (SELECT DISTINCT auth_id, auth_timestamp, auth_result FROM authorisations)
+  GROUP BY 1
+), w AS (
+  SELECT *,
+         avg(approval_rate_pct) OVER t AS trailing_mean_pct,
+         stddev_samp(approval_rate_pct) OVER t AS trailing_stddev_pct
+  FROM d
+  WINDOW t AS (ORDER BY date_diff('day', DATE '1970-01-01', auth_date) RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT auth_date, auth_attempts, approved_count, approval_rate_pct, trailing_mean_pct, trailing_stddev_pct,
+       (approval_rate_pct - trailing_mean_pct) / nullif(trailing_stddev_pct, 0) AS z_score,
+       coalesce((approval_rate_pct - trailing_mean_pct) / nullif(trailing_stddev_pct, 0) < -3, false) AS is_anomaly
+FROM w
+ORDER BY auth_date
+"""
