@@ -83,6 +83,12 @@ def daily_approval_anomalies(spark: SparkSession, tables_dir: str, window_days:
     return analyses.daily_approval_anomalies(_t(spark, tables_dir, "authorisations"), window_days, threshold)
 
 
+def merchant_approval_drop(spark: SparkSession, tables_dir: str, month: str = "2025-08", min_attempts: int = 20,
+                           k: int = 20) -> DataFrame:
+    return analyses.merchant_approval_drop(_t(spark, tables_dir, "authorisations"), _t(spark, tables_dir, "merchants"),
+                                           month, min_attempts, k)
+
+
 def weekly_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.weekly_drift(_t(spark, tables_dir, "authorisations"), _t(spark, tables_dir, "fee_lines"))
 

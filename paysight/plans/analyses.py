@@ -372,3 +372,37 @@ def daily_approval_anomalies(auths: DataFrame, window_days: int = 28, threshold:
         "trailing_stddev_pct", "z_score",
         F.coalesce(F.col("z_score") < F.lit(-threshold), F.lit(False)).alias("is_anomaly"),
     ).orderBy("auth_date")
+
+
+def merchant_approval_drop(auths: DataFrame, merchants: DataFrame, month: str = "2025-08",
+                           min_attempts: int = 20, k: int = 20) -> DataFrame:
+    """The k merchants whose approval rate fell most in one month against their other months.
+
+    Only merchants with at least ``min_attempts`` attempts both in the month
+    and outside it are ranked, so a handful of declines cannot top the list.
+    One grouped pass over the attempts gives both rates per merchant; the
+    final ordering keeps only k rows per task before merging.
+    """
+    period = F.lit(f"{month}-01").cast("date")
+    a = attempts_once(auths, ["merchant_id", "auth_timestamp", "auth_result"])
+    inside = X.month_start("auth_timestamp") == period
+    approved = X.is_approved()
+    per = a.groupBy("merchant_id").agg(
+        X.count_where(inside).alias("month_attempts"),
+        X.count_where(inside & approved).alias("month_approved"),
+        X.count_where(~inside).alias("other_attempts"),
+        X.count_where(~inside & approved).alias("other_approved"),
+    ).filter((F.col("month_attempts") >= min_attempts) & (F.col("other_attempts") >= min_attempts))
+    scored = per.select(
+        "merchant_id", "month_attempts", "other_attempts",
+        X.pct("month_approved", "month_attempts").alias("month_rate_pct"),
+        X.pct("other_approved", "other_attempts").alias("other_rate_pct"),
+    ).withColumn("drop_points", F.col("other_rate_pct") - F.col("month_rate_pct"))
+    m = merchants.select("merchant_id", "dba_name", "merchant_segment", "acquiring_region", "mcc_description")
+    return (
+        scored.join(m, "merchant_id", "left")
+        .orderBy(F.col("drop_points").desc(), F.col("merchant_id").asc())
+        .limit(k)
+        .select("merchant_id", "dba_name", "merchant_segment", "acquiring_region", "mcc_description",
+                "month_attempts", "month_rate_pct", "other_attempts", "other_rate_pct", "drop_points")
+    )

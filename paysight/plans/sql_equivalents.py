@@ -460,3 +460,25 @@ SELECT auth_date, auth_attempts, approved_count, approval_rate_pct, trailing_mea
 FROM w
 ORDER BY auth_date
 """
+
+MERCHANT_APPROVAL_DROP = """
+WITH a AS (SELECT DISTINCT auth_id, merchant_id, auth_timestamp, auth_result FROM authorisations),
+per AS (
+  SELECT merchant_id,
+         count_if(date_trunc('month', auth_timestamp) = DATE '2025-08-01') AS month_attempts,
+         count_if(date_trunc('month', auth_timestamp) = DATE '2025-08-01' AND auth_result = 'Approved') AS month_approved,
+         count_if(date_trunc('month', auth_timestamp) <> DATE '2025-08-01') AS other_attempts,
+         count_if(date_trunc('month', auth_timestamp) <> DATE '2025-08-01' AND auth_result = 'Approved') AS other_approved
+  FROM a GROUP BY merchant_id
+), s AS (
+  SELECT merchant_id, month_attempts, other_attempts,
+         100.0 * month_approved / month_attempts AS month_rate_pct,
+         100.0 * other_approved / other_attempts AS other_rate_pct
+  FROM per WHERE month_attempts >= 20 AND other_attempts >= 20
+)
+SELECT s.merchant_id, m.dba_name, m.merchant_segment, m.acquiring_region, m.mcc_description,
+       month_attempts, month_rate_pct, other_attempts, other_rate_pct, other_rate_pct - month_rate_pct AS drop_points
+FROM s LEFT JOIN merchants m ON m.merchant_id = s.merchant_id
+ORDER BY drop_points DESC, s.merchant_id
+LIMIT 20
+"""

@@ -91,6 +91,7 @@ PAIRS = {
     "incremental_event_summary": op_sql.TERMINAL_EVENT_SUMMARY,
     "fee_line_audit": plan_sql.FEE_LINE_AUDIT,
     "daily_approval_anomalies": plan_sql.DAILY_APPROVAL_ANOMALIES,
+    "merchant_approval_drop": plan_sql.MERCHANT_APPROVAL_DROP,
 }
 
 
@@ -102,7 +103,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["volume_by_region", "daily_metrics", "merchant_monthly", "load_terminal_reports",
                                   "tool_selection_accuracy", "fee_breakdown", "weekly_drift", "merchant_peer_counts",
-                                  "fee_line_audit", "daily_approval_anomalies"])
+                                  "fee_line_audit", "daily_approval_anomalies", "merchant_approval_drop"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_same_rows(df, PAIRS[name], odd)
