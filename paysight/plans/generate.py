@@ -137,6 +137,10 @@ CONNECTIVITY = ("ethernet", "wifi", "cellular")
 FAULT_EVENTS = ("card_read_failed", "reboot", "signature_timeout", "printer_jam", "network_drop")
 FAULT_SEVERITIES = ("warning", "error", "warning")
 
+# Generated rows per task, so a task's output stays a few hundred megabytes
+# at any scale.
+ROWS_PER_PARTITION = 2_000_000
+
 # Merchant bases up to this many rows are broadcast to the attempt draws;
 # larger ones are joined by shuffle, where adaptive execution splits the hot
 # first ranks that the power-law pick produces.
@@ -172,6 +176,13 @@ def _pick(draw: Column, table: Sequence[tuple[object, int]]) -> Column:
     return out
 
 
+def _rows(spark, n_rows: int, partitions: int | None) -> DataFrame:
+    """Row numbers 0..n-1 spread over enough tasks for the row count."""
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION))
+    return spark.range(0, n_rows, numPartitions=partitions)
+
+
 def _cycle(draw: Column, values: Sequence[str]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(draw, F.lit(len(values))) + 1).cast("int"))
 
@@ -192,7 +203,7 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
              defects: Defects = Defects(), partitions: int | None = None) -> DataFrame:
     """``n_rows`` distinct attempts plus re-delivered copies, in the authorisations layout."""
     rid = F.col("id")
-    g = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
+    g = _rows(spark, n_rows, partitions)
     u = _unit(rid, seed, "merchant")
     rank = F.least(F.lit(n_merchants), F.floor(F.pow(u, 3) * F.lit(n_merchants)) + 1).cast("bigint")
     month_draw = _draw(rid, seed, "month", 1000)
@@ -319,7 +330,7 @@ def terminal_reports(spark, ranked: DataFrame, n_merchants: int, n_rows: int, se
                      defects: Defects = Defects(), partitions: int | None = None) -> DataFrame:
     """Landed telemetry reports: one JSON payload per report, some cut short."""
     rid = F.col("id")
-    g = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
+    g = _rows(spark, n_rows, partitions)
     g = g.select(rid, (F.lit(1) + _draw(rid, seed, "merchant", n_merchants)).alias("merchant_rank"))
     g = _attach_merchants(g, ranked, n_merchants)
     r1, r2 = _draw(rid, seed, "r1", 1_000_000), _draw(rid, seed, "r2", 1_000_000)
