@@ -135,10 +135,12 @@ class TierPipeline:
     def _new_rows(self, rows: DataFrame, name: str, key: str, part: str, batch_id: int, since: int) -> DataFrame:
         """Rows whose key was not landed by an earlier batch; copies share ``part``, so only those partitions are read."""
         s = self.store
-        parts = [r[0] for r in rows.select(part).distinct().collect()]
-        seen = s.read(name, self.schemas[name], before=batch_id, since=since)
-        if parts:
-            rows = rows.join(seen.filter(F.col(part).isin(parts)).select(key), key, "left_anti")
+        # With no earlier committed batch in range there is nothing to de-duplicate against.
+        if any(since <= b < batch_id for b in s.committed()):
+            parts = [r[0] for r in rows.select(part).distinct().collect()]
+            seen = s.read(name, self.schemas[name], before=batch_id, since=since)
+            if parts:
+                rows = rows.join(seen.filter(F.col(part).isin(parts)).select(key), key, "left_anti")
         s.write(name, rows.select(*self.schemas[name].fieldNames()), batch_id, cluster_by=[part])
         return s.written(name, batch_id, self.schemas[name])
 
