@@ -818,6 +818,17 @@ def price_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate.price_fees(_t(spark, tables_dir, "authorisations"))
 
 
+def _ranked_merchants(spark: SparkSession, merchants: DataFrame, work: str) -> tuple[DataFrame, int]:
+    """Merchants numbered Enterprise first, written once so every later step sees the same numbering."""
+    path = f"{work}/ranked_merchants"
+    generate.ranked_merchants(merchants).write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path)
+    n = ranked.count()
+    if n == 0:
+        raise ValueError("no merchants to generate rows for")
+    return ranked, n
+
+
 def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float = 1.0, seed: int = 201,
                              out: str | None = None, defects: generate.Defects = generate.Defects()) -> DataFrame:
     """Generate stand-in attempts, fee lines and terminal telemetry into a new tables folder.
@@ -832,10 +843,7 @@ def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float
     products = _t(spark, tables_dir, "payment_products")
     delivered = _t(spark, tables_dir, "authorisations").select("auth_id").agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     n_attempts = max(1, int(round(delivered * scale)))
-    ranked = generate.ranked_merchants(merchants).persist()
-    n_merchants = ranked.count()
-    if n_merchants == 0:
-        raise ValueError("no merchants to generate attempts for")
+    ranked, n_merchants = _ranked_merchants(spark, merchants, f"{out}/_work")
     merchants.write.mode("overwrite").parquet(table_path(out, "merchants"))
     products.write.mode("overwrite").parquet(table_path(out, "payment_products"))
     attempts_path = table_path(out, "authorisations")
@@ -848,7 +856,6 @@ def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float
     n_reports = max(1, n_attempts // 13)
     generate.terminal_reports(spark, ranked, n_merchants, n_reports, seed, defects).write.mode("overwrite").parquet(
         table_path(out, "terminal_reports"))
-    ranked.unpersist()
     return generate.generated_summary(spark, out)
 
 
@@ -863,7 +870,8 @@ def generate_text_corpus(spark: SparkSession, tables_dir: str, scale: float = 1.
     out = out or run_folder(spark, "generate_text_corpus")
     quotas = {("FEEDBACK", t): max(1, int(round(n * scale))) for t, n in FEEDBACK_QUOTAS.items()}
     quotas.update({("CASES", t): max(1, int(round(n * scale))) for t, n in CASE_QUOTAS.items()})
-    fb, cs, targets = corpus.corpora(spark, _t(spark, tables_dir, "merchants"), quotas, seed=seed)
+    ranked, n_merchants = _ranked_merchants(spark, _t(spark, tables_dir, "merchants"), f"{out}/_work")
+    fb, cs, targets = corpus.corpora(spark, ranked, n_merchants, quotas, seed=seed)
     fb.write.mode("overwrite").parquet(table_path(out, "merchant_feedback"))
     cs.write.mode("overwrite").parquet(table_path(out, "support_cases"))
     written_fb = _t(spark, out, "merchant_feedback").select(

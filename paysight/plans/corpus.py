@@ -273,9 +273,13 @@ def assign_attributes(items: DataFrame, ranked_merchants: DataFrame, n_merchants
     )
 
 
-def corpora(spark: SparkSession, merchants: DataFrame, quotas: dict[tuple[str, str], int],
+def corpora(spark: SparkSession, ranked_merchants: DataFrame, n_merchants: int, quotas: dict[tuple[str, str], int],
             overshoot: float = 1.25, seed: int = 43) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(feedback, cases, targets) built from theme prompts and trimmed to quotas."""
+    """(feedback, cases, targets) built from theme prompts and trimmed to quotas.
+
+    ``ranked_merchants`` numbers the merchants 1..n_merchants, as
+    ``generate.ranked_merchants`` does.
+    """
     targets = spark.createDataFrame([(c, t, n) for (c, t), n in quotas.items()],
                                     "corpus STRING, theme STRING, target_count INT")
     asked = targets.select("corpus", "theme", F.ceil(F.col("target_count") * F.lit(overshoot)).cast("int")
@@ -286,11 +290,7 @@ def corpora(spark: SparkSession, merchants: DataFrame, quotas: dict[tuple[str, s
     prompts = text.prompt_batches(themes, asked, max_batches=max_batches)
     items = split_items(complete(prompts, _statements(spark)))
     kept = trim_to_quotas(items, quotas)
-    ranked = generate.ranked_merchants(merchants).persist()
-    n_merchants = ranked.count()
-    if n_merchants == 0:
-        raise ValueError("no merchants to assign the corpus to")
-    docs = assign_attributes(kept, ranked, n_merchants, seed)
+    docs = assign_attributes(kept, ranked_merchants, n_merchants, seed)
     order = [F.col("theme"), F.col("text")]
     fb = relational.sequence_ids(docs.filter(F.col("corpus") == "FEEDBACK"), order, "FB-00-", 6, "doc_id").select(
         F.col("doc_id").alias("feedback_id"), "merchant_id", F.col("doc_date").alias("feedback_date"), "rating",
