@@ -860,18 +860,21 @@ def generate_payments_tables(spark: SparkSession, tables_dir: str, scale: float
 
 
 def generate_text_corpus(spark: SparkSession, tables_dir: str, scale: float = 1.0, seed: int = 43,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, backend=None) -> DataFrame:
     """Generate the feedback and support case corpora into a new tables folder.
 
     Per-theme quotas are the standard corpus quotas times ``scale``. The two
     corpora are written as ``merchant_feedback`` and ``support_cases``; the
     result is the yield report of what was written against the quotas.
+    With a ``backend`` (prompt texts in, responses out) the responses are
+    kept under ``out``, so rerunning into the same folder asks nothing twice.
     """
     out = out or run_folder(spark, "generate_text_corpus")
     quotas = {("FEEDBACK", t): max(1, int(round(n * scale))) for t, n in FEEDBACK_QUOTAS.items()}
     quotas.update({("CASES", t): max(1, int(round(n * scale))) for t, n in CASE_QUOTAS.items()})
     ranked, n_merchants = _ranked_merchants(spark, _t(spark, tables_dir, "merchants"), f"{out}/_work")
-    fb, cs, targets = corpus.corpora(spark, ranked, n_merchants, quotas, seed=seed)
+    fb, cs, targets = corpus.corpora(spark, ranked, n_merchants, quotas, seed=seed, backend=backend,
+                                     store=f"{out}/_work/responses")
     fb.write.mode("overwrite").parquet(table_path(out, "merchant_feedback"))
     cs.write.mode("overwrite").parquet(table_path(out, "support_cases"))
     written_fb = _t(spark, out, "merchant_feedback").select(

@@ -21,10 +21,12 @@ search of the corpora can corroborate what the metrics show.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as ST
 
 from paysight.operators import relational, text
 from paysight.plans import generate
@@ -221,6 +223,40 @@ def complete(prompts: DataFrame, statements: DataFrame, items_per_prompt: int =
                      "\n").alias("response"))
 
 
+PROMPT_KEY = ("corpus", "theme", "batch_no")
+
+
+def complete_stored(prompts: DataFrame, backend: Callable, store: str) -> DataFrame:
+    """One response per prompt from a text-generation ``backend``, kept in ``store``.
+
+    ``backend`` takes a pandas Series of prompt texts and returns a Series of
+    responses (for example a call to a hosted model). It runs inside the tasks
+    through ``mapInPandas``, on Arrow batches. Prompts already answered in the
+    store are left out by an anti-join, so a rerun, or a restart after a
+    failure, sends each prompt once; new responses are appended to the store.
+    """
+    spark = prompts.sparkSession
+    keys = list(PROMPT_KEY)
+    schema = ST.StructType(list(prompts.select(*keys, "prompt").schema.fields)
+                           + [ST.StructField("response", ST.StringType())])
+    asked = prompts.select(*keys, "prompt")
+    try:
+        stored = spark.read.schema(schema).parquet(store)
+        todo = asked.join(stored.select(*keys), keys, "left_anti")
+    except AnalysisException:
+        todo = asked
+
+    def answer(batches: Iterator) -> Iterator:
+        for pdf in batches:
+            out = pdf.copy()
+            out["response"] = backend(pdf["prompt"]).astype(object).values
+            yield out
+
+    todo.mapInPandas(answer, schema).write.mode("append").parquet(store)
+    answered = spark.read.schema(schema).parquet(store).dropDuplicates(keys)
+    return answered.join(asked.select(*keys), keys, "left_semi").select(*keys, "response")
+
+
 def split_items(responses: DataFrame, min_length: int = MIN_ITEM_LENGTH) -> DataFrame:
     """Items of each response: short pieces dropped first, then list markers stripped."""
     pieces = responses.select("corpus", "theme", "batch_no",
@@ -274,11 +310,13 @@ def assign_attributes(items: DataFrame, ranked_merchants: DataFrame, n_merchants
 
 
 def corpora(spark: SparkSession, ranked_merchants: DataFrame, n_merchants: int, quotas: dict[tuple[str, str], int],
-            overshoot: float = 1.25, seed: int = 43) -> tuple[DataFrame, DataFrame, DataFrame]:
+            overshoot: float = 1.25, seed: int = 43, backend: Callable | None = None,
+            store: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(feedback, cases, targets) built from theme prompts and trimmed to quotas.
 
     ``ranked_merchants`` numbers the merchants 1..n_merchants, as
-    ``generate.ranked_merchants`` does.
+    ``generate.ranked_merchants`` does. Responses come from the template
+    writer unless a ``backend`` is given, whose answers are kept in ``store``.
     """
     targets = spark.createDataFrame([(c, t, n) for (c, t), n in quotas.items()],
                                     "corpus STRING, theme STRING, target_count INT")
@@ -288,7 +326,13 @@ def corpora(spark: SparkSession, ranked_merchants: DataFrame, n_merchants: int,
     # Enough batches for the overshoot target, so the cap never binds below a quota.
     max_batches = max(12, -(-int(max(quotas.values(), default=0) * overshoot) // 25))
     prompts = text.prompt_batches(themes, asked, max_batches=max_batches)
-    items = split_items(complete(prompts, _statements(spark)))
+    if backend is None:
+        responses = complete(prompts, _statements(spark))
+    else:
+        if store is None:
+            raise ValueError("a completion backend needs a store for its responses")
+        responses = complete_stored(prompts, backend, store)
+    items = split_items(responses)
     kept = trim_to_quotas(items, quotas)
     docs = assign_attributes(kept, ranked_merchants, n_merchants, seed)
     order = [F.col("theme"), F.col("text")]

@@ -133,3 +133,26 @@ def test_dip_themes_concentrate_in_the_dip_month(spark, corpora_folder):
     for theme in corpus.DIP_THEMES:
         assert share[theme] > 0.5
     assert share["account_admin"] < 0.4
+
+
+def _backend(token):
+    def write(prompts):
+        # Made-up responses for the test: 30 numbered items per prompt, tagged with the run's token.
+        return prompts.map(lambda p: "\n".join(f"{i}. {token} item {i} in answer to: {p[:70]}" for i in range(1, 31)))
+    return write
+
+
+def test_completion_backend_is_asked_once_per_prompt(spark, tiny):
+    out = tempfile.mkdtemp(prefix="paysight-backend-")
+    first = jobs.generate_text_corpus(spark, tiny, scale=0.1, out=out, backend=_backend("alpha")).collect()
+    assert all(r["status"] == "OK" for r in first)
+    stored = spark.read.parquet(f"{out}/_work/responses")
+    n = stored.count()
+    assert n == stored.select("corpus", "theme", "batch_no").distinct().count() > 0
+    again = jobs.generate_text_corpus(spark, tiny, scale=0.1, out=out, backend=_backend("beta")).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+    stored = spark.read.parquet(f"{out}/_work/responses")
+    assert stored.count() == n
+    assert stored.filter(F.col("response").contains("beta")).count() == 0
+    fb = read_table(spark, out, "merchant_feedback")
+    assert fb.count() > 0 and fb.filter(~F.col("feedback_text").startswith("alpha")).count() == 0
