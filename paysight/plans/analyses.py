@@ -152,7 +152,7 @@ def share_of_total(df: DataFrame, count_col: str, out: str, scale: int = 2, by:
 def product_mix(auths: DataFrame, products: DataFrame) -> DataFrame:
     """Attempts and share of all joined attempts per product and channel."""
     a = attempts_once(auths, ["payment_product_id"])
-    p = F.broadcast(products.select(F.col("product_id").alias("payment_product_id"), "product_name", "channel"))
+    p = products.select(F.col("product_id").alias("payment_product_id"), "product_name", "channel")
     counts = a.join(p, "payment_product_id").groupBy("product_name", "channel").agg(F.count(F.lit(1)).alias("attempts"))
     return share_of_total(counts, "attempts", "share_pct").orderBy(
         F.col("attempts").desc(), "product_name", "channel"

@@ -189,7 +189,7 @@ def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], role: str
         a = a.join(merchant_side(), "merchant_id", "inner" if role is not None else "left")
     if PRODUCTS in need:
         p = _with_dims(model.products.select(*cols_of(PRODUCTS)), ["product_id"], dims_of(PRODUCTS))
-        a = a.join(F.broadcast(p.withColumnRenamed("product_id", "payment_product_id")), "payment_product_id", "left")
+        a = a.join(p.withColumnRenamed("product_id", "payment_product_id"), "payment_product_id", "left")
     if home == AUTHS:
         return a
     fees = model.fees.select(*cols_of(FEES)).dropDuplicates(["fee_line_id"])

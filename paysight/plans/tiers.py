@@ -60,13 +60,16 @@ def merchant_dim(merchants: DataFrame) -> DataFrame:
 
 
 def product_dim(products: DataFrame) -> DataFrame:
-    """Payment products: a fixed ten-row table, always broadcast."""
-    return F.broadcast(
-        products.select(
-            F.col("product_id").alias("payment_product_id"),
-            F.col("product_name").alias("payment_product_name"),
-            F.col("channel").alias("payment_channel"),
-        )
+    """Payment products keyed for the attempt join.
+
+    The catalogue is a handful of rows, so Spark's size-based broadcast
+    threshold turns the join into a broadcast join from the scan's estimated
+    size; should it ever grow past the threshold the join shuffles instead.
+    """
+    return products.select(
+        F.col("product_id").alias("payment_product_id"),
+        F.col("product_name").alias("payment_product_name"),
+        F.col("channel").alias("payment_channel"),
     )
 
 
