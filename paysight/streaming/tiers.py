@@ -235,14 +235,21 @@ class TierPipeline:
             mins=("first_auth_date",), maxs=("last_auth_date",), anys=tuple(T.MERCHANT_ATTRS)), batch_id)
 
         # 5. Refresh log, then commit.
-        ea_rows = ea_new.count()
+        # Rows changed per tier 3 table are the distinct keys the batch touched,
+        # counted from the stored tier 1 rows rather than by recomputing the states.
+        touched = ea_new.agg(
+            F.count(F.lit(1)).alias("ea"),
+            F.count_distinct(F.struct("payment_product_name", "payment_channel")).alias("products"),
+            F.count_distinct(F.struct("merchant_id")).alias("merchants"),
+        ).collect()[0]
+        days = ea_new.select("auth_date").unionByName(ef_new.select("auth_date")).distinct().count()
         rows = {
-            "enriched_authorisations": ea_rows,
+            "enriched_authorisations": touched["ea"],
             "enriched_fee_lines": ef_new.count(),
             "fact_transactions": s.written("ft", batch_id, self.schemas["ft"]).count(),
-            "daily_metrics": day_new.count(),
-            "product_performance": prod_new.count(),
-            "merchant_summary": m_new.count() if ea_rows else 0,
+            "daily_metrics": days,
+            "product_performance": touched["products"],
+            "merchant_summary": touched["merchants"],
         }
         finished = dt.datetime.now()
         log = self.spark.createDataFrame(

@@ -142,3 +142,14 @@ def test_event_summary_stream_equals_batch(spark, sf001, tmp_path):
     got = telemetry.run_event_summary(spark, ingest.read_delivered(spark, lr, "terminal_reports", 1), pipe,
                                       f"{root}/_checkpoint")
     same(jobs.terminal_event_summary(spark, sf001), got)
+
+
+def test_single_batch_log_counts_every_row(spark, tiny, tmp_path):
+    """With everything in one batch, each table's rows changed equal its full size."""
+    log = jobs.refresh_report(spark, tiny, root=str(tmp_path / "tiers"))
+    changed = {r["table_name"]: r["rows_changed"] for r in log.collect()}
+    assert changed["daily_metrics"] == jobs.daily_metrics(spark, tiny).count()
+    assert changed["product_performance"] == jobs.product_performance(spark, tiny).count()
+    assert changed["merchant_summary"] == jobs.merchant_summary(spark, tiny).count()
+    assert changed["enriched_authorisations"] == jobs.enriched_authorisations(spark, tiny).count()
+    assert changed["fact_transactions"] == jobs.fact_transactions(spark, tiny).count()
