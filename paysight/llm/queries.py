@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysight.llm import chat, mixing, personal_data
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.tables import read_table
 
@@ -11,3 +13,43 @@ from paysight.llm.tables import read_table
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the base rules and the thresholds of their language and source."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    names = [k.name for k in personal_data.BASE_KINDS]
+
+    def of_kind(name: str) -> Column:
+        return F.size(F.filter("pii_spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
+    base = F.filter("pii_spans", lambda s: s["kind"].isin(names))
+    return found.select(
+        "doc_id", *[of_kind(n) for n in names],
+        F.sha2(personal_data.span_digest(base), 256).alias("base_sha256"),
+        personal_data.span_digest(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def format_chats(events: DataFrame) -> DataFrame:
+    """Conversations rebuilt from ``events`` and rendered, with digests of what reads back."""
+    rendered = chat.render(chat.final_messages(events)).select(
+        "conv_id", chat.formatted(F.col("segments")).alias("_text"), chat.trained_text(F.col("segments")).alias("_loss")
+    ).withColumn("_turns", chat.parse(F.col("_text")))
+    said = F.array_join(F.transform("_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return rendered.select(
+        "conv_id",
+        F.size("_turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("_loss").cast("long").alias("loss_chars"),
+        F.sha2("_loss", 256).alias("loss_sha256"),
+        F.length("_text").cast("long").alias("formatted_chars"),
+    )
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
+    )
