@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import chat, mixing, personal_data
+from paysight.llm import chat, language_id, mixing, personal_data
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.tables import read_table
 
@@ -53,3 +53,16 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
     )
+
+
+def fold_of(folds: int) -> Column:
+    """A fixed fold for each document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(fold_of(4) == 2, F.lit(False))
+    parser = language_id.fit(docs.filter(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), parser)
