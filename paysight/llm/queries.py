@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import chat, language_id, mixing, personal_data
+from paysight.llm import chat, language_id, mixing, personal_data, simhash
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.tables import read_table
 
@@ -66,3 +66,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold_of(4) == 2, F.lit(False))
     parser = language_id.fit(docs.filter(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), parser)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints of 3-word shingles within 3 bits."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
