@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import chat, language_id, mixing, personal_data, simhash
+from paysight.llm import chat, language_id, licenses, mixing, personal_data, simhash, toxicity
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.tables import read_table
 
@@ -71,3 +71,29 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by fingerprints of 3-word shingles within 3 bits."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four of five folds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold_of(5) == 0, F.lit(False))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+    base = F.transform("places", lambda p: p["label"])
+    notices = F.transform("spans", lambda s: s["label"])
+    covered = F.array_max(F.transform("spans", lambda s: s["coverage"]))
+    starts = F.transform("places", lambda p: p["word"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, notices)), ",").alias("labels"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(covered, F.lit(0.0))).alias("score"),
+        "spans",
+    )
