@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import chat, language_id, licenses, mixing, personal_data, simhash, toxicity
+from paysight.llm import chat, decontamination, language_id, licenses, mixing, personal_data, simhash, toxicity
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.tables import read_table
 
@@ -97,3 +97,9 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(covered, F.lit(0.0))).alias("score"),
         "spans",
     )
+
+
+def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold at least half of a benchmark item, with the items."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return decontamination.contaminated(docs, benchmark).select("doc_id", "item_id", "coverage", "tiles")
