@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysight.llm import chat, decontamination, language_id, licenses, mixing, personal_data, simhash, toxicity
 from paysight.llm.quality_rules import judge_quality
+from paysight.llm.repeated_passages import repeated_passages
 from paysight.llm.tables import read_table
 
 
@@ -103,3 +104,8 @@ def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold at least half of a benchmark item, with the items."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     return decontamination.contaminated(docs, benchmark).select("doc_id", "item_id", "coverage", "tiles")
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, at least 80% alike."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
