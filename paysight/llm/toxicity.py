@@ -14,6 +14,7 @@ labelled rows of both kinds every score is 0.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -134,7 +135,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2500, **option
     )
     # The sample has a fixed size, so it is sent to the texts and not they to it.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
-    rows = [(r["doc_id"], set(_WORD.findall((r["text"] or "").lower())), r["toxic"]) for r in texts.toLocalIterator()]
+    rows = [(r["doc_id"], set(map(sys.intern, _WORD.findall((r["text"] or "").lower()))), r["toxic"]) for r in texts.toLocalIterator()]
     rows.sort(key=lambda r: (r[0], r[2], sorted(r[1])[:5]))
     return train([(words, label) for _, words, label in rows], **options)
 
