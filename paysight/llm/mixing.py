@@ -142,8 +142,10 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = CAP) ->
 
     Copies of one size are dealt to its documents in the order of a hash. Sizes
     that very many documents share are ranked in salted groups, joined by the
-    counts of the groups before them.
+    counts of the groups before them. Columns of ``docs`` with the new names are
+    replaced.
     """
+    docs = docs.drop("size", "source_size", "target", "copies")
     sized = docs.withColumn("size", F.size(words_of(whole_text())).cast("long")).withColumn(
         "_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))
     )
@@ -156,13 +158,13 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = CAP) ->
         groups.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
         .withColumnsRenamed({"source": "_source", "size": "_size"})
         .join(dealt, _same_source("_source") & (F.col("size") == F.col("_size")))
-        .select("_source", "_size", F.col("_salt").alias("_salt_"), "_before", "n", F.col("copies").alias("_copies"), "source_size", "target")
+        .select("_source", "_size", F.col("_salt").alias("_salt_"), "_before", F.col("n").alias("_n"), F.col("copies").alias("_copies"), "source_size", "target")
     )
     in_group = Window.partitionBy("source", "size", "_salt").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
     ranked = sized.withColumn("_rank", F.row_number().over(in_group)).join(
         offsets,
         _same_source("_source") & (F.col("size") == F.col("_size")) & (F.col("_salt") == F.col("_salt_")),
     )
-    share = F.expr("_copies div n") + F.when(
-        F.col("_before") + F.col("_rank") <= F.col("_copies") % F.col("n"), F.lit(1)).otherwise(F.lit(0))
+    share = F.expr("_copies div _n") + F.when(
+        F.col("_before") + F.col("_rank") <= F.col("_copies") % F.col("_n"), F.lit(1)).otherwise(F.lit(0))
     return ranked.withColumn("copies", share).select(*docs.columns, "size", "source_size", "target", "copies")

@@ -99,6 +99,8 @@ class BKTree:
 def _joined(points: np.ndarray, in_tree: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point that links into the shard's tree, and the smallest point it reaches there."""
     nodes = np.flatnonzero(in_tree)
+    if not len(nodes):
+        return points, points
     tree = BKTree(points[nodes])
     parent = np.arange(len(points))
 
