@@ -12,6 +12,8 @@ here once:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,25 +85,31 @@ def div0_pct(num: str | Column, den: str | Column) -> Column:
     return div0(col(num).cast("double") * F.lit(100.0), den)
 
 
+def _rounded_quotient(n: Column, d: Column, scale: int, precision: int) -> Column:
+    """``n / d`` for whole numbers, rounded once, half away from zero; NULL when d is 0 or NULL.
+
+    The quotient is counted in units of the last place: twice the numerator plus
+    the divisor, divided by twice the divisor, drops the fraction exactly.
+    """
+    whole = "decimal(38,0)"
+    top = (F.abs(n) * F.lit(10**scale).cast("decimal(10,0)")).cast(whole)
+    units = F.call_function("div", (top * 2 + d).cast(whole), F.nullif(d * 2, F.lit(0)).cast(whole))
+    signed = units * F.signum(n).cast("bigint")
+    return (signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal({precision},{scale})")
+
+
 def round_ratio(
     num: str | Column, den: str | Column, scale: int, precision: int, multiplier: int = 1
 ) -> Column:
-    """``round(multiplier * num / den, scale)`` in exact decimal arithmetic, half up.
-
-    NULL when den is 0 or NULL. The quotient is carried at ten decimal places
-    before the final rounding so ties round the way decimal SQL rounds them.
-    """
-    n = col(num).cast("decimal(38,10)") * F.lit(multiplier).cast("decimal(38,0)")
-    d = col(den).cast("decimal(38,0)")
-    q = F.when(d != 0, n / d)
-    return F.round(q, scale).cast(f"decimal({precision},{scale})")
+    """``round(multiplier * num / den, scale)`` for two counts, half up and exact."""
+    n = col(num).cast("decimal(24,0)") * F.lit(multiplier).cast("decimal(4,0)")
+    return _rounded_quotient(n.cast("decimal(27,0)"), col(den).cast("decimal(24,0)"), scale, precision)
 
 
 def round_decimal_ratio(num: str | Column, den: str | Column, scale: int, precision: int) -> Column:
-    """``round(num / den, scale)`` for a decimal numerator and a count divisor, half up."""
-    d = col(den).cast("decimal(38,0)")
-    q = F.when(d != 0, col(num).cast("decimal(38,10)") / d)
-    return F.round(q, scale).cast(f"decimal({precision},{scale})")
+    """``round(num / den, scale)`` for an amount of up to four decimals and a count, half up and exact."""
+    ten_thousandths = (col(num).cast("decimal(26,4)") * F.lit(10_000).cast("decimal(5,0)")).cast("decimal(27,0)")
+    return _rounded_quotient(ten_thousandths, (col(den).cast("decimal(20,0)") * F.lit(10_000)).cast("decimal(25,0)"), scale, precision)
 
 
 def round_half_up(c: str | Column, scale: int, precision: int) -> Column:

@@ -46,7 +46,8 @@ def train_theme_model(feedback: DataFrame, model_path: str | None = None) -> Pip
 def predict_themes(model: PipelineModel, feedback: DataFrame) -> DataFrame:
     test = usable_feedback(feedback).filter(held_out())
     labels = model.stages[-2].labels
-    scored = model.transform(test)
+    # Without the label step, rows of a theme that training never saw stay in.
+    scored = PipelineModel([*model.stages[:-2], model.stages[-1]]).transform(test)
     named = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=labels).transform(scored)
     return named.select("feedback_id", F.col("feedback_theme").alias("recorded_theme"), "predicted_theme")
 

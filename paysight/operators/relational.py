@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
+from paysight.session import run_folder
 
 _BUCKET_BITS = 16
 
@@ -77,14 +78,16 @@ def quota_per_group(df: DataFrame, by: str, order: Sequence, quotas: dict[str, i
 def positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """Gap-free row positions 1..rows in ``order`` as a BIGINT column ``out``.
 
-    A global sort range-partitions the rows; each partition numbers its rows
-    locally and adds the row count of all earlier partitions, so no single
-    task sees the whole table.
+    A global sort range-partitions the rows. The sorted rows are written with
+    the number of their partition, so that both uses below see the same split;
+    each partition then numbers its rows from the count of all earlier ones,
+    and no single task sees the whole table.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
+    path = run_folder(df.sparkSession, "positions")
+    ranked = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    ranked.write.parquet(path)
+    placed = df.sparkSession.read.schema(ranked.schema).parquet(path)
+    local = placed.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running total over it is tiny.
     offsets = counts.withColumn(

@@ -98,35 +98,20 @@ DIP_MONTH = 8
 DIP_OUTCOME = (880, 985)
 NORMAL_OUTCOME = (940, 990)
 
-# Decline reasons with cumulative thresholds in thousandths. In the dip month
-# issuer-side reasons dominate.
-DIP_DECLINES = (("Issuer Unavailable", 380), ("Do Not Honour", 680), ("Insufficient Funds", 790),
-                ("Suspected Fraud", 870), ("Expired Card", 940), ("Invalid CVV", 1000))
-NORMAL_DECLINES = (("Insufficient Funds", 420), ("Do Not Honour", 620), ("Suspected Fraud", 760),
-                   ("Expired Card", 870), ("Invalid CVV", 950), ("Issuer Unavailable", 1000))
-
-# Product choice by merchant category, cumulative thresholds in thousandths:
-# service, fitness and general retail lean online, fuel leans card present.
-ONLINE_LEANING_MCCS = ("8999", "7997", "5999")
-ONLINE_LEANING_PRODUCTS = ((5, 300), (6, 520), (7, 700), (8, 820), (10, 920), (3, 1000))
-FUEL_MCC = "5541"
-FUEL_PRODUCTS = ((9, 700), (1, 1000))
-DEFAULT_PRODUCTS = ((1, 380), (2, 660), (3, 850), (4, 950), (5, 1000))
-
-# Entry mode per product id; products not listed are e-commerce.
-ENTRY_MODES = {1: "Chip & PIN", 2: "Contactless", 3: "Contactless", 4: "Tap to Phone", 8: "MOTO", 9: "Chip & PIN"}
-ONLINE_PRODUCTS = (5, 6, 7, 10)
-
-# Card schemes with cumulative thresholds in thousandths.
-SCHEMES = (("Visa", 480), ("Mastercard", 850), ("Amex", 930), ("Domestic", 1000))
-
-# Ticket size per merchant category: (base euros, spread in cents).
-TICKETS = {"5812": (15, 7500), "5814": (5, 2000), "5411": (10, 11000), "7230": (20, 6000), "8999": (50, 45000),
-           "5999": (15, 18500), "5813": (8, 5200), "5541": (30, 7000), "5912": (5, 5500)}
-DEFAULT_TICKET = (20, 7000)
-
-# Chargeback chance per ten thousand approvals: online and elevated-risk
-# merchants carry more; the reason cycles over four kinds.
+# Reasons of declines, most frequent first. In the dip month those on the
+# issuer's side come up this many times as often as they otherwise would.
+DECLINE_REASONS = ("Insufficient Funds", "Do Not Honour", "Suspected Fraud", "Expired Card", "Invalid CVV", "Issuer Unavailable")
+ISSUER_REASONS = ("Issuer Unavailable", "Do Not Honour")
+DIP_FACTOR = 8
+
+# Products by channel, most used first, and how each is entered.
+PRESENT_PRODUCTS = {2: "Contactless", 1: "Chip & PIN", 3: "Contactless", 9: "Chip & PIN", 4: "Tap to Phone"}
+REMOTE_PRODUCTS = {5: "E-commerce", 6: "E-commerce", 7: "E-commerce", 10: "E-commerce", 8: "MOTO"}
+CARD_SCHEMES = ("Visa", "Mastercard", "Domestic", "Amex")
+
+# Chargebacks per ten thousand approvals, and how often more they come up with
+# remote products and with merchants of raised risk.
+CHARGEBACKS, REMOTE_FACTOR, RISK_FACTOR = 25, 4, 2
 RISKY_TIERS = ("Elevated", "High")
 CHARGEBACK_REASONS = ("Fraud", "Product Not Received", "Duplicate Processing", "Unrecognised Transaction")
 
@@ -176,6 +161,24 @@ def _pick(draw: Column, table: Sequence[tuple[object, int]]) -> Column:
     return out
 
 
+def _by_rank(values: Sequence[object], favoured: Sequence[object] = (), factor: int = 1) -> list[tuple[object, int]]:
+    """Cumulative thresholds in thousandths for values whose frequency falls as one over their rank."""
+    weights = [(factor if v in favoured else 1) / (i + 1) for i, v in enumerate(values)]
+    return [(v, round(1000 * sum(weights[:i + 1]) / sum(weights))) for i, v in enumerate(values)]
+
+
+def _amount(row: Column, seed: int) -> Column:
+    """Ticket sizes in euros: log-normal in shape, around a typical ticket of the merchant's category."""
+    typical = F.lit(6) + F.pmod(F.xxhash64("mcc"), F.lit(60))
+    bell = sum((_unit(row, seed, f"amount-{i}") for i in range(3)), F.lit(-1.5))
+    return F.round(typical * F.exp(1.4 * bell), 2)
+
+
+def _latency(row: Column, seed: int, salt: str, mean_ms: int) -> Column:
+    """Exponentially distributed waiting times in milliseconds."""
+    return F.ceil(-F.log(1 - _unit(row, seed, salt)) * mean_ms + 1).cast("int")
+
+
 def _rows(spark, n_rows: int, partitions: int | None) -> DataFrame:
     """Row numbers 0..n-1 spread over enough tasks for the row count."""
     if partitions is None:
@@ -228,31 +231,25 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
     result = F.when(dip, _pick(r, ((X.APPROVED, DIP_OUTCOME[0]), (X.DECLINED, DIP_OUTCOME[1]), (X.REFERRED, 1000)))) \
         .otherwise(_pick(r, ((X.APPROVED, NORMAL_OUTCOME[0]), (X.DECLINED, NORMAL_OUTCOME[1]), (X.REFERRED, 1000))))
     rp = _draw(rid, seed, "product", 1000)
-    product = (F.when(F.col("mcc").isin(*ONLINE_LEANING_MCCS), _pick(rp, ONLINE_LEANING_PRODUCTS))
-               .when(F.col("mcc") == FUEL_MCC, _pick(rp, FUEL_PRODUCTS))
-               .otherwise(_pick(rp, DEFAULT_PRODUCTS))).cast("int")
+    # Each category sells between a tenth and two thirds at a distance.
+    remote = _draw(rid, seed, "channel", 100) < 10 + F.pmod(F.xxhash64("mcc", F.lit("remote")), F.lit(57))
+    product = F.when(remote, _pick(rp, _by_rank(list(REMOTE_PRODUCTS)))).otherwise(
+        _pick(rp, _by_rank(list(PRESENT_PRODUCTS)))).cast("int")
     g = g.withColumn("auth_result", result).withColumn("payment_product_id", product)
 
-    ra = _draw(rid, seed, "amount", 10000)
-    ticket = None
-    for mcc, (base, spread) in TICKETS.items():
-        expr = F.lit(base) + F.pmod(ra, F.lit(spread)) / F.lit(100.0)
-        ticket = F.when(F.col("mcc") == mcc, expr) if ticket is None else ticket.when(F.col("mcc") == mcc, expr)
-    ticket = ticket.otherwise(F.lit(DEFAULT_TICKET[0]) + F.pmod(ra, F.lit(DEFAULT_TICKET[1])) / F.lit(100.0))
     amount = F.when(_draw(rid, seed, "null-amount", 1_000_000) < defects.null_amount_per_million,
-                    F.lit(None)).otherwise(F.round(ticket, 2)).cast("decimal(18,2)")
-    entry = None
-    for pid, mode in ENTRY_MODES.items():
-        c = F.col("payment_product_id") == pid
-        entry = F.when(c, F.lit(mode)) if entry is None else entry.when(c, F.lit(mode))
-    entry = entry.otherwise(F.lit("E-commerce"))
+                    F.lit(None)).otherwise(_amount(rid, seed)).cast("decimal(18,2)")
+    modes = F.create_map(*[F.lit(x) for item in (PRESENT_PRODUCTS | REMOTE_PRODUCTS).items() for x in item])
+    entry = F.element_at(modes, F.col("payment_product_id"))
     rd = _draw(rid, seed, "decline", 1000)
     decline = (F.when(F.col("auth_result") == X.APPROVED, F.lit(None).cast("string"))
-               .when(dip, _pick(rd, DIP_DECLINES)).otherwise(_pick(rd, NORMAL_DECLINES)))
+               .when(dip, _pick(rd, _by_rank(DECLINE_REASONS, ISSUER_REASONS, DIP_FACTOR)))
+               .otherwise(_pick(rd, _by_rank(DECLINE_REASONS))))
     rc = _draw(rid, seed, "chargeback", 10000)
-    online = F.col("payment_product_id").isin(*ONLINE_PRODUCTS)
-    risky = F.col("risk_tier").isin(*RISKY_TIERS)
-    cb_limit = F.when(online & risky, 180).when(online, 70).when(risky, 55).otherwise(18)
+    cb_limit = (
+        F.lit(CHARGEBACKS) * F.when(F.col("payment_product_id").isin(*REMOTE_PRODUCTS), REMOTE_FACTOR).otherwise(1)
+        * F.when(F.col("risk_tier").isin(*RISKY_TIERS), RISK_FACTOR).otherwise(1)
+    )
     chargeback = (F.col("auth_result") == X.APPROVED) & (rc < cb_limit)
     lag = (F.lit(5) + _draw(rid, seed, "load-lag", 115_000_000) / F.lit(1_000_000.0)).cast("decimal(18,6)")
     out = g.select(
@@ -265,7 +262,7 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
         "auth_result",
         decline.alias("decline_reason"),
         (F.lit(100000) + _draw(rid, seed, "bin", 900000)).cast("string").alias("card_bin"),
-        _pick(_draw(rid, seed, "scheme", 1000), SCHEMES).alias("card_scheme"),
+        _pick(_draw(rid, seed, "scheme", 1000), _by_rank(CARD_SCHEMES)).alias("card_scheme"),
         "payment_product_id",
         chargeback.alias("chargeback_flag"),
         F.when(chargeback, _cycle(rc, CHARGEBACK_REASONS)).alias("chargeback_reason"),
@@ -333,34 +330,36 @@ def terminal_reports(spark, ranked: DataFrame, n_merchants: int, n_rows: int, se
     g = _rows(spark, n_rows, partitions)
     g = g.select(rid, (F.lit(1) + _draw(rid, seed, "merchant", n_merchants)).alias("merchant_rank"))
     g = _attach_merchants(g, ranked, n_merchants)
-    r1, r2 = _draw(rid, seed, "r1", 1_000_000), _draw(rid, seed, "r2", 1_000_000)
     first_day = SEASON[0][0]
     span = sum(d for _, d, _ in SEASON)
     reported = F.date_add(F.lit(first_day), _draw(rid, seed, "day", span).cast("int")).cast("timestamp_ntz") \
         + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _draw(rid, seed, "second", 86400).cast("decimal(18,6)"))
     g = g.withColumn("_reported", reported)
-    n_events = _pick(_draw(rid, seed, "events", 1000), ((0, 10), (1, 27), (2, 877), (3, 960), (4, 1000)))
+    # One report in fifty is empty; the others have a heartbeat and up to three faults.
+    n_events = F.when(_draw(rid, seed, "silent", 50) == 0, 0).otherwise(
+        1 + sum(((_draw(rid, seed, f"faults-{i}", 10) < p).cast("int") for i, p in enumerate((8, 2, 1))), F.lit(0)))
     heartbeat = F.struct(F.lit("heartbeat").alias("type"), F.lit("info").alias("severity"),
-                         (F.lit(30) + F.pmod(r1, F.lit(400))).cast("int").alias("latency_ms"))
+                         _latency(rid, seed, "heartbeat", 120).alias("latency_ms"))
 
     def fault(k: int) -> Column:
-        d = _draw(rid, seed, f"fault-{k}", 1_000_000)
-        return F.struct(_cycle(d, FAULT_EVENTS).alias("type"), _cycle(F.floor(d / 7), FAULT_SEVERITIES).alias("severity"),
-                        (F.lit(100) + F.pmod(d, F.lit(2000))).cast("int").alias("latency_ms"))
+        return F.struct(_cycle(_draw(rid, seed, f"fault-{k}", 1000), FAULT_EVENTS).alias("type"),
+                        _cycle(_draw(rid, seed, f"severity-{k}", 1000), FAULT_SEVERITIES).alias("severity"),
+                        _latency(rid, seed, f"latency-{k}", 700).alias("latency_ms"))
 
     events = F.slice(F.array(heartbeat, fault(1), fault(2), fault(3)), 1, F.greatest(n_events, F.lit(1)))
     events = F.when(n_events == 0, F.array().cast("array<struct<type:string,severity:string,latency_ms:int>>")) \
         .otherwise(events)
-    conn = _cycle(r1, CONNECTIVITY)
+    model = _cycle(_draw(rid, seed, "model", 1000), DEVICE_MODELS)
     doc = F.struct(
         F.concat(F.lit("TRM"), F.lpad((F.lit(1000) + F.pmod(rid, F.lit(9000))).cast("string"), 6, "0")).alias("terminal_id"),
         F.col("merchant_id"),
         F.date_format("_reported", "yyyy-MM-dd'T'HH:mm:ss").alias("reported_at"),
         F.struct(
-            _cycle(r1, DEVICE_MODELS).alias("model"),
-            _cycle(r2, FIRMWARE_VERSIONS).alias("firmware_version"),
-            conn.alias("connectivity"),
-            F.when(conn != "cellular", (F.lit(20) + F.pmod(r2, F.lit(80))).cast("int")).alias("battery_percent"),
+            model.alias("model"),
+            _cycle(_draw(rid, seed, "firmware", 1000), FIRMWARE_VERSIONS).alias("firmware_version"),
+            _cycle(_draw(rid, seed, "connectivity", 1000), CONNECTIVITY).alias("connectivity"),
+            # The first model runs on mains power.
+            F.when(model != DEVICE_MODELS[0], (100 - _draw(rid, seed, "battery", 95)).cast("int")).alias("battery_percent"),
         ).alias("device"),
         events.alias("events"),
     )

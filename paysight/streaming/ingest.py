@@ -21,13 +21,14 @@ from paysight.streaming.store import BatchStore
 def read_delivered(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of delivered Parquet files with the table's declared schema.
 
-    ``path`` is a landing folder, or a single ``.parquet`` file, which is read
-    from its folder through a file-name filter.
+    ``path`` is a folder, such as a table that Spark wrote, or a single file,
+    which is read from its folder through a file-name filter.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.rstrip("/").endswith(".parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

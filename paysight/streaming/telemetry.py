@@ -26,7 +26,7 @@ class EventSummaryPipeline:
             return
         kept, quarantine = documents.parse_reports(batch)
         s.write("quarantine", quarantine, batch_id)
-        digests = kept.withColumn("digest", F.sha2(F.col("document"), 256))
+        digests = kept.withColumnRenamed("payload_key", "digest")
         seen = s.read("seen", "digest STRING", before=batch_id)
         fresh = digests.join(seen, "digest", "left_anti")
         s.write("seen", fresh.select("digest"), batch_id)

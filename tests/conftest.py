@@ -50,8 +50,11 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (int, float, decimal.Decimal)):
-        return round(float(v), 4)
+    if isinstance(v, decimal.Decimal):
+        # Whole amounts come back as either kind of number; both are exact.
+        return int(v) if v == v.to_integral_value() else v.normalize()
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -80,12 +83,14 @@ def sql_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def close(a, b) -> bool:
+    """Equal; only where one side is a double may the last digits differ."""
     if a == b:
         return True
-    if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 1e-3 * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
         return all(close(x, y) for x, y in zip(a, b))
+    numbers = (int, float, decimal.Decimal)
+    if isinstance(a, numbers) and isinstance(b, numbers) and (isinstance(a, float) or isinstance(b, float)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9)
     return False
 
 

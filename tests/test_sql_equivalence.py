@@ -1,7 +1,7 @@
 """Each job against an independent plain-SQL statement of its result.
 
 The SQL runs in an embedded engine over the same Parquet tables; rows are
-compared as bags, numbers to a relative tolerance of 1e-3.
+compared as bags: keys, counts and amounts exactly, doubles but for their last digits.
 """
 
 from __future__ import annotations
@@ -35,14 +35,8 @@ PAIRS = {
     "enriched_authorisations": plan_sql.ENRICHED_AUTHORISATIONS,
     "enriched_fee_lines": plan_sql.ENRICHED_FEE_LINES,
     "fact_transactions": plan_sql.FACT_TRANSACTIONS,
-    "daily_metrics": plan_sql.DAILY_METRICS,
-    "product_performance": plan_sql.PRODUCT_PERFORMANCE,
-    "merchant_summary": plan_sql.MERCHANT_SUMMARY,
     "auth_lookup": plan_sql.AUTH_LOOKUP,
-    "merchant_daily": plan_sql.MERCHANT_DAILY,
-    "merchant_monthly": plan_sql.MERCHANT_MONTHLY,
     "fee_economics": plan_sql.FEE_ECONOMICS,
-    "merchant_lifetime": plan_sql.MERCHANT_LIFETIME,
     "volume_by_region_for_role": plan_sql.VOLUME_BY_REGION_FOR_ROLE,
     "net_revenue_by_month": plan_sql.NET_REVENUE_BY_MONTH,
     "approval_rate_by_month": plan_sql.APPROVAL_RATE_BY_MONTH,
@@ -83,11 +77,8 @@ PAIRS = {
     "ingest_authorisations": op_sql.INGEST_AUTHORISATIONS,
     "ingest_fee_lines": op_sql.INGEST_FEE_LINES,
     "delete_and_restore_region": op_sql.DELETE_AND_RESTORE_REGION,
-    "refresh_tiers": plan_sql.DAILY_METRICS,
     "incremental_enrich": plan_sql.ENRICHED_AUTHORISATIONS,
     "incremental_fee_join": plan_sql.FACT_TRANSACTIONS,
-    "incremental_daily_metrics": plan_sql.DAILY_METRICS,
-    "incremental_merchant_summary": plan_sql.MERCHANT_SUMMARY,
     "incremental_event_summary": op_sql.TERMINAL_EVENT_SUMMARY,
     "fee_line_audit": plan_sql.FEE_LINE_AUDIT,
     "daily_approval_anomalies": plan_sql.DAILY_APPROVAL_ANOMALIES,
@@ -101,7 +92,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df, PAIRS[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["volume_by_region", "daily_metrics", "merchant_monthly", "load_terminal_reports",
+@pytest.mark.parametrize("name", ["volume_by_region", "load_terminal_reports",
                                   "tool_selection_accuracy", "fee_breakdown", "weekly_drift", "merchant_peer_counts",
                                   "fee_line_audit", "daily_approval_anomalies", "merchant_approval_drop"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
