@@ -8,6 +8,8 @@ return the table read back, so what a caller sees is what was stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from paysight.streaming import ingest, telemetry
 from paysight.streaming import tiers as stream_tiers
 from paysight.streaming.store import BatchStore
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
@@ -208,44 +212,43 @@ def build_and_test_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = files.save_table(marts.merchant_monthly(daily), f"{root}/merchant_monthly")
     fees = files.save_table(marts.fee_economics(sf, sa), f"{root}/fee_economics")
     lifetime = files.save_table(marts.merchant_lifetime(sm, daily), f"{root}/merchant_lifetime")
-    return quality.test_report(mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime))
+    return mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime)
+
 
+def mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime) -> DataFrame:
+    """Failing rows of the generic and singular tests of the staging models and marts.
 
-def mart_tests(sa, sm, sf, sp, daily, monthly, fees, lifetime) -> dict[str, DataFrame]:
-    """The generic and singular tests of the staging models and marts, by name."""
+    Tests of single rows are counted together, in one pass over each table.
+    """
     Q = quality
     segments = ["Enterprise", "Mid-Market", "SMB"]
     results = ["Approved", "Declined", "Referred"]
-    tests = {
-        "unique_stg_merchants_merchant_id": Q.unique(sm, ["merchant_id"]),
-        "not_null_stg_merchants_merchant_id": Q.not_null(sm, "merchant_id"),
-        "unique_stg_authorisations_auth_id": Q.unique(sa, ["auth_id"]),
-        "not_null_stg_authorisations_auth_id": Q.not_null(sa, "auth_id"),
-        "unique_stg_fee_lines_fee_line_id": Q.unique(sf, ["fee_line_id"]),
-        "not_null_stg_fee_lines_fee_line_id": Q.not_null(sf, "fee_line_id"),
-        "unique_stg_payment_products_product_id": Q.unique(sp, ["product_id"]),
-        "not_null_stg_payment_products_product_id": Q.not_null(sp, "product_id"),
-        "unique_merchant_lifetime_merchant_id": Q.unique(lifetime, ["merchant_id"]),
-        "not_null_merchant_lifetime_merchant_id": Q.not_null(lifetime, "merchant_id"),
-        "not_null_stg_authorisations_merchant_id": Q.not_null(sa, "merchant_id"),
-        "not_null_merchant_daily_merchant_id": Q.not_null(daily, "merchant_id"),
-        "not_null_merchant_daily_auth_date": Q.not_null(daily, "auth_date"),
-        "not_null_merchant_monthly_merchant_id": Q.not_null(monthly, "merchant_id"),
-        "not_null_merchant_monthly_processed_volume_eur": Q.not_null(monthly, "processed_volume_eur"),
-        "not_null_fee_economics_fee_type": Q.not_null(fees, "fee_type"),
-        "not_null_fee_economics_net_fee_revenue_eur": Q.not_null(fees, "net_fee_revenue_eur"),
-        "not_null_merchant_lifetime_has_transacted": Q.not_null(lifetime, "has_transacted"),
-        "accepted_values_stg_merchants_merchant_segment": Q.accepted_values(sm, "merchant_segment", segments),
-        "accepted_values_merchant_lifetime_merchant_segment": Q.accepted_values(lifetime, "merchant_segment", segments),
-        "accepted_values_stg_authorisations_auth_result": Q.accepted_values(sa, "auth_result", results),
+    tables = {
+        "stg_merchants": sm, "stg_authorisations": sa, "stg_fee_lines": sf, "stg_payment_products": sp,
+        "merchant_daily": daily, "merchant_monthly": monthly, "fee_economics": fees, "merchant_lifetime": lifetime,
+    }
+    filled = {
+        "stg_merchants": ["merchant_id"], "stg_authorisations": ["auth_id", "merchant_id"], "stg_fee_lines": ["fee_line_id"],
+        "stg_payment_products": ["product_id"], "merchant_daily": ["merchant_id", "auth_date"],
+        "merchant_monthly": ["merchant_id", "processed_volume_eur"], "fee_economics": ["fee_type", "net_fee_revenue_eur"],
+        "merchant_lifetime": ["merchant_id", "has_transacted"],
+    }
+    row_tests = {t: {f"not_null_{t}_{c}": F.col(c).isNull() for c in columns} for t, columns in filled.items()}
+    for t, c, values in (("stg_merchants", "merchant_segment", segments), ("merchant_lifetime", "merchant_segment", segments),
+                         ("stg_authorisations", "auth_result", results)):
+        row_tests[t][f"accepted_values_{t}_{c}"] = ~F.col(c).isin(values)
+    row_tests["merchant_monthly"]["assert_approval_rate_in_range"] = ~F.col("approval_rate_pct").between(0, 100)
+    keys = {"stg_merchants": "merchant_id", "stg_authorisations": "auth_id", "stg_fee_lines": "fee_line_id",
+            "stg_payment_products": "product_id", "merchant_lifetime": "merchant_id"}
+    tests = {f"unique_{t}_{key}": Q.unique(tables[t], [key]) for t, key in keys.items()}
+    tests |= {
         "relationships_stg_authorisations_merchant_id": Q.relationships(sa, "merchant_id", sm, "merchant_id"),
-        "assert_approval_rate_in_range": Q.in_range(monthly, "approval_rate_pct", 0, 100),
         "assert_monthly_volume_reconciles": Q.reconcile(
             monthly.agg(F.sum("processed_volume_eur").alias("v")), sa.agg(F.sum("approved_amount").alias("v"))
         ),
         "assert_revenue_not_above_total_fees": Q.group_invariant(fees, ["fee_type"], "net_fee_revenue_eur", "total_fees_eur"),
     }
-    return tests
+    return Q.test_report(tests, [Q.count_violations(tables[t], checks) for t, checks in row_tests.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -274,12 +277,14 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_monitor(spark: SparkSession, tables_dir: str, measured_at: str = DEFAULT_MEASURED_AT,
                  results_path: str | None = None) -> DataFrame:
-    """Measure the NULL_COUNT rules and append them, stamped, to a results table."""
+    """Measure the NULL_COUNT rules and append them, stamped, to a results table.
+
+    Give ``results_path`` to keep a history; a stamp that is already there is not repeated.
+    """
     tables = _source_tables(spark, tables_dir, ["authorisations", "fee_lines"])
     measured = quality.measure_null_counts(tables, quality.DEFAULT_NULL_RULES, measured_at)
     path = results_path or run_folder(spark, "monitor_results")
-    measured.write.mode("append").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = files.append_rows(measured, path, ["table_name", "column_name", "metric_name", "measured_at"])
     return stored.filter(F.col("measured_at") == F.lit(measured_at).cast("timestamp_ntz")).select(*measured.columns)
 
 
@@ -626,11 +631,13 @@ def incremental_merchant_summary(spark: SparkSession, tables_dir: str, root: str
 
 
 def refresh_report(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Refresh history per tier table and batch, with staleness of the data behind each refresh."""
-    log = _tier_pipeline(spark, tables_dir, root, files_per_batch).refresh_log()
-    return log.withColumn(
-        "refresh_seconds", F.timestamp_diff("MILLISECOND", "refresh_start_time", "refresh_end_time") / 1000.0
-    ).orderBy("table_name", "batch")
+    """Refresh history per tier table and batch, and by how much its data is older than the newest."""
+    refreshes = _tier_pipeline(spark, tables_dir, root, files_per_batch).refresh_log()
+    newest = F.max("data_timestamp").over(Window.partitionBy("table_name"))
+    return refreshes.withColumns({
+        "refresh_seconds": F.timestamp_diff("MILLISECOND", "refresh_start_time", "refresh_end_time") / 1000.0,
+        "staleness_seconds": F.timestamp_diff("SECOND", "data_timestamp", newest),
+    }).orderBy("table_name", "refresh_id")
 
 
 def incremental_event_summary(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -645,7 +652,11 @@ def incremental_event_summary(spark: SparkSession, tables_dir: str, root: str |
 # ---------------------------------------------------------------------------
 
 def ground_truth_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions"))
+    """The evaluation input; how many questions expect a tool is logged."""
+    truth = evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions"))
+    n = evaluation.questions_with_tools(truth).first()
+    log.info("%s of %s questions expect a tool", n["questions_with_tools"], n["questions"])
+    return truth
 
 
 def _tool_scores(spark: SparkSession, d: str) -> DataFrame:
@@ -692,13 +703,15 @@ def build_search_index(spark: SparkSession, tables_dir: str, root: str | None =
     """Write postings and document attributes; a refresh indexes only documents not yet indexed."""
     root = root or run_folder(spark, "search_index")
     docs = _docs(spark, tables_dir)
-    try:
-        known = spark.read.parquet(f"{root}/attributes").select("corpus", "doc_id")
-        docs = docs.join(known, ["corpus", "doc_id"], "left_anti")
-    except Exception:
-        pass
-    search.postings(docs).write.mode("append").parquet(f"{root}/postings")
-    search.attributes(docs, _t(spark, tables_dir, "merchants")).write.mode("append").parquet(f"{root}/attributes")
+    # A refresh counts once its attributes are written; one that stopped before is written again.
+    known, refresh = files.stored_table(spark, f"{root}/attributes"), 0
+    if known is not None:
+        last = known.agg(F.max("refresh")).first()[0]
+        refresh = 0 if last is None else last + 1
+        done = known.filter(F.col("refresh") < refresh).select("corpus", "doc_id")
+        docs = docs.join(done, ["corpus", "doc_id"], "left_anti")
+    search.postings(docs).write.mode("overwrite").parquet(f"{root}/postings/refresh={refresh}")
+    search.attributes(docs, _t(spark, tables_dir, "merchants")).write.mode("overwrite").parquet(f"{root}/attributes/refresh={refresh}")
     return spark.read.parquet(f"{root}/postings").select("corpus", "doc_id", "term", "tf", "doc_length")
 
 

@@ -9,9 +9,11 @@ then takes the latest non-NULL UPDATE value after that reset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysight.sources import files
+
 MERCHANT_COLUMNS = [
     "merchant_id", "dba_name", "mcc", "mcc_description", "merchant_segment", "risk_tier", "country_code",
     "acquiring_region", "onboarded_date", "terminal_count", "contact_email",
@@ -70,6 +72,65 @@ def as_of(merchants: DataFrame, changes: DataFrame, version: int) -> DataFrame:
     return apply_changes(merchants, changes.filter(F.col("commit_version") <= F.lit(version)))
 
 
+def merchant_history(merchants: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per merchant and period of validity: ``valid_from`` to before ``valid_to``.
+
+    ``merchants`` is the state before the first change, so its rows have no
+    ``valid_from``; the latest rows have no ``valid_to``. Periods in which a
+    merchant doesn't exist are left out. At each moment the changes made until
+    then apply in their usual order, which running maxima over time give without
+    replaying them one by one.
+    """
+    until = Window.partitionBy("merchant_id").orderBy("changed_at").rangeBetween(Window.unboundedPreceding, 0)
+    ch = changes.filter(F.col("changed_at").isNotNull()).dropDuplicates(["change_id"]).withColumn("_ord", _order())
+    before = merchants.select("merchant_id", F.struct(*FEED_FIELDS).alias("_base")).dropDuplicates(["merchant_id"])
+    kind = F.col("change_type")
+    running = ch.select(
+        "merchant_id", "changed_at", "change_id",
+        F.max(F.when(kind.isin("INSERT", "DELETE"), F.struct("_ord", "change_type", *FEED_FIELDS))).over(until).alias("_reset"),
+        *[F.max(F.when((kind == "UPDATE") & F.col(f).isNotNull(), F.struct("_ord", F.col(f).alias("v")))).over(until).alias(f"_u_{f}")
+          for f in FEED_FIELDS],
+    )
+    in_time = Window.partitionBy("merchant_id").orderBy("changed_at", "change_id")
+    # Of changes at the same moment the last row stands for all.
+    periods = running.withColumn("valid_to", F.lead("changed_at").over(in_time)).filter(
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at")))
+    inserted, reset = F.col("_reset.change_type") == "INSERT", F.col("_reset._ord")
+
+    def value(f: str) -> F.Column:
+        updated = F.when(reset.isNull() | (F.col(f"_u_{f}._ord") > reset), F.col(f"_u_{f}.v"))
+        return F.coalesce(updated, F.when(inserted, F.col(f"_reset.{f}")).otherwise(F.col(f"_base.{f}"))).alias(f)
+
+    changed = periods.join(before, "merchant_id", "left").filter(
+        F.coalesce(inserted, F.col("_base").isNotNull())
+    ).select("merchant_id", F.col("changed_at").alias("valid_from"), "valid_to", *[value(f) for f in FEED_FIELDS])
+    first = ch.groupBy("merchant_id").agg(F.min("changed_at").alias("valid_to"))
+    unchanged = before.join(first, "merchant_id", "left").select(
+        "merchant_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to", "_base.*")
+    return unchanged.unionByName(changed)
+
+
+def enrich_at(attempts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each attempt with its merchant as it stood at ``auth_timestamp``.
+
+    Periods are split by month and joined on merchant and month, so an attempt
+    meets only the periods of its own month, however long a merchant's history.
+    """
+    month = F.trunc(F.to_date("auth_timestamp"), "month")
+    a = attempts.withColumn("_month", month)
+    first, last = a.agg(F.min("_month"), F.max("_month")).first()
+    start = F.greatest(F.trunc(F.to_date("valid_from"), "month"), F.lit(first).cast("date"))
+    end = F.least(F.trunc(F.to_date("valid_to"), "month"), F.lit(last).cast("date"))
+    monthly = history.filter(start <= end).withColumn(
+        "_month", F.explode(F.sequence(start, end, F.expr("interval 1 month")))
+    ).select(F.col("merchant_id").alias("_merchant"), F.col("_month").alias("_in"), "valid_from", "valid_to", *FEED_FIELDS)
+    at = F.col("auth_timestamp")
+    valid = (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    same = (F.col("merchant_id") == F.col("_merchant")) & (F.col("_month") == F.col("_in"))
+    return a.join(monthly, same & valid, "left").select(
+        *attempts.columns, F.col("_merchant").isNotNull().alias("merchant_present"), *FEED_FIELDS)
+
+
 def last_applied(changes: DataFrame) -> DataFrame:
     """The ordering key of the latest change, as a one-row watermark."""
     return changes.agg(F.max(_order()).alias("watermark"))
@@ -89,10 +150,7 @@ class MerchantDimension:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return files.stored_table(self.spark, f"{self.root}/_commits")
 
     def current(self) -> tuple[int, DataFrame | None, object]:
         commits = self._commits()

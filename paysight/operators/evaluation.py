@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
+from paysight.operators.text import STOP_WORDS
 
 _NUMBER = r"\d[\d,]*(?:\.\d+)?"
 _WORD = r"[^\p{L}\p{N}]+"
@@ -87,7 +88,7 @@ def _figures(c: Column) -> Column:
 
 def _words(c: Column) -> Column:
     toks = F.split(F.lower(F.coalesce(c, F.lit(""))), _WORD)
-    return F.array_distinct(F.filter(toks, lambda x: F.length(x) > 3))
+    return F.array_distinct(F.filter(toks, lambda x: (x != "") & ~x.isin(*STOP_WORDS)))
 
 
 def _overlap(a: Column, b: Column) -> Column:
@@ -131,6 +132,24 @@ def score_answers(spans: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def score_sheet(spans: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per run and metric: number of scores, their mean and the questions scored below one half.
+
+    Tool selection counts only for questions that expect a tool, as no run can
+    match the others.
+    """
+    answers = score_answers(spans, truth).select("run_id", "question_id", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("score")) for m in ("answer_correctness", "logical_consistency")])))
+    with_tools = truth.filter(F.col("tool_count") > 0).select("question_id")
+    tools = tool_selection(spans, truth).join(with_tools, "question_id", "left_semi").select(
+        "run_id", "question_id", F.lit("tool_selection_accuracy").alias("metric"), "score")
+    failed = F.col("score") < 0.5
+    return answers.unionByName(tools).groupBy("run_id", "metric").agg(
+        F.count("score").alias("questions"), F.avg("score").alias("mean_score"), F.count_if(failed).alias("failing"),
+        F.array_sort(F.collect_list(F.when(failed, F.col("question_id")))).alias("failing_questions"),
+    )
+
+
 def trace_summary(spans: DataFrame) -> DataFrame:
     """Per (run, thread, turn): spans, tool calls, tools used, time and tokens."""
     return spans.groupBy("run_id", "thread_id", "turn").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
@@ -80,6 +80,24 @@ def measure_null_counts(tables: dict[str, DataFrame], rules: Sequence[MonitorRul
     return out
 
 
+def null_history(df: DataFrame, table_name: str, columns: Sequence[str], landed: str = "loaded_at") -> DataFrame:
+    """Rows and NULLs per column at the end of every day since the first row landed.
+
+    The table is reduced to one row per day first; running totals then fill the
+    days on which nothing landed.
+    """
+    per_day = df.groupBy(F.to_date(landed).alias("measured_on")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    days = per_day.agg(F.explode(F.sequence(F.min("measured_on"), F.max("measured_on"))).alias("measured_on"))
+    by_column = days.join(per_day, "measured_on", "left").select("measured_on", "_rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(f"_n{i}", F.lit(0)).alias("new_nulls")) for i, c in enumerate(columns)])))
+    until = Window.partitionBy("column_name").orderBy("measured_on")
+    return by_column.select(
+        F.lit(table_name).alias("table_name"), "column_name", "measured_on", F.sum("_rows").over(until).alias("row_count"),
+        F.sum("new_nulls").over(until).alias("null_count"), "new_nulls",
+    )
+
+
 def column_metrics(df: DataFrame, table_name: str, key_columns: Iterable[str], fresh_columns: Iterable[str], as_of: str) -> DataFrame:
     """DUPLICATE_COUNT and UNIQUE_COUNT of key columns; FRESHNESS of load-time columns."""
     keys, fresh = list(key_columns), list(fresh_columns)
@@ -154,7 +172,7 @@ def group_invariant(df: DataFrame, by: Sequence[str], lhs: str, rhs: str) -> Dat
 
 
 def reconcile(left_total: DataFrame, right_total: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """One row when two totals (column ``v``) differ by more than ``tolerance``.
+    """One row when two totals (column ``v``) differ by more than ``tolerance`` or only one is NULL.
 
     Both totals are stacked and folded in one aggregation, so no join is needed.
     """
@@ -166,14 +184,25 @@ def reconcile(left_total: DataFrame, right_total: DataFrame, tolerance: float =
         F.sum(F.when(F.col("_side") == "r", F.col("v"))).alias("right_total"),
     )
     return both.withColumn("difference", F.abs(F.col("left_total") - F.col("right_total"))).filter(
-        F.col("difference") > F.lit(tolerance)
+        (F.col("difference") > F.lit(tolerance)) | (F.col("left_total").isNull() != F.col("right_total").isNull())
     )
 
 
-def test_report(tests: dict[str, DataFrame]) -> DataFrame:
-    """``(test_name, failing_rows, status)`` for named violation queries, failures first."""
+def count_violations(df: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """``(test_name, failing_rows)`` for tests of single rows, counted in one pass over the table."""
+    counts = df.agg(*[F.count_if(violated).alias(f"_{i}") for i, violated in enumerate(tests.values())])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("test_name"), F.col(f"_{i}").alias("failing_rows")) for i, name in enumerate(tests)])))
+
+
+def test_report(tests: dict[str, DataFrame], counted: Sequence[DataFrame] = ()) -> DataFrame:
+    """``(test_name, failing_rows, status)``, failures first.
+
+    ``tests`` are named violation queries, ``counted`` results of ``count_violations``.
+    """
     parts = [df.agg(F.count(F.lit(1)).alias("failing_rows")).select(F.lit(name).alias("test_name"), "failing_rows")
              for name, df in tests.items()]
+    parts += counted
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -100,13 +100,14 @@ def bm25(post: DataFrame, terms: DataFrame, stats: tuple[DataFrame, DataFrame] |
     return j.groupBy("query_id", "corpus", "doc_id").agg(F.sum(part).alias("score"))
 
 
-def top_k(scored: DataFrame, k: int, by: Sequence[str] = ("query_id", "corpus")) -> DataFrame:
-    """Per group, the k highest scores above zero, ties by doc_id."""
+def top_k(scored: DataFrame, k: int | None, by: Sequence[str] = ("query_id", "corpus")) -> DataFrame:
+    """Per group, the k highest scores above zero (all with None), ties by doc_id."""
     w = Window.partitionBy(*by).orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    return scored.filter(F.col("score") > 0).withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    ranked = scored.filter(F.col("score") > 0).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked if k is None else ranked.filter(F.col("rank") <= k)
 
 
-def keyword_search(post: DataFrame, queries: DataFrame, k: int = 15) -> DataFrame:
+def keyword_search(post: DataFrame, queries: DataFrame, k: int | None = 15) -> DataFrame:
     hits = top_k(bm25(post, query_terms(queries)), k)
     return hits.select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
 
@@ -157,7 +158,7 @@ def trigram_vectors(df: DataFrame, id_cols: Sequence[str], text_col: str) -> Dat
     return counts.join(norm, list(id_cols)).select(*id_cols, "dim", (F.col("w") / F.col("_norm")).alias("w"))
 
 
-def vector_search(docs: DataFrame, queries: DataFrame, k: int = 15) -> DataFrame:
+def vector_search(docs: DataFrame, queries: DataFrame, k: int | None = 15) -> DataFrame:
     """Cosine similarity of query and document trigram vectors, top k per corpus."""
     dv = trigram_vectors(docs.filter(F.col("text").isNotNull()), ["corpus", "doc_id"], "text")
     qv = trigram_vectors(queries.select(F.col("question_id").alias("query_id"), "question"), ["query_id"], "question")
@@ -168,10 +169,10 @@ def vector_search(docs: DataFrame, queries: DataFrame, k: int = 15) -> DataFrame
     return hits.select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
 
 
-def hybrid_search(post: DataFrame, docs: DataFrame, queries: DataFrame, k: int = 15, depth: int = 50) -> DataFrame:
-    """Reciprocal rank fusion of the keyword and semantic rank lists (each to ``depth``)."""
-    kw = keyword_search(post, queries, depth).select("question_id", "corpus", "doc_id", F.col("rank").alias("kr"))
-    vs = vector_search(docs, queries, depth).select("question_id", "corpus", "doc_id", F.col("rank").alias("vr"))
+def hybrid_search(post: DataFrame, docs: DataFrame, queries: DataFrame, k: int = 15) -> DataFrame:
+    """Reciprocal rank fusion of the keyword and semantic rank lists."""
+    kw = keyword_search(post, queries, None).select("question_id", "corpus", "doc_id", F.col("rank").alias("kr"))
+    vs = vector_search(docs, queries, None).select("question_id", "corpus", "doc_id", F.col("rank").alias("vr"))
     fused = kw.join(vs, ["question_id", "corpus", "doc_id"], "full").select(
         F.col("question_id").alias("query_id"), "corpus", "doc_id",
         (F.coalesce(1.0 / (RRF_K + F.col("kr")), F.lit(0.0)) + F.coalesce(1.0 / (RRF_K + F.col("vr")), F.lit(0.0))).alias("score"),

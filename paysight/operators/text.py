@@ -127,15 +127,17 @@ def sentiment(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def label_vs_rating(labelled: DataFrame, label: str, rating: str = "rating") -> DataFrame:
+    """Texts, rated texts and mean rating per label, lowest rating first."""
     return labelled.groupBy(label).agg(
-        F.count(F.lit(1)).alias("rows"), X.round_decimal_ratio(F.sum(rating), F.count(rating), 2, 6).alias("avg_rating")
-    )
+        F.count(F.lit(1)).alias("feedback_count"), F.count(rating).alias("rated_count"),
+        X.round_decimal_ratio(F.sum(rating), F.count(rating), 2, 6).alias("avg_rating"),
+    ).orderBy(F.col("avg_rating").asc_nulls_last(), label)
 
 
 STOP_WORDS = tuple(
     "the and for with our are was not this that have has but you your from they them their when then than "
     "again month very still just what which about into been were will would could should there here more "
-    "also only some such please".split()
+    "also only some such please a an as at be by can did do had he if in is it its me my no of on or out so to up us we".split()
 )
 
 
@@ -151,7 +153,6 @@ def summarise_by_group(df: DataFrame, group: str, id_col: str, text_col: str, n_
     words = (
         df.filter(F.col(text_col).isNotNull())
         .select(group, id_col, F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"))
-        .filter(F.length("term") > 3)
         .join(F.broadcast(stop), "term", "left_anti")
     )
     groups = df.select(group).distinct().count()
@@ -180,6 +181,6 @@ def summarise_by_group(df: DataFrame, group: str, id_col: str, text_col: str, n_
         F.col(f"_best.{id_col}").alias("example_id"),
         F.concat(
             F.lit("Merchants mostly mention "), F.array_join("top_terms", ", "), F.lit(". Typical comment: \""),
-            F.substring(F.regexp_replace(F.col("_best._text"), r"(?U)\s+", " "), 1, 280), F.lit("\""),
+            F.regexp_replace(F.col("_best._text"), r"(?U)\s+", " "), F.lit("\""),
         ).alias("summary"),
     )

@@ -264,16 +264,15 @@ def merchant_summary(ea: DataFrame) -> DataFrame:
 def auth_lookup(ea: DataFrame, keys: Iterable[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Sixteen-column serving projection, optionally answering a batch of key lookups.
 
-    Up to a thousand keys become an ``IN`` filter that reaches the Parquet
-    scan (and its min/max statistics on a table sorted by auth_id); larger
-    batches become a semi join against the distinct keys.
+    The range of the keys reaches the Parquet scan and its statistics on a
+    table sorted by auth_id; a semi join then keeps the keys asked for.
     """
     proj = ea.select(*LOOKUP_COLUMNS)
     if keys is None:
         return proj
     wanted = sorted(set(keys))
-    if len(wanted) <= 1000:
-        return proj.filter(F.col("auth_id").isin(wanted))
+    if not wanted:
+        return proj.filter(F.lit(False))
     session = spark or proj.sparkSession
     key_df = session.createDataFrame([(k,) for k in wanted], "auth_id STRING")
-    return proj.join(key_df, "auth_id", "left_semi")
+    return proj.filter(F.col("auth_id").between(wanted[0], wanted[-1])).join(key_df, "auth_id", "left_semi")

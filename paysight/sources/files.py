@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +30,31 @@ def save_table(
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Append a query result or literal rows to a stored table."""
-    return save_table(df, path, mode="append")
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path``, or None if nothing is stored there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def write_clustered(df: DataFrame, path: str, key: str, partitions: int | None = None) -> DataFrame:
+def append_rows(df: DataFrame, path: str, key: Iterable[str]) -> DataFrame:
+    """Append the rows whose ``key`` the stored table doesn't hold yet, and return the whole table."""
+    stored = stored_table(df.sparkSession, path)
+    new = df if stored is None else df.join(stored.select(*key), list(key), "left_anti").select(*df.columns)
+    return save_table(new, path, mode="append")
+
+
+def write_clustered(df: DataFrame, path: str, key: str) -> DataFrame:
     """Lay a serving table out by its lookup key: range-partitioned and sorted.
 
     Each file then covers a narrow key range, so Parquet min/max statistics
-    let a point or batch lookup skip nearly every file and row group.
+    let a point or batch lookup skip nearly every file and row group. The number
+    of files follows the size of the data.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (
-        df.repartitionByRange(n, F.col(key))
-        .sortWithinPartitions(key)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    df.repartitionByRange(F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

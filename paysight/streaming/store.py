@@ -51,14 +51,14 @@ class BatchStore:
               cluster_by: list[str] | None = None) -> None:
         """Write one batch's rows.
 
-        ``partition_by`` makes one folder per value (one file per value per
-        batch); ``cluster_by`` instead sorts rows within each file so Parquet
+        ``partition_by`` makes one folder per value, with more files for
+        values of many rows; ``cluster_by`` instead sorts rows within each file so Parquet
         row-group statistics prune reads on those columns without creating a
         folder per value in every batch.
         """
         path = f"{self.root}/{name}/batch={batch_id}"
         if partition_by:
-            df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         elif cluster_by:
             df.sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
         else:
@@ -98,10 +98,14 @@ class BatchStore:
         ids = [b for b in self.committed() if before is None or b < before]
         for b in reversed(ids):
             try:
-                return self.spark.read.parquet(f"{self.root}/{name}/v={b}")
+                return self.version(name, b)
             except AnalysisException:
                 continue
         return None
 
+    def version(self, name: str, batch_id: int) -> DataFrame:
+        """The version of a state table that one batch wrote."""
+        return self.spark.read.parquet(f"{self.root}/{name}/v={batch_id}")
+
     def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")

@@ -16,7 +16,8 @@ batch, in fixed order:
 5. one refresh-log row per table records action, trigger, rows and timing.
 
 When the reference data (merchants, products) differs from what earlier
-batches used, every tier is rebuilt from the stored raw rows.
+batches used, every tier is rebuilt from the stored raw rows, also when no new
+row has landed since.
 """
 
 from __future__ import annotations
@@ -34,8 +35,11 @@ from paysight.streaming.store import BatchStore
 TIER_TABLES = ("enriched_authorisations", "enriched_fee_lines", "fact_transactions", "daily_metrics",
                "product_performance", "merchant_summary")
 
+# Stored batches are numbered in these steps, which leaves room for rebuilds between two stream batches.
+BATCH_STEP = 1000
+
 LOG_SCHEMA = (
-    "table_name STRING, batch BIGINT, refresh_action STRING, refresh_trigger STRING, rows_changed BIGINT, "
+    "table_name STRING, refresh_id BIGINT, refresh_action STRING, refresh_trigger STRING, rows_changed BIGINT, "
     "data_timestamp TIMESTAMP_NTZ, refresh_start_time TIMESTAMP_NTZ, refresh_end_time TIMESTAMP_NTZ"
 )
 
@@ -118,7 +122,8 @@ class TierPipeline:
         return df.select(*cols)
 
     def daily_metrics(self) -> DataFrame:
-        day = self.store.state("day_state")
+        # Days known from fee lines only have no row until one of their attempts is enriched.
+        day = self.store.state("day_state").filter(F.col("auth_attempts") > 0)
         return T.finish_daily(day.select("auth_date", *_SUM_COLS), day.select("auth_date", "active_merchants"),
                               day.select("auth_date", *_FEE_COLS))
 
@@ -144,7 +149,26 @@ class TierPipeline:
         s.write(name, rows.select(*self.schemas[name].fieldNames()), batch_id, cluster_by=[part])
         return s.written(name, batch_id, self.schemas[name])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, stream_batch: int) -> None:
+        """Take one micro-batch of the stream through all tiers."""
+        self._refresh(batch, stream_batch * BATCH_STEP)
+
+    def catch_up(self) -> None:
+        """Rebuild the tiers if the reference data has changed since the last batch."""
+        done = self.store.refresh()
+        meta = self.store.state("meta")
+        if meta is None or meta.collect()[0]["fingerprint"] == self._reference():
+            return
+        nothing = tagged_union(*[self.spark.createDataFrame([], SCHEMAS[t]) for t in ("authorisations", "fee_lines")])
+        self._refresh(nothing, done[-1] + 1)
+
+    def _reference(self) -> str:
+        # Reference data is fixed for the life of one run; a restart with changed data re-digests it.
+        if self._fingerprint is None:
+            self._fingerprint = _fingerprint(self.merchants) + "/" + _fingerprint(self.products)
+        return self._fingerprint
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         started = dt.datetime.now()
         s = self.store
         s.refresh()
@@ -154,14 +178,12 @@ class TierPipeline:
         batch = batch.persist()
         data_ts = batch.select(F.greatest(F.col("a.loaded_at"), F.col("f.loaded_at")).alias("t")).agg(F.max("t")).collect()[0][0]
 
-        # Reference data is fixed for the life of one run; a restart with changed data re-digests it.
-        if self._fingerprint is None:
-            self._fingerprint = _fingerprint(self.merchants) + "/" + _fingerprint(self.products)
+        reference = self._reference()
         meta = s.state("meta", before=batch_id)
         meta_row = None if meta is None else meta.collect()[0]
-        full = bool(prior_ids) and meta_row is not None and meta_row["fingerprint"] != self._fingerprint
+        full = bool(prior_ids) and meta_row is not None and meta_row["fingerprint"] != reference
         epoch = batch_id if full else (0 if meta_row is None else int(meta_row["epoch"]))
-        s.write_state("meta", self.spark.createDataFrame([(epoch, self._fingerprint)], "epoch BIGINT, fingerprint STRING"), batch_id)
+        s.write_state("meta", self.spark.createDataFrame([(epoch, reference)], "epoch BIGINT, fingerprint STRING"), batch_id)
 
         # 1. Raw rows not landed before (raw stores span all epochs).
         auths = batch.filter(F.col("a").isNotNull()).select("a.*").dropDuplicates(["auth_id"]).withColumn(
@@ -178,6 +200,8 @@ class TierPipeline:
             ea_new = T.enrich_attempts(all_auths, self.merchants, self.products)
             candidates = s.read("raw_fees", self.schemas["raw_fees"], before=batch_id).unionByName(new_fees)
             action = "FULL"
+            if data_ts is None:
+                data_ts = all_auths.select("loaded_at").unionByName(candidates.select("loaded_at")).agg(F.max("loaded_at")).collect()[0][0]
         else:
             ea_new = T.enrich_attempts(new_auths, self.merchants, self.products)
             pending = s.state("pending_fees", before=batch_id)
@@ -242,7 +266,9 @@ class TierPipeline:
             F.count_distinct(F.struct("payment_product_name", "payment_channel")).alias("products"),
             F.count_distinct(F.struct("merchant_id")).alias("merchants"),
         ).collect()[0]
-        days = ea_new.select("auth_date").unionByName(ef_new.select("auth_date")).distinct().count()
+        shown = s.version("day_state", batch_id).filter(F.col("auth_attempts") > 0)
+        days = ea_new.select("auth_date").unionByName(ef_new.select("auth_date")).distinct().join(
+            shown, "auth_date", "left_semi").count()
         rows = {
             "enriched_authorisations": touched["ea"],
             "enriched_fee_lines": ef_new.count(),
@@ -265,6 +291,7 @@ class TierPipeline:
 def run_tiers(spark: SparkSession, pipeline: TierPipeline, auth_stream: DataFrame, fee_stream: DataFrame,
               checkpoint: str) -> TierPipeline:
     """Drain both streams through the pipeline (available-now trigger) and return it."""
+    pipeline.catch_up()
     q = (
         tagged_union(auth_stream, fee_stream)
         .writeStream.foreachBatch(pipeline.process)

@@ -11,7 +11,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+import fixtures
 from paysight import jobs
 from paysight.plans import tiers
 from paysight.sources.tables import read_table, table_path
@@ -153,3 +155,27 @@ def test_single_batch_log_counts_every_row(spark, tiny, tmp_path):
     assert changed["merchant_summary"] == jobs.merchant_summary(spark, tiny).count()
     assert changed["enriched_authorisations"] == jobs.enriched_authorisations(spark, tiny).count()
     assert changed["fact_transactions"] == jobs.fact_transactions(spark, tiny).count()
+
+
+def test_refresh_without_new_rows(spark, tmp_path):
+    """Changed merchants rebuild the tiers, and a day without an enriched attempt has no row."""
+    a, m, p, f = fixtures.frames(spark)
+    unknown = a.filter("auth_id = 'a1'").withColumns({
+        "auth_id": F.lit("a9"), "auth_timestamp": F.lit("2025-08-09 10:00:00").cast("timestamp_ntz"), "payment_product_id": F.lit(11)})
+    fee = f.filter("fee_line_id = 'f1'").withColumns({"fee_line_id": F.lit("f9"), "auth_id": F.lit("a9")})
+    before, after = str(tmp_path / "before"), str(tmp_path / "after")
+    for folder, merchants in ((before, m), (after, m.filter("merchant_id <> 1"))):
+        for name, df in (("authorisations", a.unionByName(unknown)), ("merchants", merchants), ("payment_products", p),
+                         ("fee_lines", f.unionByName(fee))):
+            df.write.parquet(table_path(folder, name))
+    root = str(tmp_path / "tiers")
+    same(jobs.daily_metrics(spark, before), jobs.refresh_tiers(spark, before, root))
+    merchants = read_table(spark, after, "merchants")
+    pipe = stream_tiers.TierPipeline(spark, root, merchants, p)
+    for _ in range(2):
+        pipe.catch_up()
+    same(jobs.daily_metrics(spark, after), pipe.daily_metrics())
+    same(jobs.enriched_authorisations(spark, after), pipe.enriched_authorisations())
+    log = pipe.refresh_log().filter("table_name = 'daily_metrics'").orderBy("refresh_id").collect()
+    assert [r["refresh_action"] for r in log] == ["INCREMENTAL", "FULL"]
+    assert log[0]["data_timestamp"] == log[1]["data_timestamp"]
