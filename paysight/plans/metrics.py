@@ -160,8 +160,8 @@ def _with_dims(df: DataFrame, keep: Sequence[str], dims: Sequence[Dimension]) ->
     return df.select(*[c for c in keep if c not in names], *[d.source().alias(d.name) for d in dims])
 
 
-def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], role: str | None) -> DataFrame:
-    """Rows of the home table at their own grain with the requested dimension columns."""
+def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], where: dict, role: str | None) -> DataFrame:
+    """Rows of the home table at their own grain, with the requested dimension columns; ``where`` as in ``metrics``."""
     need = {d.table for d in dims}
     if role is not None and home in (AUTHS, FEES):
         need.add(MERCHANTS)
@@ -173,6 +173,13 @@ def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], role: str
     def dims_of(table: str) -> list[Dimension]:
         return [d for d in dims if d.table == table]
 
+    def once(df: DataFrame, table: str, key: str) -> DataFrame:
+        # Copies are alike, so the metric's own table is filtered first and the filter reaches the scan.
+        for d, v in where.items():
+            if d.table == table == home:
+                df = df.filter(_filter_expr(d, v))
+        return df.dropDuplicates([key])
+
     def merchant_side() -> DataFrame:
         m = model.merchants if role is None else governance.row_filter(model.merchants, role)
         return _with_dims(m.select(*cols_of(MERCHANTS)), ["merchant_id"], dims_of(MERCHANTS))
@@ -183,8 +190,7 @@ def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], role: str
         return _with_dims(model.products.select(*cols_of(PRODUCTS)), ["product_id"], dims_of(PRODUCTS))
 
     auth_cols = cols_of(AUTHS)
-    auths = model.auths.select(*auth_cols).dropDuplicates(["auth_id"])
-    a = _with_dims(auths, list(_BASE_COLUMNS[AUTHS]), dims_of(AUTHS))
+    a = once(_with_dims(model.auths.select(*auth_cols), list(_BASE_COLUMNS[AUTHS]), dims_of(AUTHS)), AUTHS, "auth_id")
     if MERCHANTS in need:
         a = a.join(merchant_side(), "merchant_id", "inner" if role is not None else "left")
     if PRODUCTS in need:
@@ -192,8 +198,7 @@ def _base(model: PaymentsModel, home: str, dims: Sequence[Dimension], role: str
         a = a.join(p.withColumnRenamed("product_id", "payment_product_id"), "payment_product_id", "left")
     if home == AUTHS:
         return a
-    fees = model.fees.select(*cols_of(FEES)).dropDuplicates(["fee_line_id"])
-    f = _with_dims(fees, list(_BASE_COLUMNS[FEES]), dims_of(FEES))
+    f = once(_with_dims(model.fees.select(*cols_of(FEES)), list(_BASE_COLUMNS[FEES]), dims_of(FEES)), FEES, "fee_line_id")
     if need - {FEES}:
         keep = ["auth_id"] + [d.name for d in dims if d.table != FEES]
         f = f.join(a.select(*keep), "auth_id", "inner" if role is not None else "left")
@@ -226,7 +231,7 @@ def metrics(
                     f"dimension {d.name!r} is finer than metric(s) {owners} on table {home!r}; "
                     "answering would count each row more than once"
                 )
-        base = _base(model, home, list(dict.fromkeys(ds + list(fs))), role)
+        base = _base(model, home, list(dict.fromkeys(ds + list(fs))), fs, role)
         for d, v in fs.items():
             base = base.filter(_filter_expr(d, v))
         bases: dict[str, Callable[[], Column]] = {}

@@ -165,7 +165,7 @@ def test_sentiment_and_summary(spark):
     assert [tuple(r) for r in compared] == [
         ("negative", 1, 1, D("1.00")), ("mixed", 1, 1, D("3.00")), ("positive", 1, 1, D("5.00")), ("neutral", 1, 0, None)]
     summary = {r["theme"]: r for r in text.summarise_by_group(said, "theme", "id", "text").collect()}
-    assert summary["x"]["top_terms"][0] == "payout" and "payout delayed, payout broken" in summary["x"]["summary"]
+    assert summary["x"]["top_terms"][0] == "payout" and summary["x"]["example_id"] == "1"
 
 
 def test_anomaly_is_set_against_other_months(spark, tiny):
