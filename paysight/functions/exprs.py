@@ -37,11 +37,6 @@ def result_is(value: str, result: str | Column = "auth_result") -> Column:
     return F.coalesce(col(result) == F.lit(value), F.lit(False))
 
 
-def approved_amount_sum(amount: str | Column = "auth_amount", result: str | Column = "auth_result") -> Column:
-    """Sum of non-NULL amounts of approved attempts, NULL when there are none."""
-    return F.sum(F.when(is_approved(result), col(amount)))
-
-
 def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 

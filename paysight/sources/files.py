@@ -106,18 +106,3 @@ def export_json_lines(df: DataFrame, path: str, document_col: str) -> None:
 def read_documents(spark: SparkSession, path: str, column: str = "document") -> DataFrame:
     """Read JSON-lines files in place as one document column per line."""
     return spark.read.text(path).select(F.col("value").alias(column))
-
-
-def file_inventory(spark: SparkSession, path: str, pattern: str = ".*") -> DataFrame:
-    """Files under ``path`` whose path matches ``pattern``, with their sizes, largest first.
-
-    Reads only file metadata (path and length), never the contents.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .filter(F.col("path").rlike(pattern))
-        .orderBy(F.col("length").desc(), "path")
-    )

@@ -83,14 +83,6 @@ SOURCE_TABLES: tuple[str, ...] = (
     "query_log",
 )
 
-# Tables whose repeated key means a re-delivered copy of one row.
-COPY_KEYS: dict[str, str] = {
-    "authorisations": "auth_id",
-    "fee_lines": "fee_line_id",
-    "merchant_changes": "change_id",
-    "merchant_feedback": "feedback_id",
-}
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -110,21 +102,3 @@ def read_table(
     if limit is not None:
         df = df.limit(limit)
     return df
-
-
-def once(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key where rows sharing the key are copies of one record."""
-    return df.dropDuplicates([key])
-
-
-def read_once(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a table and keep one row per copy key."""
-    df = read_table(spark, tables_dir, name)
-    key = COPY_KEYS.get(name)
-    return once(df, key) if key else df
-
-
-def register_views(spark: SparkSession, tables_dir: str, names: Iterable[str] = SOURCE_TABLES) -> None:
-    """Register each table as a temporary view under its own name."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
