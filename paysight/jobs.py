@@ -742,6 +742,11 @@ def hybrid_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFram
     return search.hybrid_search(search.postings(docs), docs, _t(spark, tables_dir, "evaluation_questions"), k)
 
 
+def search_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many documents of each theme keyword search and search by meaning find from the theme's name."""
+    return search.search_quality(_docs(spark, tables_dir))
+
+
 ANOMALY_QUERY = "declined decline refused issuer unavailable do not honour approval card payment"
 
 

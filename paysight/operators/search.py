@@ -3,23 +3,30 @@
 The index is a postings table ``(corpus, doc_id, term, tf, doc_length)`` plus
 per-document attributes for filtering. Keyword relevance is BM25 (Robertson
 and Zaragoza, 2009): query terms are joined to postings and the per-term
-scores summed per document. Semantic similarity uses hashed character
-trigram vectors compared by cosine, again as a join on the shared
-dimensions, so no vector model is needed. Hybrid ranking fuses the two rank
-lists with reciprocal rank fusion (Cormack et al., 2009).
+scores summed per document. Search by meaning compares vectors learned from the
+texts themselves by latent semantic analysis (Deerwester et al., 1990). Hybrid
+ranking fuses the two rank lists with reciprocal rank fusion (Cormack et al., 2009).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysight.operators.relational import positions
+
 K1, B = 1.2, 0.75
 RRF_K = 60
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-TRIGRAM_BUCKETS = 1 << 18
 
 
 def tokens(text: Column) -> Column:
@@ -144,28 +151,90 @@ def facets(hits: DataFrame, attrs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("hits"))
 
 
-# -- semantic similarity over hashed character trigrams ---------------------
+# -- search by meaning --------------------------------------------------------
 
-def trigram_vectors(df: DataFrame, id_cols: Sequence[str], text_col: str) -> DataFrame:
-    """L2-normalised hashed trigram counts per text: rows of ``(ids..., dim, w)``."""
-    padded = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.col(text_col)), _SEPARATORS, " "), F.lit(" "))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))), lambda i: F.substring(padded, i, 3))
-    ex = df.select(*id_cols, F.explode(grams).alias("g")).filter(F.length("g") == 3)
-    counts = ex.groupBy(*id_cols, F.pmod(F.xxhash64("g"), F.lit(TRIGRAM_BUCKETS)).alias("dim")).agg(
-        F.count(F.lit(1)).cast("double").alias("w")
-    )
-    norm = counts.groupBy(*id_cols).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return counts.join(norm, list(id_cols)).select(*id_cols, "dim", (F.col("w") / F.col("_norm")).alias("w"))
+class MeaningSpace:
+    """Vectors of terms, learned from which terms stand together in texts (latent semantic analysis).
+
+    The vector of a text is the sum of its terms' vectors, scaled to length 1, so texts
+    that share no word are close when their words keep the same company.
+    """
+
+    def __init__(self, terms: Sequence[str], vectors: np.ndarray):
+        self.index = {t: i for i, t in enumerate(terms)}
+        self.vectors = vectors
+
+    def embed(self, texts: Iterable[Sequence[str]]) -> np.ndarray:
+        """One row per tokenised text; all zero if it has no known term."""
+        rows = [self.vectors[[self.index[t] for t in toks if t in self.index]].sum(axis=0) for toks in texts]
+        out = np.array(rows).reshape(len(rows), self.vectors.shape[1])
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+
+
+def _worded(df: DataFrame, text_col: str) -> DataFrame:
+    return df.withColumn("toks", tokens(F.col(text_col))).filter(F.size("toks") > 0)
+
+
+def learn_meaning(docs: DataFrame, dims: int = 32, most_terms: int = 1 << 16) -> MeaningSpace:
+    """Learn from every text of ``docs``; the ``most_terms`` most frequent terms get a vector.
+
+    The decomposition runs over the distributed term weights; only the term
+    vectors, ``most_terms`` times ``dims`` numbers at most, reach the driver.
+    """
+    worded = _worded(docs, "text").select("toks")
+    if worded.isEmpty():
+        return MeaningSpace([], np.zeros((0, dims)))
+    counter = CountVectorizer(inputCol="toks", outputCol="tf", vocabSize=most_terms).fit(worded)
+    counted = counter.transform(worded)
+    seen = IDF(inputCol="tf").fit(counted)
+    # Above 0 also for a term that every text has.
+    rarity = np.log1p(seen.numDocs / np.array(seen.docFreq))
+    weighted = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="tf", outputCol="weighted").transform(counted)
+    scaled = Normalizer(inputCol="weighted", outputCol="v").transform(weighted).select("v")
+    rows = MLUtils.convertVectorColumnsFromML(scaled, "v").persist()
+    found = RowMatrix(rows).computeSVD(min(dims, len(counter.vocabulary)))
+    rows.unpersist()
+    return MeaningSpace(counter.vocabulary, rarity[:, None] * found.V.toArray() * found.s.toArray())
+
+
+QUESTION_BLOCK = 1024
+
+
+def _similar(docs: DataFrame, space: MeaningSpace, ids: list[str], asked: np.ndarray, k: int | None) -> DataFrame:
+    """Documents similar to each question: all, or those that can be among its k best."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Rounded, so that equal texts tie wherever they stand.
+            cosine = np.round(space.embed(batch["toks"]) @ asked.T, 9)
+            for corpus, at in batch.groupby("corpus").indices.items():
+                near = cosine[at]
+                least = np.partition(near, -k, axis=0)[-k] if k and len(at) > k else -1.0
+                d, q = np.nonzero((near > 0) & (near >= least))
+                yield pd.DataFrame({"query_id": np.array(ids, object)[q], "corpus": corpus,
+                                    "doc_id": batch["doc_id"].to_numpy()[at[d]], "score": near[d, q]})
+
+    return _worded(docs, "text").select("corpus", "doc_id", "toks").mapInPandas(
+        score, "query_id string, corpus string, doc_id string, score double")
+
+
+def meaning_scores(docs: DataFrame, queries: DataFrame, k: int | None = None) -> DataFrame:
+    """Cosine similarity above 0 of documents and questions, as ``query_id, corpus, doc_id, score``.
+
+    With ``k``, documents that can't be among a question's k best are left out
+    where they are read. Questions are taken in blocks of bounded size.
+    """
+    space = learn_meaning(docs)
+    questions = _worded(queries.dropDuplicates(["question_id"]), "question").select("question_id", "toks").toLocalIterator()
+    out = _similar(docs.limit(0), space, [], np.zeros((0, space.vectors.shape[1])), k)
+    while block := list(islice(questions, QUESTION_BLOCK)):
+        out = out.unionByName(_similar(docs, space, [r[0] for r in block], space.embed(r[1] for r in block), k))
+    return out
 
 
 def vector_search(docs: DataFrame, queries: DataFrame, k: int | None = 15) -> DataFrame:
-    """Cosine similarity of query and document trigram vectors, top k per corpus."""
-    dv = trigram_vectors(docs.filter(F.col("text").isNotNull()), ["corpus", "doc_id"], "text")
-    qv = trigram_vectors(queries.select(F.col("question_id").alias("query_id"), "question"), ["query_id"], "question")
-    scored = qv.withColumnRenamed("w", "qw").join(dv, "dim").groupBy("query_id", "corpus", "doc_id").agg(
-        F.sum(F.col("qw") * F.col("w")).alias("score")
-    )
-    hits = top_k(scored, k)
+    """The k documents of each corpus closest in meaning to each question."""
+    hits = top_k(meaning_scores(docs, queries, k), k)
     return hits.select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
 
 
@@ -178,3 +247,34 @@ def hybrid_search(post: DataFrame, docs: DataFrame, queries: DataFrame, k: int =
         (F.coalesce(1.0 / (RRF_K + F.col("kr")), F.lit(0.0)) + F.coalesce(1.0 / (RRF_K + F.col("vr")), F.lit(0.0))).alias("score"),
     )
     return top_k(fused, k).select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
+
+
+def theme_questions(docs: DataFrame) -> DataFrame:
+    """Every recorded theme as a question that asks for its name."""
+    return docs.filter(F.col("theme").isNotNull()).select(F.col("theme").alias("question_id"), F.col("theme").alias("question")).distinct()
+
+
+def found_by_theme(scored: DataFrame, docs: DataFrame, relevant: DataFrame, out: str) -> DataFrame:
+    """Of the first ``relevant`` documents that a search finds for a theme's name, how many have that theme.
+
+    Results are numbered over a global sort, since one theme may have most of the documents.
+    """
+    hits = scored.filter(F.col("score") > 0).withColumnRenamed("query_id", "theme").join(relevant, ["corpus", "theme"])
+    # Rounded, so that the order in which parts of a score are added doesn't break ties.
+    best = [F.col("corpus"), F.col("theme"), F.round("score", 9).desc(), F.col("doc_id")]
+    placed = positions(hits, best, "place")
+    start = placed.groupBy("corpus", "theme").agg(F.min("place").alias("start"))
+    first = placed.join(start, ["corpus", "theme"]).filter(F.col("place") - F.col("start") < F.col("relevant"))
+    return first.join(docs.select("corpus", "theme", "doc_id"), ["corpus", "theme", "doc_id"]).groupBy("corpus", "theme").agg(
+        F.count(F.lit(1)).alias(out))
+
+
+def search_quality(docs: DataFrame) -> DataFrame:
+    """Per theme the relevant documents, and how many of them each kind of search finds."""
+    known = _worded(docs.dropDuplicates(["corpus", "doc_id"]), "text").drop("toks")
+    relevant = known.filter(F.col("theme").isNotNull()).groupBy("corpus", "theme").agg(F.count(F.lit(1)).alias("relevant"))
+    asked = theme_questions(known)
+    keyword = found_by_theme(bm25(postings(known), query_terms(asked)), known, relevant, "keyword_found")
+    meaning = found_by_theme(meaning_scores(known, asked), known, relevant, "meaning_found")
+    return relevant.join(keyword, ["corpus", "theme"], "left").join(meaning, ["corpus", "theme"], "left").na.fill(
+        0, ["keyword_found", "meaning_found"]).select("corpus", "theme", "relevant", "keyword_found", "meaning_found")

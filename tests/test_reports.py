@@ -145,6 +145,28 @@ def test_searches_and_facets(spark):
     assert {(r["corpus"], r["acquiring_region"], r["hits"]) for r in facets} == {("feedback", "A", 1), ("cases", None, 1)}
 
 
+def test_meaning_finds_texts_without_the_word(spark):
+    """Texts that share only their company with the theme's name count as found by meaning alone."""
+    said = [("D1", "payout transfer", "payout"), ("D2", "transfer bank", "payout"), ("D3", "bank transfer", "payout"),
+            ("D4", "screen printer", "device"), ("D5", "printer screen", "device"), ("D6", "device printer", "device"),
+            ("D7", "printer", None), ("D8", "...", "device"), ("D9", None, "lost"), ("D1", "payout transfer", "payout")]
+    docs = spark.createDataFrame([("cases", *r) for r in said], "corpus STRING, doc_id STRING, text STRING, theme STRING")
+    rows = {r["theme"]: tuple(r)[2:] for r in search.search_quality(docs).collect()}
+    # D7 has no theme; it may take a place among the first three for "device".
+    assert rows["payout"] == (3, 1, 3)
+    assert rows["device"][:2] == (3, 1) and rows["device"][2] >= 2
+    assert set(rows) == {"payout", "device"}
+    assert search.search_quality(docs.limit(0)).collect() == []
+
+
+def test_only_the_best_leave_each_batch(spark):
+    docs = spark.createDataFrame([("cases", f"D{i:02}", "late payout" if i % 3 else "late payout of funds") for i in range(30)],
+                                 "corpus STRING, doc_id STRING, text STRING")
+    asked = spark.createDataFrame([("Q", "late payout"), ("Q", "late payout"), ("R", "?"), ("S", None)], "question_id STRING, question STRING")
+    every = search.vector_search(docs, asked, None).filter("rank <= 4").orderBy("rank").collect()
+    assert search.vector_search(docs, asked, 4).orderBy("rank").collect() == every and len(every) == 4
+
+
 def test_index_refresh_adds_only_new_documents(spark, tiny, tmp_path):
     root = str(tmp_path / "index")
     first = normalised_rows(jobs.build_search_index(spark, tiny, root).collect())
