@@ -84,7 +84,10 @@ _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
-    """Spans of one kind: the texts between matches give the offsets and the context."""
+    """Spans of one kind: the texts between matches give the offsets and the context.
+
+    In the context each match before counts as one character, so a word before a list holds for all of it.
+    """
     parts = F.zip_with(
         F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
         lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
@@ -93,19 +96,22 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["pos"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        near = F.lower(F.right(part["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = F.lit(kind.score) + F.when(near, F.lit(0.4)).otherwise(F.lit(0.0))
+        before = F.right(F.concat(state["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+        score = F.lit(kind.score) + F.when(F.lower(before).rlike(kind.context), F.lit(0.4)).otherwise(F.lit(0.0))
         span = F.array(F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
             F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"),
         )).cast(_SPAN)
         found = kind.valid(part["match"]) & (score >= MIN_SCORE)
-        return F.struct(end.alias("pos"), F.when(found, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.struct(
+            end.alias("pos"), F.concat(before, F.lit("0")).alias("before"),
+            F.when(found, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
+        )
 
     none = F.array().cast(_SPAN)
     spans = F.aggregate(
         F.filter(parts, lambda p: p["match"].isNotNull()),
-        F.struct(F.lit(0).alias("pos"), none.alias("spans")), step, lambda state: state["spans"],
+        F.struct(F.lit(0).alias("pos"), F.lit("").alias("before"), none.alias("spans")), step, lambda state: state["spans"],
     )
     return F.when(text.rlike(kind.pattern), spans).otherwise(none)
 
