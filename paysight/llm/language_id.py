@@ -26,7 +26,7 @@ from paysight.llm.tables import broadcast
 from paysight.llm.tokens import slices
 
 BLOCK = 256
-MAX_SYMBOLS = 96
+DENSE_SYMBOLS = 94
 UNKNOWN = "und"
 
 
@@ -60,10 +60,12 @@ def automaton(text: str) -> list[dict[str, int]]:
 
 
 class CrossParser:
-    """One dense automaton per language over a shared alphabet.
+    """One automaton per language over the characters of all labelled texts.
 
-    A missing transition is stored as the negative of the state that the next
-    phrase reaches from the root, so a table lookup both moves on and counts.
+    Transitions by the most frequent characters are in a dense table, those by
+    all others in a sorted list, so memory follows the labelled text also for
+    large alphabets. A missing transition is stored as the negative of the state
+    that the next phrase reaches from the root, so a lookup both moves on and counts.
     """
 
     def __init__(self, samples: dict[str, str]):
@@ -72,15 +74,30 @@ class CrossParser:
         for text in samples.values():
             for c in text:
                 seen[c] = seen.get(c, 0) + 1
-        common = sorted(seen, key=lambda c: (-seen[c], c))[:MAX_SYMBOLS - 2]
-        self.symbols = "".join(sorted(common))
-        self.tables = [self._table(automaton(samples[lang])) for lang in self.languages]
+        by_use = sorted(seen, key=lambda c: (-seen[c], c))
+        number = {c: i + 1 for i, c in enumerate(by_use)}
+        self.dense = by_use[:DENSE_SYMBOLS]
+        self.symbols = "".join(sorted(seen))
+        # The last number stands for unknown characters.
+        self.numbers = np.array([*(number[c] for c in self.symbols), len(seen) + 1], np.int32)
+        moves = [automaton(samples[lang]) for lang in self.languages]
+        self.tables = [self._table(m) for m in moves]
+        self.others = [self._others(m, number) for m in moves]
+
+    def _others(self, moves: list[dict[str, int]], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Transitions by characters outside the dense table: sorted keys, their states, and what a missing one gives."""
+        size, first = len(number) + 2, len(self.dense)
+        found = sorted((s * size + number[c], to) for s, out in enumerate(moves) for c, to in out.items() if number[c] > first)
+        missing = np.full(size, -1, np.int64)
+        for c, to in moves[0].items():
+            missing[number[c]] = -to - 1
+        return np.array([k for k, _ in found], np.int64), np.array([to for _, to in found], np.int64), missing
 
     def _table(self, moves: list[dict[str, int]]) -> np.ndarray:
-        # Column 0 stands for padding (stay, no phrase), the last for unknown characters.
-        root = np.array([0, *(moves[0].get(c, 0) for c in self.symbols), 0], np.int32)
+        # Column 0 stands for padding (stay, no phrase), the last for all other characters.
+        root = np.array([0, *(moves[0].get(c, 0) for c in self.dense), 0], np.int32)
         table = np.tile(-root - 1, (len(moves), 1)).astype(np.int32)
-        index = {c: i + 1 for i, c in enumerate(self.symbols)}
+        index = {c: i + 1 for i, c in enumerate(self.dense)}
         for state, out in enumerate(moves):
             for c, to in out.items():
                 if c in index:
@@ -93,7 +110,7 @@ class CrossParser:
         joined = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         points = np.frombuffer(self.symbols.encode("utf-32-le"), np.uint32)
         codes = np.searchsorted(points, joined).clip(max=max(len(points) - 1, 0))
-        codes = np.where(points[codes] == joined, codes + 1, len(points) + 1).astype(np.int16)
+        codes = self.numbers[np.where(points[codes] == joined, codes, len(points))]
         lengths = np.array([len(t) for t in texts])
         blocks = -(-lengths // BLOCK)
         row = np.repeat(np.arange(len(texts)), blocks)
@@ -108,12 +125,21 @@ class CrossParser:
         """Phrases per text and language, and the length of each text."""
         grid, row, lengths = self.encode(texts)
         out = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
+        last, size = len(self.dense) + 1, len(self.symbols) + 2
+        # Where a block has a known character outside the dense tables.
+        rare = [np.flatnonzero((codes >= last) & (codes < size - 1)) for codes in grid]
+        grid_dense = np.minimum(grid, last)
+        for k, (table, (keys, states, missing)) in enumerate(zip(self.tables, self.others)):
             flat, width = table.ravel(), table.shape[1]
             state = np.zeros(len(row), np.int64)
             count = np.ones(len(row), np.int64)
-            for codes in grid:
-                to = flat[state * width + codes]
+            for codes, dense, at in zip(grid, grid_dense, rare):
+                to = flat[state * width + dense]
+                if len(at):
+                    key = state[at] * size + codes[at]
+                    near = np.searchsorted(keys, key)
+                    hit = np.append(keys, -1)[near] == key
+                    to[at] = np.where(hit, np.append(states, 0)[near], missing[codes[at]])
                 ended = to < 0
                 count += ended
                 state = np.where(ended, -to - 1, to)
