@@ -295,8 +295,7 @@ def assign_attributes(items: DataFrame, ranked_merchants: DataFrame, n_merchants
     for p, upper in PRIORITIES[1:]:
         priority = priority.when(pr < upper, p)
     with_rank = items.withColumn("merchant_rank", rank)
-    side = F.broadcast(ranked_merchants) if n_merchants <= generate.BROADCAST_MERCHANT_ROWS else ranked_merchants
-    joined = with_rank.join(side.select("merchant_rank", "merchant_id"), "merchant_rank")
+    joined = with_rank.join(ranked_merchants.select("merchant_rank", "merchant_id"), "merchant_rank")
     return joined.select(
         "corpus", "theme", "text", "merchant_id", "merchant_rank",
         F.date_add(F.lit(FIRST_DAY), offset.cast("int")).alias("doc_date"),

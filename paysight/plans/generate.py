@@ -87,20 +87,19 @@ def _fee_lines(a: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 # Stand-in table generation
 # ---------------------------------------------------------------------------
 
-# Attempt months of 2025 with their share of attempts in thousandths
-# (June 220, July 240, August 240, September 300: September is the peak).
-SEASON = ((dt.date(2025, 6, 1), 30, 220), (dt.date(2025, 7, 1), 31, 240),
-          (dt.date(2025, 8, 1), 31, 240), (dt.date(2025, 9, 1), 30, 300))
+# The generated period. Attempts become more frequent day by day, up to
+# TRAFFIC_GROWTH times those of the first day.
+FIRST_DAY, DAYS = dt.date(2025, 6, 1), 122
+TRAFFIC_GROWTH = 1.6
 DIP_MONTH = 8
 
-# Outcome thresholds in thousandths: approved below the first, declined below
-# the second, referred above. The dip month approves about 88%, others 94%.
-DIP_OUTCOME = (880, 985)
-NORMAL_OUTCOME = (940, 990)
+# Percent of attempts approved; of all others one in so many is referred.
+DIP_APPROVED, NORMAL_APPROVED = 88, 94
+REFERRED_ONE_IN = 7
 
 # Reasons of declines, most frequent first. In the dip month those on the
 # issuer's side come up this many times as often as they otherwise would.
-DECLINE_REASONS = ("Insufficient Funds", "Do Not Honour", "Suspected Fraud", "Expired Card", "Invalid CVV", "Issuer Unavailable")
+DECLINE_REASONS = ("Insufficient Funds", "Do Not Honour", "Issuer Unavailable", "Suspected Fraud", "Expired Card", "Invalid CVV")
 ISSUER_REASONS = ("Issuer Unavailable", "Do Not Honour")
 DIP_FACTOR = 8
 
@@ -126,11 +125,6 @@ FAULT_SEVERITIES = ("warning", "error", "warning")
 # at any scale.
 ROWS_PER_PARTITION = 2_000_000
 
-# Merchant bases up to this many rows are broadcast to the attempt draws;
-# larger ones are joined by shuffle, where adaptive execution splits the hot
-# first ranks that the power-law pick produces.
-BROADCAST_MERCHANT_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Defects:
@@ -197,9 +191,13 @@ def ranked_merchants(merchants: DataFrame) -> DataFrame:
     return relational.positions(base, order, "merchant_rank").drop("merchant_segment")
 
 
-def _attach_merchants(rows: DataFrame, ranked: DataFrame, n_merchants: int) -> DataFrame:
-    side = F.broadcast(ranked) if n_merchants <= BROADCAST_MERCHANT_ROWS else ranked
-    return rows.join(side, "merchant_rank")
+def _moment(seconds: Column) -> Column:
+    """The timestamp so many whole seconds after the start of the generated period."""
+    return F.lit(FIRST_DAY).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def _attach_merchants(rows: DataFrame, ranked: DataFrame) -> DataFrame:
+    return rows.join(ranked, "merchant_rank")
 
 
 def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int = 201,
@@ -209,27 +207,16 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
     g = _rows(spark, n_rows, partitions)
     u = _unit(rid, seed, "merchant")
     rank = F.least(F.lit(n_merchants), F.floor(F.pow(u, 3) * F.lit(n_merchants)) + 1).cast("bigint")
-    month_draw = _draw(rid, seed, "month", 1000)
-    season = [(i, upper) for i, upper in zip(range(len(SEASON)), _cumulative([w for _, _, w in SEASON]))]
-    month_ix = _pick(month_draw, season)
-    starts = F.array(*[F.lit(m) for m, _, _ in SEASON])
-    lengths = F.array(*[F.lit(d) for _, d, _ in SEASON])
-    g = g.select(
-        rid,
-        rank.alias("merchant_rank"),
-        F.element_at(starts, month_ix + 1).alias("_month_start"),
-        F.element_at(lengths, month_ix + 1).alias("_days"),
-    )
-    day = F.pmod(_draw(rid, seed, "day", 100000), F.col("_days"))
-    second = _draw(rid, seed, "second", 86400)
-    ts = F.date_add(F.col("_month_start"), day.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), second.cast("decimal(18,6)"))
-    g = _attach_merchants(g, ranked, n_merchants).withColumn("auth_timestamp", ts)
-
-    dip = F.month("_month_start") == F.lit(DIP_MONTH)
-    r = _draw(rid, seed, "result", 1000)
-    result = F.when(dip, _pick(r, ((X.APPROVED, DIP_OUTCOME[0]), (X.DECLINED, DIP_OUTCOME[1]), (X.REFERRED, 1000)))) \
-        .otherwise(_pick(r, ((X.APPROVED, NORMAL_OUTCOME[0]), (X.DECLINED, NORMAL_OUTCOME[1]), (X.REFERRED, 1000))))
+    g = _attach_merchants(g.select(rid, rank.alias("merchant_rank")), ranked)
+    # The density of attempts is a rising line, so their running total is a parabola to invert.
+    rise = TRAFFIC_GROWTH - 1
+    elapsed = (F.sqrt(1 + (TRAFFIC_GROWTH ** 2 - 1) * _unit(rid, seed, "moment")) - 1) / rise
+    g = g.withColumn("auth_timestamp", _moment(F.floor(elapsed * (DAYS * 86400))))
+
+    dip = F.month("auth_timestamp") == F.lit(DIP_MONTH)
+    approved = _unit(rid, seed, "approved") * 100 < F.when(dip, DIP_APPROVED).otherwise(NORMAL_APPROVED)
+    result = F.when(approved, X.APPROVED).when(
+        _draw(rid, seed, "referred", REFERRED_ONE_IN) == 0, X.REFERRED).otherwise(X.DECLINED)
     rp = _draw(rid, seed, "product", 1000)
     # Each category sells between a tenth and two thirds at a distance.
     remote = _draw(rid, seed, "channel", 100) < 10 + F.pmod(F.xxhash64("mcc", F.lit("remote")), F.lit(57))
@@ -265,20 +252,12 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
         _pick(_draw(rid, seed, "scheme", 1000), _by_rank(CARD_SCHEMES)).alias("card_scheme"),
         "payment_product_id",
         chargeback.alias("chargeback_flag"),
-        F.when(chargeback, _cycle(rc, CHARGEBACK_REASONS)).alias("chargeback_reason"),
+        F.when(chargeback, _pick(_draw(rid, seed, "chargeback-reason", 1000), _by_rank(CHARGEBACK_REASONS))).alias("chargeback_reason"),
         (F.col("auth_timestamp") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), lag)).alias("loaded_at"),
     )
     return out
 
 
-def _cumulative(weights: Sequence[int]) -> list[int]:
-    total, out = 0, []
-    for w in weights:
-        total += w
-        out.append(total)
-    return out
-
-
 def copies_of(unique_attempts: DataFrame, seed: int, defects: Defects) -> DataFrame:
     """The share of attempts delivered a second time, as exact copies of their rows."""
     return unique_attempts.filter(
@@ -286,11 +265,9 @@ def copies_of(unique_attempts: DataFrame, seed: int, defects: Defects) -> DataFr
 
 
 def _exactly(priced: DataFrame, n: int, salt: str) -> DataFrame:
-    """Exactly ``min(n, rows)`` auth_ids of priced attempts, as a small side for a join."""
-    chosen = relational.first_n_by_hash(priced.select("auth_id"), "auth_id", salt, n).select(
+    """Exactly ``min(n, rows)`` auth_ids of priced attempts, as one side of a join."""
+    return relational.first_n_by_hash(priced.select("auth_id"), "auth_id", salt, n).select(
         F.col("auth_id").alias(f"_{salt}"))
-    # The side holds at most n rows, so it is broadcast only while n is small.
-    return F.broadcast(chosen) if n <= BROADCAST_MERCHANT_ROWS else chosen
 
 
 def fee_lines(unique_attempts: DataFrame, defects: Defects = Defects(), seed: int = 201) -> DataFrame:
@@ -329,12 +306,7 @@ def terminal_reports(spark, ranked: DataFrame, n_merchants: int, n_rows: int, se
     rid = F.col("id")
     g = _rows(spark, n_rows, partitions)
     g = g.select(rid, (F.lit(1) + _draw(rid, seed, "merchant", n_merchants)).alias("merchant_rank"))
-    g = _attach_merchants(g, ranked, n_merchants)
-    first_day = SEASON[0][0]
-    span = sum(d for _, d, _ in SEASON)
-    reported = F.date_add(F.lit(first_day), _draw(rid, seed, "day", span).cast("int")).cast("timestamp_ntz") \
-        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _draw(rid, seed, "second", 86400).cast("decimal(18,6)"))
-    g = g.withColumn("_reported", reported)
+    g = _attach_merchants(g, ranked).withColumn("_reported", _moment(_draw(rid, seed, "moment", DAYS * 86400)))
     # One report in fifty is empty; the others have a heartbeat and up to three faults.
     n_events = F.when(_draw(rid, seed, "silent", 50) == 0, 0).otherwise(
         1 + sum(((_draw(rid, seed, f"faults-{i}", 10) < p).cast("int") for i, p in enumerate((8, 2, 1))), F.lit(0)))
