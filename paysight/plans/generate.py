@@ -97,11 +97,11 @@ DIP_MONTH = 8
 DIP_APPROVED, NORMAL_APPROVED = 88, 94
 REFERRED_ONE_IN = 7
 
-# Reasons of declines, most frequent first. In the dip month those on the
-# issuer's side come up this many times as often as they otherwise would.
-DECLINE_REASONS = ("Insufficient Funds", "Do Not Honour", "Issuer Unavailable", "Suspected Fraud", "Expired Card", "Invalid CVV")
-ISSUER_REASONS = ("Issuer Unavailable", "Do Not Honour")
-DIP_FACTOR = 8
+# Reasons of declines, most frequent first. In the dip month issuers have an
+# outage, and so many percent of the declines come from it.
+DECLINE_REASONS = ("Insufficient Funds", "Do Not Honour", "Suspected Fraud", "Expired Card", "Invalid CVV", "Issuer Unavailable")
+OUTAGE_REASONS = ("Issuer Unavailable", "Do Not Honour")
+OUTAGE_PERCENT = 60
 
 # Products by channel, most used first, and how each is entered.
 PRESENT_PRODUCTS = {2: "Contactless", 1: "Chip & PIN", 3: "Contactless", 9: "Chip & PIN", 4: "Tap to Phone"}
@@ -155,9 +155,9 @@ def _pick(draw: Column, table: Sequence[tuple[object, int]]) -> Column:
     return out
 
 
-def _by_rank(values: Sequence[object], favoured: Sequence[object] = (), factor: int = 1) -> list[tuple[object, int]]:
+def _by_rank(values: Sequence[object]) -> list[tuple[object, int]]:
     """Cumulative thresholds in thousandths for values whose frequency falls as one over their rank."""
-    weights = [(factor if v in favoured else 1) / (i + 1) for i, v in enumerate(values)]
+    weights = [1 / (i + 1) for i in range(len(values))]
     return [(v, round(1000 * sum(weights[:i + 1]) / sum(weights))) for i, v in enumerate(values)]
 
 
@@ -230,7 +230,7 @@ def attempts(spark, ranked: DataFrame, n_merchants: int, n_rows: int, seed: int
     entry = F.element_at(modes, F.col("payment_product_id"))
     rd = _draw(rid, seed, "decline", 1000)
     decline = (F.when(F.col("auth_result") == X.APPROVED, F.lit(None).cast("string"))
-               .when(dip, _pick(rd, _by_rank(DECLINE_REASONS, ISSUER_REASONS, DIP_FACTOR)))
+               .when(dip & (_draw(rid, seed, "outage", 100) < OUTAGE_PERCENT), _pick(rd, _by_rank(OUTAGE_REASONS)))
                .otherwise(_pick(rd, _by_rank(DECLINE_REASONS))))
     rc = _draw(rid, seed, "chargeback", 10000)
     cb_limit = (
