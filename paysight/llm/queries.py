@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import chat, decontamination, language_id, licenses, mixing, personal_data, simhash, toxicity
+from paysight.llm import (
+    chat, decontamination, filter_audit, language_id, licenses, mixing, page_text, personal_data, simhash, toxicity,
+)
 from paysight.llm.quality_rules import judge_quality
 from paysight.llm.repeated_passages import repeated_passages
 from paysight.llm.tables import read_table
@@ -109,3 +111,15 @@ def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, at least 80% alike."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, at each place of each order."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit(filter_audit.judge(docs, labels))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
