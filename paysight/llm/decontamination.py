@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.tables import broadcast, stored
+from paysight.llm.tables import broadcast, put_back, set_aside, stored
 from paysight.llm.tokens import LETTERS_AND_DIGITS, shingles, slices, words
 
 MIN_TILE = 5
@@ -131,4 +131,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     found = contaminated(docs, benchmark, coverage).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
-    return docs.join(found, same, "left_anti")
+    return put_back(set_aside(docs).join(found, same, "left_anti"), docs.columns)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.llm.tables import stored, whole_text, words_of
+from paysight.llm.tables import put_back, set_aside, stored, whole_text, words_of
 
 CAP = 3
 SALTS = 256
@@ -145,8 +145,8 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = CAP) ->
     counts of the groups before them. Columns of ``docs`` with the new names are
     replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumn("size", F.size(words_of(whole_text())).cast("long")).withColumn(
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    sized = set_aside(docs).withColumn("source", F.col("others")["source"]).withColumn("size", F.size(words_of(whole_text())).cast("long")).withColumn(
         "_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))
     )
     groups = stored(sized.groupBy("source", "size", "_salt").agg(F.count(F.lit(1)).alias("n")), "mixing_sizes")
@@ -167,4 +167,4 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), cap: int = CAP) ->
     )
     share = F.expr("_copies div _n") + F.when(
         F.col("_before") + F.col("_rank") <= F.col("_copies") % F.col("_n"), F.lit(1)).otherwise(F.lit(0))
-    return ranked.withColumn("copies", share).select(*docs.columns, "size", "source_size", "target", "copies")
+    return put_back(ranked.withColumn("copies", share), kept, "size", "source_size", "target", "copies")

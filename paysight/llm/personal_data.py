@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.tables import whole_text
+from paysight.llm.tables import put_back, set_aside, whole_text
 
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
@@ -73,7 +73,7 @@ BASE_KINDS = (
 MORE_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          _mod_97, 0.8, "iban|account|bank"),
-    Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z_-]{0,30}[0-9])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])",
+    Kind("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])",
          lambda m: F.lit(True), 0.2, r"(?:token|secret|password|api[_ -]?key)\W{0,5}$"),
     Kind("local_phone", r"(?<![0-9+(-])(?<![0-9][\x20)])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), 0.3, r"phone|call|\btel|mobile|fax"),
@@ -144,8 +144,8 @@ def redact(docs: DataFrame, kinds: tuple[Kind, ...] = ALL_KINDS) -> DataFrame:
         "pii_spans", F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("out")), step,
         lambda state: F.concat(F.array_join(state["out"], ""), F.substr(text, state["pos"] + 1)),
     )
-    marked = find_spans(docs, kinds)
-    return marked.withColumn("text", F.when(F.size("pii_spans") > 0, rebuilt).otherwise(text)).select(*docs.columns)
+    marked = find_spans(set_aside(docs), kinds)
+    return put_back(marked.withColumn("text", F.when(F.size("pii_spans") > 0, rebuilt).otherwise(text)), docs.columns)
 
 
 def span_digest(spans: Column) -> Column:

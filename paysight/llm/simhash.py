@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysight.llm.components import components
-from paysight.llm.tables import stored
+from paysight.llm.tables import put_back, set_aside, stored
 from paysight.llm.tokens import slices
 
 SHARD = 4096
@@ -213,5 +213,5 @@ def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
         F.col("c.doc_id").alias("_id"), F.col("c.text_hash").alias("_text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
     # Rows repeated with the same id and text are one document.
-    return docs.withColumn("_hash", F.xxhash64("text")).join(chosen, same, "left_semi").dropDuplicates(
-        ["doc_id", "_hash"]).select(*docs.columns)
+    kept = set_aside(docs).withColumn("_hash", F.xxhash64("text")).join(chosen, same, "left_semi")
+    return put_back(kept.dropDuplicates(["doc_id", "_hash"]), docs.columns)

@@ -30,6 +30,16 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, WORD_GAP), "")
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and all columns but the text in one, ``others``, where no name can clash."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+
+
+def put_back(df: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The given columns of a table whose other ones were set aside, and ``more`` that it has got since."""
+    return df.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns], *more)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in this run's shared folder and read it back.
 

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from paysight.llm.tables import broadcast
 from paysight.llm.tokens import slices
@@ -143,8 +144,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2500, **option
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """``docs`` with ``score`` from 0 to 1; 1 is toxic."""
     sent = broadcast(docs.sparkSession, classifier)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "score")
-    names = [c for c in docs.columns if c != "score"]
+    fields = [f for f in docs.schema.fields if f.name != "score"]
+    names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent()
@@ -152,4 +153,4 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
             scores = [model.score(t.as_py() or "") for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(scores, pa.float64())], [*names, "score"])
 
-    return docs.mapInArrow(run, f"{schema}, score double")
+    return docs.mapInArrow(run, StructType([*fields, StructField("score", DoubleType())]))
