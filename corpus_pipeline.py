@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm import decontamination, mixing, personal_data, simhash, toxicity
-from paysight.llm.tables import read_table, stored
+from paysight.llm.tables import put_back, read_table, set_aside, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on all labelled ones doesn't call toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter(F.col("score") < 0.5).select(*docs.columns)
+    return put_back(toxicity.score(set_aside(docs), model).filter(F.col("score") < 0.5), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
