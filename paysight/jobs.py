@@ -19,7 +19,7 @@ from paysight.plans import analyses, corpus, generate, marts, metrics, staging,
 from paysight.session import run_folder
 from paysight.sources import files
 from paysight.sources.tables import SCHEMAS, SOURCE_TABLES, read_table, schema_columns, table_path
-from paysight.streaming import ingest, telemetry
+from paysight.streaming import fee_join, ingest, telemetry
 from paysight.streaming import tiers as stream_tiers
 from paysight.streaming.store import BatchStore
 
@@ -619,7 +619,13 @@ def incremental_enrich(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def incremental_fee_join(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    return _tier_pipeline(spark, tables_dir, root, files_per_batch).fact_transactions()
+    """The fee-grain fact, kept current by a join of the two streams in state; ``root`` continues an earlier run."""
+    root = root or run_folder(spark, "fee_join")
+    attempts, fees = (ingest.read_delivered(spark, table_path(tables_dir, t), t, files_per_batch)
+                      for t in ("authorisations", "fee_lines"))
+    fee_join.keep_joined(spark, attempts, fees, root)
+    return fee_join.fact_transactions(
+        spark, _t(spark, tables_dir, "merchants"), _t(spark, tables_dir, "payment_products"), root)
 
 
 def incremental_daily_metrics(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
