@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
 from paysight.operators import changes, classify, documents, evaluation, governance, quality, relational, search, text
+from paysight.operators.vector_index import VectorIndex
 from paysight.plans import analyses, corpus, generate, marts, metrics, staging, tiers
 from paysight.session import run_folder
 from paysight.sources import files
@@ -906,3 +907,18 @@ def generate_text_corpus(spark: SparkSession, tables_dir: str, scale: float = 1.
     written_cs = _t(spark, out, "support_cases").select(
         F.lit("CASES").alias("corpus"), F.col("case_theme").alias("theme"), F.col("case_text").alias("text"))
     return text.yield_report(written_fb.unionByName(written_cs), targets)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str, queries: DataFrame | None = None, k: int = 15, root: str | None = None) -> DataFrame:
+    """The ``k`` most similar stored vectors of each query, by default of every vector of ``embeddings``.
+
+    The index is kept under ``root``. If there is one already, only vectors that are new are added to it.
+    """
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    root = root or run_folder(spark, "vector_index")
+    index = VectorIndex.open(spark, root)
+    if index is None:
+        index = VectorIndex.build(spark, vectors, root, k)
+    else:
+        index.add(vectors)
+    return index.search(vectors if queries is None else queries, k)
