@@ -158,6 +158,15 @@ STYLE_OPENERS = (
 # Closing remarks appended to some items.
 CLOSERS = ("", " Thanks.", " Please fix this.", " Regards", " Merci.", " Danke.")
 
+# When and where an item says it was reported.
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+DAY_PARTS = ("morning", "afternoon", "evening")
+PLACES = ("harbour shop", "station kiosk", "market stall", "old town branch", "airport counter", "garden centre", "ski hut",
+          "bakery", "main office", "beach bar", "museum shop", "car park")
+
+# Numbers of items are multiplied by this prime, so that items in a row differ in all parts.
+SPREAD = 15_485_863
+
 # Case categories per case theme.
 CASE_CATEGORIES = {
     "terminal_fault": "Hardware", "settlement_query": "Funding", "interchange_fee_query": "Pricing",
@@ -197,23 +206,41 @@ def _statements(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "corpus STRING, theme STRING, statements ARRAY<STRING>")
 
 
+def written(number: Column, statements: Column, openers: Column) -> Column:
+    """The item with this number, counted from 0 within a theme; no two numbers give the same text.
+
+    An item has one choice for each of its parts. All combinations are numbered,
+    the number's digits being the choices. Beyond the last one they start
+    again, with a reference that tells the rounds apart.
+    """
+    count = F.size(statements).cast("long")
+    sizes = [count, count - 1, *[F.lit(len(p)).cast("long") for p in (WEEKDAYS, DAY_PARTS, PLACES, CLOSERS)], F.size(openers).cast("long")]
+    combinations = sizes[0]
+    for size in sizes[1:]:
+        combinations = combinations * size
+    rest, choices = F.pmod(F.pmod(number, combinations) * SPREAD, combinations), []
+    for size in sizes:
+        choices.append((rest % size).cast("int"))
+        rest = F.floor(rest / size)
+    first, other, weekday, part, place, closer, opener = choices
+    second = F.get(statements, ((first + 1 + other) % count).cast("int"))
+    round_no = F.floor(number / combinations)
+    return F.concat(
+        F.get(openers, opener), F.get(statements, first), F.lit(". "), F.upper(F.left(second, F.lit(1))), F.substr(second, F.lit(2)),
+        F.lit(". Reported on "), _choose(WEEKDAYS, weekday), F.lit(" "), _choose(DAY_PARTS, part), F.lit(" from the "),
+        _choose(PLACES, place), F.lit("."), F.when(round_no > 0, F.concat(F.lit(" Reference "), round_no, F.lit("."))).otherwise(""),
+        _choose(CLOSERS, closer))
+
+
 def complete(prompts: DataFrame, statements: DataFrame, items_per_prompt: int = 25) -> DataFrame:
     """One numbered-list response per prompt from the template writer."""
-    key = F.concat_ws(":", "corpus", "theme", F.col("batch_no").cast("string"), F.col("item").cast("string"))
-    n = F.size("statements")
-    first = F.pmod(_draw(key, "first", 1 << 20), n)
-    second = F.pmod(first + 1 + F.pmod(_draw(key, "second", 1 << 20), n - 1), n)
     openers = F.element_at(
         F.array(*[F.array(*[F.lit(o) for o in pair]) for pair in STYLE_OPENERS]), F.col("style_hint"))
-    opener = F.element_at(openers, (F.pmod(_draw(key, "opener", 1 << 20), F.lit(2)) + 1).cast("int"))
-    sentence = F.concat(opener, F.element_at("statements", (first + 1).cast("int")), F.lit(". "),
-                        F.initcap(F.substring(F.element_at("statements", (second + 1).cast("int")), 1, 1)),
-                        F.substring(F.element_at("statements", (second + 1).cast("int")), 2, 1000), F.lit("."),
-                        _choose(CLOSERS, _draw(key, "closer", 1 << 20)))
-    short = F.element_at("statements", (first + 1).cast("int"))
-    # Every seventh item is a bare fragment, which the splitter drops when short.
-    item_text = F.when(F.pmod(F.col("item"), F.lit(7)) == 0, F.substring(short, 1, 30)).otherwise(sentence)
-    items = prompts.join(F.broadcast(statements), ["corpus", "theme"]).select(
+    number = (F.col("batch_no").cast("long") - 1) * items_per_prompt + F.col("item") - 1
+    # Every seventh item is a bare fragment, which the splitter drops.
+    item_text = F.when(F.pmod(F.col("item"), F.lit(7)) == 0, F.left(F.get("statements", F.lit(0)), F.lit(30))).otherwise(
+        written(number, F.col("statements"), openers))
+    items = prompts.join(statements, ["corpus", "theme"]).select(
         "corpus", "theme", "batch_no", "style_hint",
         F.explode(F.sequence(F.lit(1), F.lit(items_per_prompt))).alias("item"), "statements")
     lines = items.select("corpus", "theme", "batch_no", "item",

@@ -156,3 +156,15 @@ def test_completion_backend_is_asked_once_per_prompt(spark, tiny):
     assert stored.filter(F.col("response").contains("beta")).count() == 0
     fb = read_table(spark, out, "merchant_feedback")
     assert fb.count() > 0 and fb.filter(~F.col("feedback_text").startswith("alpha")).count() == 0
+
+
+def test_no_two_numbers_give_the_same_item(spark):
+    # Two statements and one opener leave 6,048 combinations; numbers beyond them begin again.
+    statements, openers = (F.array(*map(F.lit, s)) for s in (["the first", "the second"], ["So "]))
+    items = spark.range(20_000).select(corpus.written(F.col("id"), statements, openers).alias("text"))
+    assert items.distinct().count() == 20_000
+
+
+def test_large_corpora_meet_their_quotas(spark, tiny):
+    report = jobs.generate_text_corpus(spark, tiny, scale=20).collect()
+    assert len(report) == 13 and all(r["status"] == "OK" and r["distinct_texts"] == r["target_count"] for r in report)
