@@ -314,3 +314,22 @@ UNION ALL SELECT 'after_delete', (SELECT count(*) FROM merchants WHERE acquiring
 UNION ALL SELECT 'after_restore', (SELECT count(*) FROM merchants), (SELECT g FROM groups_all)
 """
 
+MERCHANT_OVERVIEW = f"""
+SELECT merchant_id, dba_name,
+       (SELECT count(DISTINCT auth_id) FROM authorisations a WHERE a.merchant_id = m.merchant_id) AS attempts,
+       (SELECT count(DISTINCT auth_id) FROM authorisations a
+        WHERE a.merchant_id = m.merchant_id AND auth_result = 'Approved') AS approved_count,
+       (SELECT coalesce(sum(auth_amount), 0) FROM (SELECT DISTINCT * FROM authorisations) a
+        WHERE a.merchant_id = m.merchant_id AND auth_result = 'Approved') AS processed_volume_eur,
+       (SELECT count(DISTINCT auth_id) FROM authorisations a
+        WHERE a.merchant_id = m.merchant_id AND chargeback_flag) AS chargeback_count,
+       (SELECT coalesce(sum(fee_amount_eur), 0) FROM fee_lines f
+        WHERE f.merchant_id = m.merchant_id AND fee_category = 'Acquirer Revenue') AS net_fee_revenue_eur,
+       (SELECT count(*) FROM ({FLATTEN_TERMINAL_EVENTS}) e WHERE e.merchant_id = m.merchant_id AND severity = 'error') AS terminal_errors,
+       (SELECT count(DISTINCT feedback_id) FROM merchant_feedback b WHERE b.merchant_id = m.merchant_id) AS feedback_count,
+       (SELECT avg(rating) FROM (SELECT DISTINCT * FROM merchant_feedback) b WHERE b.merchant_id = m.merchant_id) AS mean_rating,
+       (SELECT count(*) FROM support_cases s WHERE s.merchant_id = m.merchant_id) AS case_count,
+       (SELECT count(*) FROM support_cases s
+        WHERE s.merchant_id = m.merchant_id AND upper(left(priority, 2)) IN ('P1', 'P2')) AS urgent_cases
+FROM merchants m
+"""

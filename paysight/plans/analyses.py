@@ -406,3 +406,40 @@ def merchant_approval_drop(auths: DataFrame, merchants: DataFrame, month: str =
         .select("merchant_id", "dba_name", "merchant_segment", "acquiring_region", "mcc_description",
                 "month_attempts", "month_rate_pct", "other_attempts", "other_rate_pct", "drop_points")
     )
+
+
+DIP_MERCHANT_ATTRIBUTES = ("merchant_segment", "acquiring_region", "country_code", "mcc", "risk_tier")
+DIP_ATTEMPT_ATTRIBUTES = ("entry_mode", "card_scheme", "payment_product_id")
+
+
+def approval_dip_drivers(auths: DataFrame, merchants: DataFrame, month: str = "2025-08") -> DataFrame:
+    """How much each attribute value adds to one month's change in the approval rate, in points.
+
+    The rate effect is what the value's own rate changed; the mix effect comes
+    from its share of attempts, at the rate it has in other months. Over the
+    values of an attribute both add up to the whole change.
+    """
+    attempts = attempts_once(auths, ["merchant_id", "auth_timestamp", "auth_result", *DIP_ATTEMPT_ATTRIBUTES])
+    inside = X.month_start("auth_timestamp") == F.lit(f"{month}-01").cast("date")
+    approved = F.col("auth_result") == F.lit(X.APPROVED)
+    # Counted per merchant first, so the join and the split by attribute handle few rows.
+    counts = attempts.groupBy("merchant_id", *DIP_ATTEMPT_ATTRIBUTES).agg(
+        X.count_where(inside).alias("m"), X.count_where(inside & approved).alias("m_ok"),
+        X.count_where(~inside).alias("o"), X.count_where(~inside & approved).alias("o_ok"))
+    described = counts.join(merchants.select("merchant_id", *DIP_MERCHANT_ATTRIBUTES), "merchant_id", "left")
+    sums = ("m", "m_ok", "o", "o_ok")
+    values = described.select(*sums, F.inline(F.array(*[
+        F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("value"))
+        for a in DIP_MERCHANT_ATTRIBUTES + DIP_ATTEMPT_ATTRIBUTES
+    ]))).groupBy("dimension", "value").agg(*[F.sum(c).alias(c) for c in sums])
+    everything = Window.partitionBy("dimension")
+    month_all, other_all, other_ok = (F.sum(c).over(everything) for c in ("m", "o", "o_ok"))
+    month_rate, other_rate, usual = X.ratio("m_ok", "m") * 100, X.ratio("o_ok", "o") * 100, X.ratio(other_ok, other_all) * 100
+    own = F.coalesce(other_rate, usual)
+    month_share, other_share = X.ratio("m", month_all), X.ratio("o", other_all)
+    return values.select(
+        "dimension", "value", F.col("m").alias("month_attempts"), F.col("o").alias("other_attempts"),
+        month_rate.alias("month_rate_pct"), other_rate.alias("other_rate_pct"),
+        F.when((month_all > 0) & (other_all > 0), F.coalesce(month_share * (month_rate - own), F.lit(0.0))).alias("rate_effect_points"),
+        ((month_share - other_share) * (own - usual)).alias("mix_effect_points"),
+    )

@@ -386,3 +386,28 @@ FROM s LEFT JOIN merchants m ON m.merchant_id = s.merchant_id
 ORDER BY drop_points DESC, s.merchant_id
 LIMIT 20
 """
+
+_DIP_ATTRIBUTES = ("merchant_segment", "acquiring_region", "country_code", "mcc", "risk_tier", "entry_mode", "card_scheme",
+                   "payment_product_id")
+_DIP_ROWS = " UNION ALL ".join(
+    f"SELECT '{a}' AS dimension, CAST({a} AS VARCHAR) AS value, inside, ok FROM attempts" for a in _DIP_ATTRIBUTES)
+APPROVAL_DIP_DRIVERS = f"""
+WITH attempts AS (
+  SELECT a.*, m.merchant_segment, m.acquiring_region, m.country_code, m.mcc, m.risk_tier,
+         date_trunc('month', a.auth_timestamp) = DATE '2025-08-01' AS inside, a.auth_result = 'Approved' AS ok
+  FROM {ATTEMPTS_ONCE} a LEFT JOIN merchants m ON m.merchant_id = a.merchant_id
+), total AS (
+  SELECT count(*) FILTER (inside) AS m, count(*) FILTER (NOT inside) AS o,
+         100.0 * count(*) FILTER (ok AND NOT inside) / count(*) FILTER (NOT inside) AS rate
+  FROM attempts
+), by_value AS (
+  SELECT dimension, value, count(*) FILTER (inside) AS m, count(*) FILTER (NOT inside) AS o,
+         100.0 * count(*) FILTER (ok AND inside) / nullif(count(*) FILTER (inside), 0) AS r,
+         100.0 * count(*) FILTER (ok AND NOT inside) / nullif(count(*) FILTER (NOT inside), 0) AS q
+  FROM ({_DIP_ROWS}) GROUP BY 1, 2
+)
+SELECT dimension, value, v.m AS month_attempts, v.o AS other_attempts, r AS month_rate_pct, q AS other_rate_pct,
+       coalesce(v.m / t.m * (r - coalesce(q, t.rate)), 0) AS rate_effect_points,
+       (v.m / t.m - v.o / t.o) * (coalesce(q, t.rate) - t.rate) AS mix_effect_points
+FROM by_value v, total t
+"""

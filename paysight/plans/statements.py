@@ -66,3 +66,32 @@ def approval_by_terminal_health(auths: DataFrame, reports: DataFrame) -> DataFra
         .withColumn("approval_rate_pct", X.round_ratio("approved_count", "attempts", 2, 10, 100))
         .orderBy("month", "terminal_errors")
     )
+
+
+def merchant_overview(
+    merchants: DataFrame, auths: DataFrame, fees: DataFrame, events: DataFrame, feedback: DataFrame, cases: DataFrame
+) -> DataFrame:
+    """One row per merchant with what each source says of it; ``events`` are flattened terminal events.
+
+    Every source is reduced to one row per merchant before the joins, so none
+    repeats the rows of another.
+    """
+    approved = F.col("auth_result") == F.lit(X.APPROVED)
+    trade = attempts_once(auths, ["merchant_id", "auth_result", "auth_amount", "chargeback_flag"]).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(approved).alias("approved_count"),
+        X.sum_where(approved, "auth_amount").alias("processed_volume_eur"), F.count_if("chargeback_flag").alias("chargeback_count"))
+    revenue = fees.filter(F.col("fee_category") == F.lit(X.ACQUIRER_REVENUE)).groupBy("merchant_id").agg(
+        F.sum("fee_amount_eur").alias("net_fee_revenue_eur"))
+    errors = events.filter(F.col("severity") == "error").groupBy("merchant_id").agg(F.count(F.lit(1)).alias("terminal_errors"))
+    comments = feedback.select("feedback_id", "merchant_id", "rating").dropDuplicates(["feedback_id"]).groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("feedback_count"), F.avg("rating").alias("mean_rating"))
+    support = cases.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("case_count"), F.count_if(F.upper("priority").rlike("^P[12]")).alias("urgent_cases"))
+    out = merchants.select("merchant_id", "dba_name")
+    for part in (trade, revenue, errors, comments, support):
+        out = out.join(part, "merchant_id", "left")
+    types = {"processed_volume_eur": "decimal(28,2)", "net_fee_revenue_eur": "decimal(28,4)"}
+    return out.select("merchant_id", "dba_name", *[
+        F.col(c) if c == "mean_rating" else X.nvl0(c, types.get(c, "bigint")).cast(types.get(c, "bigint")).alias(c)
+        for c in out.columns[2:]
+    ])

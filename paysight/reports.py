@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paysight.functions import exprs as X
 from paysight.operators import changes, documents, evaluation, quality, text
 from paysight.plans import analyses, marts, staging, statements, tiers
+from paysight.plans import merchants as invented
 from paysight.session import run_folder
 from paysight.sources import files
 from paysight.sources.tables import read_table
@@ -161,3 +162,26 @@ def refresh_staleness(spark: SparkSession, tables_dir: str, refreshed_to: str =
         .withColumn("status", F.when(F.col("staleness_seconds") > F.col("target_seconds"), "LATE")
                     .when(F.col("target_seconds").isNotNull(), "OK"))
     )
+
+
+def merchant_overview(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write one row per merchant for its account manager: trade, revenue, terminals, feedback and cases."""
+    reports, _ = documents.parse_reports(read_table(spark, tables_dir, "terminal_reports"))
+    tables = {t: read_table(spark, tables_dir, t) for t in (
+        "merchants", "authorisations", "fee_lines", "merchant_feedback", "support_cases")}
+    overview = statements.merchant_overview(
+        tables["merchants"], tables["authorisations"], tables["fee_lines"], documents.flatten_events(reports),
+        tables["merchant_feedback"], tables["support_cases"])
+    return files.save_table(overview, out or run_folder(spark, "merchant_overview"))
+
+
+def approval_dip_drivers(spark: SparkSession, tables_dir: str, month: str = "2025-08") -> DataFrame:
+    """Which merchants, cards and products a change in the approval rate comes from."""
+    return analyses.approval_dip_drivers(
+        read_table(spark, tables_dir, "authorisations"), read_table(spark, tables_dir, "merchants"), month)
+
+
+def generate_merchants(spark: SparkSession, tables_dir: str, factor: float = 1) -> DataFrame:
+    """``factor`` times as many invented merchants as there are, with ids after theirs."""
+    known = read_table(spark, tables_dir, "merchants").agg(F.count("merchant_id").alias("n"), F.max("merchant_id").alias("last")).first()
+    return invented.generate(spark, round(known["n"] * factor), known["last"] or 0)
