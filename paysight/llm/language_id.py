@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.tables import broadcast
+from paysight.llm.tables import broadcast, first_by_hash
 from paysight.llm.tokens import slices
 
 BLOCK = 256
@@ -154,17 +154,16 @@ def _letters(text: Column) -> Column:
 def fit(labelled: DataFrame, chars_per_language: int = 40_000, docs_per_language: int = 400) -> CrossParser:
     """Automata from a bounded sample: up to ``docs_per_language`` texts for each ``lang``.
 
-    Each gives an equal share of ``chars_per_language`` characters at most. The
-    sample is chosen by a hash of ``doc_id``, so every run fits the same automata.
+    Each gives a piece of its letters, from any place of the whole text, as long
+    as its equal share of ``chars_per_language`` characters. The sample is chosen
+    by a hash of ``doc_id``, so every run fits the same automata.
     """
     share = chars_per_language // docs_per_language
-    first = Window.partitionBy("lang").orderBy("h", "part")
-    sample = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("lang", F.xxhash64("doc_id").alias("h"), F.substring("text", 1, 2 * share).alias("part"))
-        .withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= docs_per_language)
-        .select("lang", F.substring(_letters(F.col("part")), 1, share).alias("part"))
-    )
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "lang", F.xxhash64("doc_id").alias("h"), "text")
+    letters = first_by_hash(rows, "lang", docs_per_language).select("lang", "h", _letters(F.col("text")).alias("letters"))
+    start = F.pmod(F.col("h"), F.greatest(F.length("letters") - share, F.lit(0)) + 1)
+    sample = letters.select("lang", F.substr("letters", (start + 1).cast("int"), F.lit(share)).alias("part"))
     texts: dict[str, list[str]] = {}
     for lang, part in sorted(map(tuple, sample.collect())):
         texts.setdefault(lang, []).append(part)

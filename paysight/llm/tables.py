@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.session import run_folder
@@ -40,6 +40,19 @@ def put_back(df: DataFrame, columns: list[str], *more: str) -> DataFrame:
     return df.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns], *more)
 
 
+def first_by_hash(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """The ``count`` rows of each group with the smallest 64-bit hashes ``h``.
+
+    Rows whose hash is too large to be among them are dropped where they lie, so
+    a group's task gets a few times ``count`` rows, however large the group is.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    share = F.col("h").cast("double") / 2.0**64 + 0.5
+    near = rows.join(sizes, group).filter(share * F.col("_rows") < 4 * count + 40).drop("_rows")
+    order = Window.partitionBy(group).orderBy("h", *[c for c in rows.columns if c not in (group, "h")])
+    return near.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= count).drop("_n")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in this run's shared folder and read it back.
 

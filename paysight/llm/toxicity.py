@@ -20,11 +20,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from paysight.llm.tables import broadcast
+from paysight.llm.tables import broadcast, first_by_hash
 from paysight.llm.tokens import slices
 
 # Names of groups; those in one line can stand for each other in a sentence.
@@ -129,11 +129,9 @@ def train(
 
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2500, **options) -> Classifier:
     """Train on at most ``rows_per_label`` rows of each label, chosen by a hash of ``doc_id``."""
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    sample = (
-        labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
-        .distinct().withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= rows_per_label).drop("_n")
-    )
+    marked = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("h")).distinct()
+    sample = first_by_hash(marked, "toxic", rows_per_label).drop("h")
     # The sample has a fixed size, so it is sent to the texts and not they to it.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
     rows = [(r["doc_id"], set(map(sys.intern, _WORD.findall((r["text"] or "").lower()))), r["toxic"]) for r in texts.toLocalIterator()]
