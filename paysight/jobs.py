@@ -8,8 +8,6 @@ return the table read back, so what a caller sees is what was stored.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from paysight.streaming import fee_join, ingest, telemetry
 from paysight.streaming import tiers as stream_tiers
 from paysight.streaming.store import BatchStore
 
-log = logging.getLogger(__name__)
-
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
@@ -658,11 +654,11 @@ def incremental_event_summary(spark: SparkSession, tables_dir: str, root: str |
 # Evaluation, traces and load tests
 # ---------------------------------------------------------------------------
 
-def ground_truth_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The evaluation input; how many questions expect a tool is logged."""
-    truth = evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions"))
-    n = evaluation.questions_with_tools(truth).first()
-    log.info("%s of %s questions expect a tool", n["questions_with_tools"], n["questions"])
+def ground_truth_records(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the evaluation input and, beside it, how many questions expect a tool."""
+    out = out or run_folder(spark, "ground_truth")
+    truth = files.save_table(evaluation.ground_truth(_t(spark, tables_dir, "evaluation_questions")), f"{out}/records")
+    files.save_table(evaluation.questions_with_tools(truth), f"{out}/questions_with_tools")
     return truth
 
 
