@@ -736,13 +736,16 @@ def search_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.facets(hits, search.attributes(docs, _t(spark, tables_dir, "merchants")))
 
 
-def vector_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    return search.vector_search(_docs(spark, tables_dir), _t(spark, tables_dir, "evaluation_questions"), k)
+def vector_search(spark: SparkSession, tables_dir: str, k: int = 15, root: str | None = None) -> DataFrame:
+    """Search by meaning; ``root`` keeps the vectors, so that later searches don't learn them anew."""
+    root = root or run_folder(spark, "meaning")
+    return search.vector_search(_docs(spark, tables_dir), _t(spark, tables_dir, "evaluation_questions"), k, root)
 
 
-def hybrid_search(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    return search.hybrid_search(search.postings(docs), docs, _t(spark, tables_dir, "evaluation_questions"), k)
+def hybrid_search(spark: SparkSession, tables_dir: str, k: int = 15, root: str | None = None) -> DataFrame:
+    """Search by keywords and meaning together; ``root`` may be that of ``vector_search``."""
+    docs, root = _docs(spark, tables_dir), root or run_folder(spark, "meaning")
+    return search.hybrid_search(search.postings(docs), docs, _t(spark, tables_dir, "evaluation_questions"), k, root)
 
 
 def search_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

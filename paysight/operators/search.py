@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.operators.relational import positions
+from paysight.sources import files
 
 K1, B = 1.2, 0.75
 RRF_K = 60
@@ -197,16 +198,46 @@ def learn_meaning(docs: DataFrame, dims: int = 32, most_terms: int = 1 << 16) ->
     return MeaningSpace(counter.vocabulary, rarity[:, None] * found.V.toArray() * found.s.toArray())
 
 
+def embedded(docs: DataFrame, space: MeaningSpace) -> DataFrame:
+    """``corpus, doc_id, vector`` of every document that has a token."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["corpus", "doc_id"]].assign(vector=list(space.embed(batch["toks"])))
+
+    return _worded(docs, "text").select("corpus", "doc_id", "toks").mapInPandas(
+        run, "corpus string, doc_id string, vector array<double>")
+
+
+def stored_meaning(docs: DataFrame, root: str) -> tuple[MeaningSpace, DataFrame]:
+    """The term and document vectors kept under ``root``, a folder that all executors share.
+
+    Terms are learned by the first call. Later calls read them back and only add the
+    vectors of documents that are not stored yet.
+    """
+    spark = docs.sparkSession
+    terms, known = files.stored_table(spark, f"{root}/terms"), files.stored_table(spark, f"{root}/documents")
+    if terms is None:
+        space = learn_meaning(docs)
+        spark.createDataFrame([(t, space.vectors[i].tolist()) for t, i in space.index.items()],
+                              "term string, vector array<double>").write.parquet(f"{root}/terms")
+    else:
+        # As many rows as learn_meaning gives terms a vector.
+        rows = terms.toPandas()
+        space = MeaningSpace(rows["term"], np.array(rows["vector"].tolist()).reshape(len(rows), -1) if len(rows) else np.zeros((0, 1)))
+    new = docs if known is None else docs.join(known.select("corpus", "doc_id"), ["corpus", "doc_id"], "left_anti")
+    return space, files.save_table(embedded(new, space), f"{root}/documents", mode="append")
+
+
 QUESTION_BLOCK = 1024
 
 
-def _similar(docs: DataFrame, space: MeaningSpace, ids: list[str], asked: np.ndarray, k: int | None) -> DataFrame:
+def _similar(vectors: DataFrame, ids: list[str], asked: np.ndarray, k: int | None) -> DataFrame:
     """Documents similar to each question: all, or those that can be among its k best."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # Rounded, so that equal texts tie wherever they stand.
-            cosine = np.round(space.embed(batch["toks"]) @ asked.T, 9)
+            cosine = np.round(np.array(batch["vector"].tolist()).reshape(len(batch), asked.shape[1]) @ asked.T, 9)
             for corpus, at in batch.groupby("corpus").indices.items():
                 near = cosine[at]
                 least = np.partition(near, -k, axis=0)[-k] if k and len(at) > k else -1.0
@@ -214,39 +245,73 @@ def _similar(docs: DataFrame, space: MeaningSpace, ids: list[str], asked: np.nda
                 yield pd.DataFrame({"query_id": np.array(ids, object)[q], "corpus": corpus,
                                     "doc_id": batch["doc_id"].to_numpy()[at[d]], "score": near[d, q]})
 
-    return _worded(docs, "text").select("corpus", "doc_id", "toks").mapInPandas(
-        score, "query_id string, corpus string, doc_id string, score double")
+    return vectors.mapInPandas(score, "query_id string, corpus string, doc_id string, score double")
 
 
-def meaning_scores(docs: DataFrame, queries: DataFrame, k: int | None = None) -> DataFrame:
+def meaning_scores(docs: DataFrame, queries: DataFrame, k: int | None = None, root: str | None = None) -> DataFrame:
     """Cosine similarity above 0 of documents and questions, as ``query_id, corpus, doc_id, score``.
 
     With ``k``, documents that can't be among a question's k best are left out
-    where they are read. Questions are taken in blocks of bounded size.
+    where they are read. Questions are taken in blocks of bounded size. With ``root``,
+    vectors are kept there for later searches.
     """
-    space = learn_meaning(docs)
+    if root is None:
+        space = learn_meaning(docs)
+        vectors = embedded(docs, space)
+    else:
+        space, vectors = stored_meaning(docs, root)
     questions = _worded(queries.dropDuplicates(["question_id"]), "question").select("question_id", "toks").toLocalIterator()
-    out = _similar(docs.limit(0), space, [], np.zeros((0, space.vectors.shape[1])), k)
+    out = docs.sparkSession.createDataFrame([], "query_id string, corpus string, doc_id string, score double")
     while block := list(islice(questions, QUESTION_BLOCK)):
-        out = out.unionByName(_similar(docs, space, [r[0] for r in block], space.embed(r[1] for r in block), k))
+        out = out.unionByName(_similar(vectors, [r[0] for r in block], space.embed(r[1] for r in block), k))
     return out
 
 
-def vector_search(docs: DataFrame, queries: DataFrame, k: int | None = 15) -> DataFrame:
+def vector_search(docs: DataFrame, queries: DataFrame, k: int | None = 15, root: str | None = None) -> DataFrame:
     """The k documents of each corpus closest in meaning to each question."""
-    hits = top_k(meaning_scores(docs, queries, k), k)
+    hits = top_k(meaning_scores(docs, queries, k, root), k)
     return hits.select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
 
 
-def hybrid_search(post: DataFrame, docs: DataFrame, queries: DataFrame, k: int = 15) -> DataFrame:
-    """Reciprocal rank fusion of the keyword and semantic rank lists."""
-    kw = keyword_search(post, queries, None).select("question_id", "corpus", "doc_id", F.col("rank").alias("kr"))
-    vs = vector_search(docs, queries, None).select("question_id", "corpus", "doc_id", F.col("rank").alias("vr"))
-    fused = kw.join(vs, ["question_id", "corpus", "doc_id"], "full").select(
-        F.col("question_id").alias("query_id"), "corpus", "doc_id",
-        (F.coalesce(1.0 / (RRF_K + F.col("kr")), F.lit(0.0)) + F.coalesce(1.0 / (RRF_K + F.col("vr")), F.lit(0.0))).alias("score"),
+def ranks_of(wanted: DataFrame, scored: DataFrame) -> DataFrame:
+    """``query_id, corpus, doc_id, rank`` of the ``wanted`` documents among all ``scored`` ones.
+
+    The scored documents are not sorted: each is counted behind the last wanted one
+    that it doesn't precede, and the counts add up to ranks.
+    """
+    group = ["query_id", "corpus"]
+    placed = scored.withColumn("at", F.struct((-F.col("score")).alias("down"), "doc_id"))
+    marks = placed.join(wanted, [*group, "doc_id"], "left_semi").groupBy(*group).agg(F.sort_array(F.collect_list("at")).alias("marks"))
+    stretch = F.size(F.filter("marks", lambda m: m <= F.col("at")))
+    counted = (
+        placed.join(marks, group).filter(F.col("at") <= F.element_at("marks", -1))
+        .groupBy(*group, stretch.alias("stretch")).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
     )
-    return top_k(fused, k).select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
+    ahead = F.sum("n").over(Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
+    return counted.withColumn("rank", F.coalesce(ahead, F.lit(0)) + 1).filter(F.col("stretch") > 0).select(
+        *group, F.col("first.doc_id").alias("doc_id"), "rank")
+
+
+def fuse(scores: Sequence[DataFrame], k: int) -> DataFrame:
+    """The k best documents by reciprocal rank fusion of two scorings, as if both were ranked in full.
+
+    The k-th best has at least ``1 / (RRF_K + k)``, the share of rank k in one ranking. A
+    document below rank ``RRF_K + 2 * k`` in both has less than that, so only the
+    documents above it in either are candidates.
+    """
+    # Rounded, so that the order in which parts of a score are added doesn't change a rank.
+    scores = [s.withColumn("score", F.round("score", 9)).filter(F.col("score") > 0) for s in scores]
+    heads = [top_k(s, RRF_K + 2 * k).select("query_id", "corpus", "doc_id") for s in scores]
+    candidates = heads[0].unionByName(heads[1]).distinct()
+    shares = [ranks_of(candidates, s).withColumn("score", 1.0 / (RRF_K + F.col("rank"))) for s in scores]
+    fused = shares[0].unionByName(shares[1]).groupBy("query_id", "corpus", "doc_id").agg(F.sum("score").alias("score"))
+    return top_k(fused, k)
+
+
+def hybrid_search(post: DataFrame, docs: DataFrame, queries: DataFrame, k: int = 15, root: str | None = None) -> DataFrame:
+    """The k documents of each corpus that are best by keywords and meaning together."""
+    hits = fuse([bm25(post, query_terms(queries)), meaning_scores(docs, queries, root=root)], k)
+    return hits.select(F.col("query_id").alias("question_id"), "corpus", "rank", "doc_id", "score")
 
 
 def theme_questions(docs: DataFrame) -> DataFrame:
