@@ -8,7 +8,7 @@ then joins or windows the small aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
@@ -443,3 +443,36 @@ def approval_dip_drivers(auths: DataFrame, merchants: DataFrame, month: str = "2
         F.when((month_all > 0) & (other_all > 0), F.coalesce(month_share * (month_rate - own), F.lit(0.0))).alias("rate_effect_points"),
         ((month_share - other_share) * (own - usual)).alias("mix_effect_points"),
     )
+
+
+def restated_days(auths: DataFrame, fees: DataFrame, hours: int = 6) -> DataFrame:
+    """Each day's figures as published ``hours`` after its end, and as they are with all rows that landed since.
+
+    A fee line has landed once its attempt has too. Attempts and fee lines are
+    summed per day apart, so that no attempt counts once per fee line.
+    """
+    a = attempts_once(auths, ["auth_timestamp", "auth_result", "auth_amount", "loaded_at"]).withColumns({
+        "auth_date": F.to_date("auth_timestamp"),
+        "published_at": F.to_date("auth_timestamp").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1), F.lit(hours)),
+    })
+    lines = fees.select("auth_id", "fee_category", "fee_amount_eur", F.col("loaded_at").alias("line_loaded_at")).join(
+        a.select("auth_id", "auth_date", "published_at", "loaded_at"), "auth_id")
+
+    def total(amount: Column, kind: str) -> Column:
+        return X.nvl0(F.sum(amount), kind).cast(kind)
+
+    in_time = F.col("loaded_at") <= F.col("published_at")
+    volume = F.when(X.is_approved(), F.col("auth_amount"))
+    net_fee = F.when(F.col("fee_category") == F.lit(X.ACQUIRER_REVENUE), F.col("fee_amount_eur"))
+    days = a.groupBy("auth_date").agg(
+        F.count_if(in_time).alias("published_attempts"), F.count(F.lit(1)).alias("final_attempts"),
+        total(F.when(in_time, volume), "decimal(28,2)").alias("published_volume_eur"),
+        total(volume, "decimal(28,2)").alias("final_volume_eur"), F.max("loaded_at").alias("attempts_settled"))
+    earned = lines.groupBy("auth_date").agg(
+        F.sum(F.when(in_time & (F.col("line_loaded_at") <= F.col("published_at")), net_fee)).alias("published_fees"),
+        F.sum(net_fee).alias("final_fees"), F.max("line_loaded_at").alias("lines_settled"))
+    return days.join(earned, "auth_date", "left").select(
+        "auth_date", "published_attempts", "final_attempts", "published_volume_eur", "final_volume_eur",
+        X.nvl0("published_fees", "decimal(28,4)").alias("published_net_fees_eur"),
+        X.nvl0("final_fees", "decimal(28,4)").alias("final_net_fees_eur"),
+        F.greatest("attempts_settled", "lines_settled").alias("settled_at"))

@@ -411,3 +411,33 @@ SELECT dimension, value, v.m AS month_attempts, v.o AS other_attempts, r AS mont
        (v.m / t.m - v.o / t.o) * (coalesce(q, t.rate) - t.rate) AS mix_effect_points
 FROM by_value v, total t
 """
+
+RESTATED_DAYS = f"""
+WITH attempts AS (
+  SELECT *, CAST(auth_timestamp AS DATE) AS day, CAST(auth_timestamp AS DATE) + INTERVAL 30 HOUR AS published FROM {ATTEMPTS_ONCE}
+), landed AS (
+  SELECT day, published, loaded_at, 1 AS attempt, CASE WHEN auth_result = 'Approved' THEN auth_amount END AS volume, NULL AS fee
+  FROM attempts
+  UNION ALL
+  SELECT day, published, greatest(f.loaded_at, a.loaded_at), 0, NULL,
+         CASE WHEN fee_category = 'Acquirer Revenue' THEN fee_amount_eur END
+  FROM fee_lines f JOIN attempts a ON a.auth_id = f.auth_id
+)
+SELECT day AS auth_date,
+       coalesce(sum(attempt) FILTER (loaded_at <= published), 0) AS published_attempts, sum(attempt) AS final_attempts,
+       coalesce(sum(volume) FILTER (loaded_at <= published), 0) AS published_volume_eur, coalesce(sum(volume), 0) AS final_volume_eur,
+       coalesce(sum(fee) FILTER (loaded_at <= published), 0) AS published_net_fees_eur, coalesce(sum(fee), 0) AS final_net_fees_eur,
+       max(loaded_at) AS settled_at
+FROM landed GROUP BY day
+"""
+
+_EXTRACTED = {"merchants": "contact_email", "authorisations": None, "fee_lines": None, "merchant_feedback": "contact_email",
+              "support_cases": None}
+REGIONAL_EXTRACTS = " UNION ALL ".join(
+    f"SELECT r.acquiring_region, '{t}' AS table_name, count(x.merchant_id) AS row_count, "
+    + (f"count(*) FILTER (regexp_matches(x.{email}, '^[^@]') AND NOT starts_with(x.{email}, '****@') AND x.{email} <> '****')"
+       if email else "NULL") + " AS masked_emails "
+    f"FROM (SELECT DISTINCT acquiring_region FROM merchants) r JOIN merchants m ON m.acquiring_region = r.acquiring_region "
+    f"LEFT JOIN {t} x ON x.merchant_id = m.merchant_id GROUP BY 1 UNION ALL "
+    f"SELECT NULL, '{t}', count(*), NULL FROM {t} x WHERE NOT EXISTS (SELECT 1 FROM merchants m WHERE m.merchant_id = x.merchant_id)"
+    for t, email in _EXTRACTED.items())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions import exprs as X
 from paysight.operators import changes, documents, evaluation, quality, text
-from paysight.plans import analyses, marts, staging, statements, tiers
+from paysight.plans import analyses, chargebacks, extracts, marts, staging, statements, tiers
 from paysight.plans import merchants as invented
 from paysight.session import run_folder
 from paysight.sources import files
@@ -185,3 +185,23 @@ def generate_merchants(spark: SparkSession, tables_dir: str, factor: float = 1)
     """``factor`` times as many invented merchants as there are, with ids after theirs."""
     known = read_table(spark, tables_dir, "merchants").agg(F.count("merchant_id").alias("n"), F.max("merchant_id").alias("last")).first()
     return invented.generate(spark, round(known["n"] * factor), known["last"] or 0)
+
+
+def chargeback_risk(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-01 00:00:00", model_path: str | None = None) -> DataFrame:
+    """Learn from the payments before ``cutoff``, store the model, and score those after it."""
+    payments = chargebacks.approved_payments(*(
+        read_table(spark, tables_dir, t) for t in ("authorisations", "merchants", "payment_products")))
+    past = F.col("auth_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
+    model = chargebacks.learn_risk(payments.filter(past), model_path or run_folder(spark, "chargeback_model"))
+    return chargebacks.score_risk(model, payments.filter(~past))
+
+
+def regional_extracts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write each acquiring region's own copy of the data and count its rows."""
+    names = ("merchants", "authorisations", "fee_lines", "merchant_feedback", "support_cases")
+    return extracts.write_extracts({t: read_table(spark, tables_dir, t) for t in names}, out or run_folder(spark, "regional_extracts"))
+
+
+def restated_days(spark: SparkSession, tables_dir: str, hours: int = 6) -> DataFrame:
+    """Each day's published figures beside the final ones, and when the last of its rows landed."""
+    return analyses.restated_days(read_table(spark, tables_dir, "authorisations"), read_table(spark, tables_dir, "fee_lines"), hours)
