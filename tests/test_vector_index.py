@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,11 @@ def test_similar_vectors_of_a_table(spark, sf001, tmp_path):
     assert len(found) == 15 * len(rows) and share_found(found, compare_all(rows, 15)) >= 0.9
     again = jobs.similar_vectors(spark, sf001, table.filter(F.col("vec_id") < 3), k=2, root=str(tmp_path))
     assert sorted((r["vec_id"], r["rank"]) for r in again.collect()) == [(i, n) for i in range(3) for n in (1, 2)]
+
+
+def test_vectors_are_dealt_to_cells_in_small_batches():
+    rng = np.random.default_rng(3)
+    vectors = pa.RecordBatch.from_pydict({"vec_id": np.arange(2000), "embedding": list(rng.normal(size=(2000, 4)))})
+    dealt = list(vector_index.cell_rows(iter([vectors]), rng.normal(size=(100, 4)), 50))
+    assert max(b.num_rows for b in dealt) <= vector_index.BATCH_ROWS < sum(b.num_rows for b in dealt) == 2000 * 50
+    assert np.array_equal(np.concatenate([b.column("vec_id") for b in dealt]), np.repeat(np.arange(2000), 50))
