@@ -44,13 +44,13 @@ def stg_authorisations(auths: DataFrame, keep_copies: bool = False) -> DataFrame
     )
 
 
-def stg_fee_lines(fees: DataFrame) -> DataFrame:
+def stg_fee_lines(fees: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One row per fee_line_id with the acquirer's retained revenue.
 
     Revenue is 0 for exactly 'Pass-through', otherwise the fee amount, so a
-    NULL or unknown category counts as revenue here.
+    NULL or unknown category counts as revenue here. ``keep_copies`` keeps re-delivered rows.
     """
-    f = fees.dropDuplicates(["fee_line_id"])
+    f = fees if keep_copies else fees.dropDuplicates(["fee_line_id"])
     return f.select(
         "fee_line_id",
         "auth_id",

@@ -68,12 +68,12 @@ def sentiment_vs_rating(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def _build_tiers(root: str, auths: DataFrame, fees: DataFrame, merchants: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Write the tier and serving tables, each from the stored ones before it."""
+    """Write the tier and serving tables, each from the stored ones before it; attempts and fee lines have no copies."""
     def save(name: str, df: DataFrame) -> DataFrame:
         return files.save_table(df, f"{root}/{name}")
 
-    ea = save("enriched_authorisations", tiers.enriched_authorisations(auths, merchants, products))
-    ef = save("enriched_fee_lines", tiers.enriched_fee_lines(fees, auths, merchants))
+    ea = save("enriched_authorisations", tiers.enrich_attempts(auths, merchants, products))
+    ef = save("enriched_fee_lines", tiers.enrich_fee_lines(fees, auths, merchants))
     return {
         "enriched_authorisations": ea, "enriched_fee_lines": ef,
         "fact_transactions": save("fact_transactions", tiers.fact_transactions(ef, ea)),
@@ -89,10 +89,12 @@ def rebuild_all_tables(spark: SparkSession, tables_dir: str, out: str | None = N
     out = out or run_folder(spark, "all_tables")
     auths, fees, merchants, products = (
         read_table(spark, tables_dir, t) for t in ("authorisations", "fee_lines", "merchants", "payment_products"))
-    sa = files.save_table(staging.stg_authorisations(auths), f"{out}/stg_authorisations")
-    sf = files.save_table(staging.stg_fee_lines(fees), f"{out}/stg_fee_lines")
+    auths = files.without_copies(auths, "auth_id", f"{out}/_repeated/authorisations")
+    fees = files.without_copies(fees, "fee_line_id", f"{out}/_repeated/fee_lines")
+    sa = files.save_table(staging.stg_authorisations(auths, keep_copies=True), f"{out}/stg_authorisations")
+    sf = files.save_table(staging.stg_fee_lines(fees, keep_copies=True), f"{out}/stg_fee_lines")
     sm = files.save_table(staging.stg_merchants(merchants), f"{out}/stg_merchants")
-    built = _build_tiers(out, auths, fees, merchants, products)
+    built = _build_tiers(out, sa, sf, merchants, products)
     daily = files.save_table(marts.merchant_daily(sa, sm), f"{out}/merchant_daily")
     approved = F.when(X.is_approved(), F.col("auth_amount"))
     volume = F.col("processed_volume_eur")
@@ -142,8 +144,9 @@ def refresh_staleness(spark: SparkSession, tables_dir: str, refreshed_to: str =
     sources = {t: read_table(spark, tables_dir, t) for t in ("authorisations", "fee_lines")}
     landed = {t: df.filter(F.col("loaded_at") <= upto) for t, df in sources.items()}
     started = dt.datetime.now()
-    built = _build_tiers(out, landed["authorisations"], landed["fee_lines"], read_table(spark, tables_dir, "merchants"),
-                         read_table(spark, tables_dir, "payment_products"))
+    built = _build_tiers(
+        out, landed["authorisations"].dropDuplicates(["auth_id"]), landed["fee_lines"].dropDuplicates(["fee_line_id"]),
+        read_table(spark, tables_dir, "merchants"), read_table(spark, tables_dir, "payment_products"))
     spark.createDataFrame(
         [(name, started, dt.datetime.now()) for name in built],
         "table_name STRING, refresh_start_time TIMESTAMP_NTZ, refresh_end_time TIMESTAMP_NTZ",

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysight.sources import files
+
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -58,11 +60,11 @@ class BatchStore:
         """
         path = f"{self.root}/{name}/batch={batch_id}"
         if partition_by:
-            df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            files.writer(df.hint("rebalance", *[F.col(c) for c in partition_by])).partitionBy(*partition_by).parquet(path)
         elif cluster_by:
-            df.sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
+            files.writer(df.sortWithinPartitions(*cluster_by)).parquet(path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            files.writer(df).parquet(path)
 
     def read(self, name: str, schema: str | T.StructType | None = None, before: int | None = None,
              since: int | None = None) -> DataFrame | None:
@@ -108,4 +110,4 @@ class BatchStore:
         return self.spark.read.parquet(f"{self.root}/{name}/v={batch_id}")
 
     def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
+        files.writer(df).parquet(f"{self.root}/{name}/v={batch_id}")
