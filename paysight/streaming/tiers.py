@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as ST
 
 from paysight.plans import tiers as T
+from paysight.sources import files
 from paysight.sources.tables import SCHEMAS
 from paysight.streaming.store import BatchStore
 
@@ -186,10 +187,12 @@ class TierPipeline:
         s.write_state("meta", self.spark.createDataFrame([(epoch, reference)], "epoch BIGINT, fingerprint STRING"), batch_id)
 
         # 1. Raw rows not landed before (raw stores span all epochs).
-        auths = batch.filter(F.col("a").isNotNull()).select("a.*").dropDuplicates(["auth_id"]).withColumn(
-            "auth_date", F.to_date("auth_timestamp"))
-        fees = batch.filter(F.col("f").isNotNull()).select("f.*").dropDuplicates(["fee_line_id"]).withColumn(
-            "load_date", F.to_date("loaded_at"))
+        auths = files.without_copies(
+            batch.filter(F.col("a").isNotNull()).select("a.*"), "auth_id", f"{s.root}/_repeated/authorisations",
+        ).withColumn("auth_date", F.to_date("auth_timestamp"))
+        fees = files.without_copies(
+            batch.filter(F.col("f").isNotNull()).select("f.*"), "fee_line_id", f"{s.root}/_repeated/fee_lines",
+        ).withColumn("load_date", F.to_date("loaded_at"))
         new_auths = self._new_rows(auths, "raw_auths", "auth_id", "auth_date", batch_id, 0)
         new_fees = self._new_rows(fees, "raw_fees", "fee_line_id", "load_date", batch_id, 0)
         all_auths = s.read("raw_auths", self.schemas["raw_auths"], before=batch_id).unionByName(new_auths)
@@ -208,8 +211,12 @@ class TierPipeline:
             candidates = new_fees if pending is None else pending.select(*new_fees.columns).unionByName(new_fees)
             action = "INCREMENTAL"
         ef_new = T.enrich_fee_lines(candidates, all_auths, self.merchants)
-        waiting = candidates.join(all_auths.select("auth_id"), "auth_id", "left_anti")
-        s.write_state("pending_fees", waiting, batch_id)
+        # Which attempts are missing is found from the keys alone. They are few, so the fee lines stay where they are.
+        s.write_state("missing_auths", candidates.select("auth_id").distinct().join(
+            all_auths.select("auth_id"), "auth_id", "left_anti"), batch_id)
+        missing = s.version("missing_auths", batch_id)
+        s.write_state("pending_fees", candidates.join(
+            missing, candidates["auth_id"].eqNullSafe(missing["auth_id"]), "left_semi"), batch_id)
         s.write("ea", ea_new, batch_id)
         ea_new = s.written("ea", batch_id, self.schemas["ea"])
         s.write("ef", ef_new, batch_id)
