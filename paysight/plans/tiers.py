@@ -32,6 +32,9 @@ ENRICHED_FEE_COLUMNS = [
     "card_scheme", "payment_product_id", "merchant_segment", "acquiring_region", "mcc",
 ]
 
+# What the tiers take from a fee line itself.
+FEE_COLUMNS = ENRICHED_FEE_COLUMNS[:8]
+
 FACT_COLUMNS = [
     "fee_line_id", "auth_id", "auth_date", "merchant_id", "merchant_segment", "acquiring_region",
     "payment_product_name", "payment_channel", "auth_result", "auth_amount", "fee_type",
@@ -73,24 +76,29 @@ def product_dim(products: DataFrame) -> DataFrame:
     )
 
 
-def enrich_attempts(auths: DataFrame, merchants: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_attempts(auths: DataFrame, merchants: DataFrame, products: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Tier 1 over attempts that are already one row per auth_id.
 
-    Inner joins: attempts of unknown merchants or products drop out. The
-    merchant side is left to the planner (broadcast under the size threshold,
+    Attempts of unknown merchants or products drop out. With ``keep_unknown`` they
+    stay, and a last column ``known`` tells them from the others. The merchant side is left to the planner (broadcast under the size threshold,
     else a shuffle join whose hot keys AQE splits).
     """
     a = auths.select(
         "auth_id", "merchant_id", "auth_timestamp", "auth_amount", "auth_result", "decline_reason",
         "entry_mode", "card_scheme", "payment_product_id", "chargeback_flag", "chargeback_reason",
     )
-    joined = a.join(merchant_dim(merchants), "merchant_id").join(product_dim(products), "payment_product_id")
-    return joined.select(
+    m, p, known = merchant_dim(merchants), product_dim(products), []
+    if keep_unknown:
+        m, p = m.withColumn("_merchant", F.lit(True)), p.withColumn("_product", F.lit(True))
+        known = [(F.col("_merchant").isNotNull() & F.col("_product").isNotNull()).alias("known")]
+    how = "left" if keep_unknown else "inner"
+    return a.join(m, "merchant_id", how).join(p, "payment_product_id", how).select(
         "auth_id",
         "auth_timestamp",
         F.to_date("auth_timestamp").alias("auth_date"),
         X.month_start("auth_timestamp").alias("auth_month"),
         *ENRICHED_AUTH_COLUMNS[4:],
+        *known,
     )
 
 
@@ -110,11 +118,7 @@ def enrich_fee_lines(fees: DataFrame, auths: DataFrame, merchants: DataFrame) ->
         "payment_product_id",
     )
     m = merchants.select("merchant_id", "merchant_segment", "acquiring_region", "mcc")
-    f = fees.select(
-        "fee_line_id", "auth_id", "merchant_id", "fee_type", "fee_category", "fee_amount_eur",
-        "fee_basis_points", "calculated_on_amount",
-    )
-    return f.join(a, "auth_id").join(m, "merchant_id").select(*ENRICHED_FEE_COLUMNS)
+    return fees.select(*FEE_COLUMNS).join(a, "auth_id").join(m, "merchant_id").select(*ENRICHED_FEE_COLUMNS)
 
 
 def enriched_fee_lines(fees: DataFrame, auths: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -132,6 +136,37 @@ def fact_transactions(ef: DataFrame, ea: DataFrame) -> DataFrame:
     return f.join(a, "auth_id").select(*FACT_COLUMNS)
 
 
+def fees_with_attempts(fees: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every fee line with what both fee tables take from its attempt, so that they need one join.
+
+    ``attempts`` are enriched ones with those of unknown merchants or products
+    kept. ``known`` is NULL for fee lines whose attempt is missing.
+    """
+    a = attempts.select(
+        "auth_id", "auth_date", "auth_month", "entry_mode", "card_scheme", "payment_product_id",
+        F.col("merchant_id").alias("attempt_merchant_id"), "merchant_segment", "acquiring_region", "mcc",
+        "payment_product_name", "payment_channel", "auth_result", "auth_amount", "known",
+    )
+    return fees.select(*FEE_COLUMNS).join(a, "auth_id", "left")
+
+
+def split_fees(joined: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Enriched fee lines and fee facts from :func:`fees_with_attempts`.
+
+    A fee line nearly always names the merchant of its attempt, whose attributes
+    are there already. Only the others are looked up among the merchants.
+    """
+    own = F.coalesce(F.col("known") & (F.col("merchant_id") == F.col("attempt_merchant_id")), F.lit(False))
+    ready, others = joined.filter(own), joined.filter(~own & F.col("known").isNotNull())
+    m = merchants.select("merchant_id", "merchant_segment", "acquiring_region", "mcc")
+    looked_up = others.drop("merchant_segment", "acquiring_region", "mcc").join(m, "merchant_id")
+    facts = ready.unionByName(others.filter("known").join(m, "merchant_id", "left_semi"))
+    return (
+        ready.select(*ENRICHED_FEE_COLUMNS).unionByName(looked_up.select(*ENRICHED_FEE_COLUMNS)),
+        facts.select(*FACT_COLUMNS),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Tier 3: state and finish
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ batch, in fixed order:
 1. new attempts and fee lines (keys not landed before) are stored raw;
 2. tier 1: new attempts are enriched; fee lines are enriched when both the
    line and its attempt have arrived, whichever came first;
-3. tier 2: newly enriched fee lines are joined to enriched attempts;
+3. tier 2: fee facts are taken from the same join of fee lines and attempts;
 4. tier 3: per-day, per-product and per-merchant state (sums, non-NULL
    counts, min, max) is merged with the batch's state, and exact distinct
    merchant counts are kept from a growing table of distinct pairs, so a late
@@ -89,11 +89,12 @@ class TierPipeline:
         # Schemas of the stored tables, derived by planning the transforms over empty inputs.
         empty_a = spark.createDataFrame([], SCHEMAS["authorisations"]).withColumn("auth_date", F.to_date("auth_timestamp"))
         empty_f = spark.createDataFrame([], SCHEMAS["fee_lines"]).withColumn("load_date", F.to_date("loaded_at"))
-        ea = T.enrich_attempts(empty_a, merchants, products)
-        ef = T.enrich_fee_lines(empty_f, empty_a, merchants)
+        ea = T.enrich_attempts(empty_a, merchants, products, keep_unknown=True)
+        joined = T.fees_with_attempts(empty_f, ea)
+        ef, ft = T.split_fees(joined, merchants)
         self.schemas = {
-            "raw_auths": empty_a.schema, "raw_fees": empty_f.schema, "ea": ea.schema, "ef": ef.schema,
-            "ft": T.fact_transactions(ef, ea).schema,
+            "raw_auths": empty_a.schema, "raw_fees": empty_f.schema, "ea": ea.schema, "fees_joined": joined.schema,
+            "ef": ef.schema, "ft": ft.schema,
             "day_pairs": ST.StructType([ST.StructField("auth_date", ST.DateType()), ST.StructField("merchant_id", ST.LongType()),
                                        ST.StructField("pair", ST.StringType())]),
             "product_pairs": ST.StructType([ST.StructField("payment_product_name", ST.StringType()),
@@ -103,7 +104,7 @@ class TierPipeline:
 
     # -- readers of the committed tier tables -------------------------------
     def enriched_authorisations(self) -> DataFrame:
-        return self._full("ea", T.ENRICHED_AUTH_COLUMNS)
+        return self._full("ea", [*T.ENRICHED_AUTH_COLUMNS, "known"]).filter("known").drop("known")
 
     def enriched_fee_lines(self) -> DataFrame:
         return self._full("ef", T.ENRICHED_FEE_COLUMNS)
@@ -197,37 +198,35 @@ class TierPipeline:
         new_fees = self._new_rows(fees, "raw_fees", "fee_line_id", "load_date", batch_id, 0)
         all_auths = s.read("raw_auths", self.schemas["raw_auths"], before=batch_id).unionByName(new_auths)
 
-        # 2. Tier 1. Fee lines enrich once both the line and its attempt are present;
-        # lines still waiting for their attempt are kept as small pending state.
+        # 2. Tier 1. Attempts of unknown merchants or products are stored too, as fee lines refer to them.
         if full:
-            ea_new = T.enrich_attempts(all_auths, self.merchants, self.products)
-            candidates = s.read("raw_fees", self.schemas["raw_fees"], before=batch_id).unionByName(new_fees)
+            raw_fees = s.read("raw_fees", self.schemas["raw_fees"], before=batch_id).unionByName(new_fees)
+            to_enrich, candidates = all_auths, raw_fees.select(*T.FEE_COLUMNS)
             action = "FULL"
             if data_ts is None:
-                data_ts = all_auths.select("loaded_at").unionByName(candidates.select("loaded_at")).agg(F.max("loaded_at")).collect()[0][0]
+                data_ts = all_auths.select("loaded_at").unionByName(raw_fees.select("loaded_at")).agg(F.max("loaded_at")).collect()[0][0]
         else:
-            ea_new = T.enrich_attempts(new_auths, self.merchants, self.products)
             pending = s.state("pending_fees", before=batch_id)
-            candidates = new_fees if pending is None else pending.select(*new_fees.columns).unionByName(new_fees)
+            to_enrich, candidates = new_auths, new_fees.select(*T.FEE_COLUMNS)
+            if pending is not None:
+                candidates = pending.select(*T.FEE_COLUMNS).unionByName(candidates)
             action = "INCREMENTAL"
-        ef_new = T.enrich_fee_lines(candidates, all_auths, self.merchants)
-        # Which attempts are missing is found from the keys alone. They are few, so the fee lines stay where they are.
-        s.write_state("missing_auths", candidates.select("auth_id").distinct().join(
-            all_auths.select("auth_id"), "auth_id", "left_anti"), batch_id)
-        missing = s.version("missing_auths", batch_id)
-        s.write_state("pending_fees", candidates.join(
-            missing, candidates["auth_id"].eqNullSafe(missing["auth_id"]), "left_semi"), batch_id)
-        s.write("ea", ea_new, batch_id)
-        ea_new = s.written("ea", batch_id, self.schemas["ea"])
+        s.write("ea", T.enrich_attempts(to_enrich, self.merchants, self.products, keep_unknown=True), batch_id)
+        attempts = s.written("ea", batch_id, self.schemas["ea"])
+        ea_new = attempts.filter("known")
+        if not full:
+            attempts = s.read("ea", self.schemas["ea"], before=batch_id, since=epoch).unionByName(attempts)
+
+        # Fee lines meet their attempts once, for both fee tables. They enrich when the line and its
+        # attempt are present; lines still waiting for their attempt are kept as small pending state.
+        s.write("fees_joined", T.fees_with_attempts(candidates, attempts), batch_id)
+        joined = s.written("fees_joined", batch_id, self.schemas["fees_joined"])
+        s.write_state("pending_fees", joined.filter(F.col("known").isNull()).select(*T.FEE_COLUMNS), batch_id)
+        ef_new, ft_new = T.split_fees(joined, self.merchants)
         s.write("ef", ef_new, batch_id)
         ef_new = s.written("ef", batch_id, self.schemas["ef"])
 
-        # 3. Tier 2. A fee line becomes enriched only once its attempt has landed, and the
-        # attempt is enriched in the batch it lands, so new fee facts need only join
-        # this batch's enriched fee lines to the enriched attempts of the current epoch.
-        ea_base = None if full else s.read("ea", self.schemas["ea"], before=batch_id, since=epoch)
-        ea_all = ea_new if ea_base is None else ea_base.unionByName(ea_new)
-        ft_new = T.fact_transactions(ef_new, ea_all)
+        # 3. Tier 2.
         s.write("ft", ft_new, batch_id)
 
         # 4. Tier 3: merge per-key state; distinct merchants grow by pairs never seen before.

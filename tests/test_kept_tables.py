@@ -25,3 +25,9 @@ def test_kept_tables_are_packed_tightly(spark, tmp_path):
     files.save_table(spark.range(100), str(tmp_path / "saved"))
     written = glob.glob(f"{tmp_path}/**/*.parquet", recursive=True)
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in written} == {"ZSTD"}
+
+
+def test_keys_are_compared_by_hash_before_their_rows_move(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "id STRING, n INT")
+    assert sorted(files.without_copies(df, "id", str(tmp_path / "repeated")).collect()) == [("a", 1), ("b", 2)]
+    assert dict(spark.read.parquet(str(tmp_path / "repeated")).dtypes) == {"_hash": "bigint"}
